@@ -1,0 +1,42 @@
+"""The page-flow job: conversion of each hop of a task's target page flow."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopflow.operators.filters import actions_in_date_range
+from shopflow.operators.funnel import page_convert_rates
+from shopflow.operators.ingest import date_prefilter, ingest_actions
+from shopflow.operators.tasks import TaskParameters
+from shopflow.plans.sessions import union_all
+
+FUNNEL_SCHEMA = T.StructType(
+    [
+        T.StructField("task_id", T.LongType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("from_page", T.LongType()),
+        T.StructField("to_page", T.LongType()),
+        T.StructField("pv", T.LongType()),
+        T.StructField("convert_rate", T.DoubleType()),
+    ]
+)
+
+
+def task_convert_rates(raw_actions: DataFrame, params: TaskParameters) -> DataFrame | None:
+    """Hop rates of the task's flow over its date range; None when it has no usable flow."""
+    flow = params.page_flow()
+    if flow is None:
+        return None
+    raw = date_prefilter(raw_actions, params.start_date, params.end_date)
+    actions = actions_in_date_range(ingest_actions(raw), params.start_date, params.end_date)
+    rates = page_convert_rates(actions, flow)
+    return rates.select(F.lit(params.task_id).cast("long").alias("task_id"), *rates.columns)
+
+
+def page_funnel(raw_actions: DataFrame, tasks: list[TaskParameters]) -> DataFrame:
+    """Hop rates of every page task with a usable flow, as one DataFrame."""
+    frames = [f for f in (task_convert_rates(raw_actions, t) for t in tasks) if f is not None]
+    empty = raw_actions.sparkSession.createDataFrame([], FUNNEL_SCHEMA)
+    return union_all(frames, empty)

@@ -1,0 +1,52 @@
+"""The regional-products job: each area's most clicked products for a task's date range."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopflow.operators.ingest import date_prefilter, ingest_actions
+from shopflow.operators.products import (
+    area_product_clicks,
+    area_products_with_info,
+    area_top_products,
+    clicks_with_cities,
+    product_clicks,
+)
+from shopflow.operators.tasks import TaskParameters
+from shopflow.plans.sessions import union_all
+
+TOP_PRODUCTS_SCHEMA = T.StructType(
+    [
+        T.StructField("task_id", T.LongType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("area_level", T.StringType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("city_infos", T.StringType()),
+        T.StructField("click_count", T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("product_status", T.StringType()),
+    ]
+)
+
+
+def area_top_products_for_range(raw_actions: DataFrame, cities: DataFrame, products: DataFrame, start=None,
+                                end=None, n: int = 3, area_levels: Mapping[str, str] | None = None) -> DataFrame:
+    """Top ``n`` products per area over valid actions in [start, end]."""
+    actions = ingest_actions(date_prefilter(raw_actions, start, end))
+    clicks = product_clicks(actions, start, end)
+    per_area = area_product_clicks(clicks_with_cities(clicks, cities))
+    return area_top_products(area_products_with_info(per_area, products), n, area_levels)
+
+
+def area_top_products_by_task(raw_actions: DataFrame, cities: DataFrame, products: DataFrame,
+                              tasks: list[TaskParameters]) -> DataFrame:
+    """Top three products per area for every product task, tagged with its id."""
+    frames = []
+    for t in tasks:
+        top = area_top_products_for_range(raw_actions, cities, products, t.start_date, t.end_date)
+        frames.append(top.select(F.lit(t.task_id).cast("long").alias("task_id"), *top.columns))
+    return union_all(frames, raw_actions.sparkSession.createDataFrame([], TOP_PRODUCTS_SCHEMA))
