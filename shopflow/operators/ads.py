@@ -175,26 +175,35 @@ def token_counts(messages: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def sliding_window_counts(df: DataFrame, time_col: str, key_col: str, length_s: int, slide_s: int,
-                          count_col: str = "count", weight_col: str | None = None) -> DataFrame:
-    """Counts per (window, key) over windows of ``length_s`` seconds starting every ``slide_s``.
-
-    Windows start at multiples of ``slide_s`` since the epoch and hold
-    ``window_start <= t < window_end``.  Rows are first counted per slide-wide
-    slot and key, then each slot's count is added to the ``length_s/slide_s``
-    windows that contain it, so the fan-out applies to pre-aggregated slots,
-    not to every row.  ``length_s`` must be a multiple of ``slide_s``.
+def slot_of(time_col: str, slide_s: int) -> Column:
+    """Index of the ``slide_s``-second slot since the epoch holding the time."""
+    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(slide_s * 1_000_000)).cast("long")
+
+
+def slot_counts(df: DataFrame, time_col: str, key_col: str, slide_s: int) -> DataFrame:
+    """Rows per (slot, key): the compact form sliding-window counts are derived from."""
+    return df.groupBy(slot_of(time_col, slide_s).alias("slot"), F.col(key_col)).agg(
+        F.count(F.lit(1)).alias("slot_count"))
+
+
+def windows_from_slots(slots: DataFrame, key_col: str, length_s: int, slide_s: int,
+                       count_col: str = "count") -> DataFrame:
+    """Counts per (window, key) from per-slot counts (``slot``, key, ``slot_count``).
+
+    Windows are ``length_s`` long and start at every multiple of ``slide_s``
+    since the epoch; each holds ``window_start <= t < window_end``.  A slot
+    lies in the ``length_s/slide_s`` windows starting at it and at the slots
+    before it, so each slot's count is added to those windows.  The fan-out
+    applies to pre-aggregated slots, never to raw rows.
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_s // slide_s
-    slot = F.floor(F.unix_micros(F.col(time_col)) / F.lit(slide_s * 1_000_000)).cast("long")
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    slots = df.groupBy(slot.alias("_slot"), F.col(key_col)).agg(F.sum(weight).alias("_n"))
     starts = slots.select(
-        key_col, "_n", F.explode(F.sequence(F.col("_slot") - F.lit(per_window - 1), F.col("_slot"))).alias("_start")
+        key_col, "slot_count",
+        F.explode(F.sequence(F.col("slot") - F.lit(per_window - 1), F.col("slot"))).alias("_start"),
     )
-    counted = starts.groupBy("_start", key_col).agg(F.sum("_n").alias(count_col))
+    counted = starts.groupBy("_start", key_col).agg(F.sum("slot_count").alias(count_col))
     start_ts = F.timestamp_micros(F.col("_start") * F.lit(slide_s * 1_000_000))
     return counted.select(
         start_ts.alias("window_start"),
@@ -202,3 +211,9 @@ def sliding_window_counts(df: DataFrame, time_col: str, key_col: str, length_s:
         key_col,
         F.col(count_col).cast("long").alias(count_col),
     )
+
+
+def sliding_window_counts(df: DataFrame, time_col: str, key_col: str, length_s: int, slide_s: int,
+                          count_col: str = "count") -> DataFrame:
+    """Counts per (window, key) over sliding windows; see ``windows_from_slots``."""
+    return windows_from_slots(slot_counts(df, time_col, key_col, slide_s), key_col, length_s, slide_s, count_col)

@@ -11,11 +11,15 @@ Layout under the table root::
     data/<version>-<attempt>/   Parquet files of one version
     _commits/<version>-<attempt> empty marker, written last
 
+An attempt name starts with its write time, so when a version was written
+more than once (a retried batch) the latest attempt is the one read.
+
 Old versions are kept; pruning them is left to the table's owner.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -60,22 +64,31 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{commits[version]}")
 
+    def read_parts(self, at_most: int | None = None) -> DataFrame:
+        """All committed versions together, for tables whose versions are parts (one per batch)."""
+        commits = self._commits()
+        paths = [f"{self.root}/data/{commits[v]}" for v in sorted(commits) if at_most is None or v <= at_most]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` and commit it.  Never touches earlier versions."""
-        name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        name = f"{version:012d}-{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
             f"{self.root}/data/{name}")
         storage.touch(self.spark, f"{self.root}/_commits/{name}")
 
 
-def upsert(table: VersionedTable, incoming: DataFrame, keys: Sequence[str], version: int) -> None:
+def upsert(table: VersionedTable, incoming: DataFrame, keys: Sequence[str], version: int,
+           stored: DataFrame | None = None) -> None:
     """Merge ``incoming`` into the table: new keys are inserted, known keys take the incoming row.
 
-    The stored rows whose key the batch holds are dropped by an anti join and
-    the batch is added, as one new version.  Merging the same batch again
-    gives the same rows.
+    The stored rows (by default the newest version) whose key the batch holds
+    are dropped by an anti join and the batch is added, as one new version.
+    Merging the same batch again gives the same rows.
     """
-    stored = table.read()
+    stored = table.read() if stored is None else stored
     kept = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
     table.write(kept.unionByName(incoming.select(*table.schema.fieldNames())), version)
 
