@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import global_rank, rank_in_group, top_n
 
-CATEGORY_ORDER = (
-    F.col("click_count").desc(),
-    F.col("order_count").desc(),
-    F.col("pay_count").desc(),
-    F.col("category_id").asc(),
-)
+
+
+def category_order() -> tuple[Column, ...]:
+    """Clicks, then orders, then payments, all descending; then category id ascending."""
+    return (
+        F.col("click_count").desc(),
+        F.col("order_count").desc(),
+        F.col("pay_count").desc(),
+        F.col("category_id").asc(),
+    )
+
 DETAIL_COLUMNS = (
     "user_id",
     "session_id",
@@ -99,12 +104,12 @@ def category_stats(actions: DataFrame) -> DataFrame:
 
 def category_ranking(stats: DataFrame) -> DataFrame:
     """All categories ranked by clicks, orders, payments (descending), then id."""
-    return global_rank(stats, CATEGORY_ORDER)
+    return global_rank(stats, category_order())
 
 
 def top_categories(stats: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` categories of the ranking, with their rank."""
-    return top_n(stats, CATEGORY_ORDER, n).select(
+    return top_n(stats, category_order(), n).select(
         "category_id", "click_count", "order_count", "pay_count", "rank"
     )
 

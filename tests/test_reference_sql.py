@@ -1,0 +1,98 @@
+"""Every report against its DuckDB reference statement over the sf0.001 tables."""
+
+import pytest
+
+from shopflow.plans import (
+    ad_jobs,
+    ad_sql,
+    category_jobs,
+    category_sql,
+    funnel_jobs,
+    funnel_sql,
+    product_jobs,
+    product_sql,
+    session_analysis,
+    session_jobs,
+    session_sql,
+    storage_jobs,
+)
+from tests import compare
+
+CASES = [
+    (session_jobs.ingest_actions, session_sql.INGEST_ACTIONS_SQL),
+    (session_jobs.quarantine_actions, session_sql.QUARANTINE_ACTIONS_SQL),
+    (session_jobs.task_parameters, session_sql.TASK_PARAMETERS_SQL),
+    (session_jobs.actions_in_date_range, session_sql.ACTIONS_IN_DATE_RANGE_SQL),
+    (session_jobs.session_summary, session_sql.SESSION_SUMMARY_SQL),
+    (session_jobs.sessions_with_users, session_sql.SESSIONS_WITH_USERS_SQL),
+    (session_jobs.filter_sessions, session_sql.FILTER_SESSIONS_SQL),
+    (session_jobs.filter_sessions_by_age, session_sql.FILTER_SESSIONS_BY_AGE_SQL),
+    (session_jobs.filter_sessions_any_of, session_sql.FILTER_SESSIONS_ANY_OF_SQL),
+    (session_jobs.filter_sessions_by_sex, session_sql.FILTER_SESSIONS_BY_SEX_SQL),
+    (session_jobs.session_details, session_sql.SESSION_DETAILS_SQL),
+    (session_jobs.session_length_labels, session_sql.SESSION_LENGTH_LABELS_SQL),
+    (session_jobs.visit_length_histogram, session_sql.VISIT_LENGTH_HISTOGRAM_SQL),
+    (session_jobs.step_length_histogram, session_sql.STEP_LENGTH_HISTOGRAM_SQL),
+    (session_jobs.session_aggr_stat, session_sql.SESSION_AGGR_STAT_SQL),
+    (session_jobs.sessions_per_hour, session_sql.SESSIONS_PER_HOUR_SQL),
+    (session_jobs.session_stats_per_task, session_sql.SESSION_STATS_PER_TASK_SQL),
+    (session_jobs.top_categories_per_task, session_sql.TOP_CATEGORIES_PER_TASK_SQL),
+    (session_analysis.session_analysis_job, session_sql.SESSION_ANALYSIS_JOB_SQL),
+    (session_analysis.append_task_results, session_sql.APPEND_TASK_RESULTS_SQL),
+    (category_jobs.explode_order_category_ids, category_sql.EXPLODE_ORDER_CATEGORY_IDS_SQL),
+    (category_jobs.category_click_counts, category_sql.CATEGORY_CLICK_COUNTS_SQL),
+    (category_jobs.category_order_counts, category_sql.CATEGORY_ORDER_COUNTS_SQL),
+    (category_jobs.category_pay_counts, category_sql.CATEGORY_PAY_COUNTS_SQL),
+    (category_jobs.visited_categories, category_sql.VISITED_CATEGORIES_SQL),
+    (category_jobs.category_stats, category_sql.CATEGORY_STATS_SQL),
+    (category_jobs.category_ranking, category_sql.CATEGORY_RANKING_SQL),
+    (category_jobs.top_categories, category_sql.TOP_CATEGORIES_SQL),
+    (category_jobs.category_session_clicks, category_sql.CATEGORY_SESSION_CLICKS_SQL),
+    (category_jobs.top_category_session_clicks, category_sql.TOP_CATEGORY_SESSION_CLICKS_SQL),
+    (category_jobs.top_sessions_per_category, category_sql.TOP_SESSIONS_PER_CATEGORY_SQL),
+    (category_jobs.top_session_details, category_sql.TOP_SESSION_DETAILS_SQL),
+    (funnel_jobs.page_transitions, funnel_sql.PAGE_TRANSITIONS_SQL),
+    (funnel_jobs.page_split_counts, funnel_sql.PAGE_SPLIT_COUNTS_SQL),
+    (funnel_jobs.start_page_views, funnel_sql.START_PAGE_VIEWS_SQL),
+    (funnel_jobs.page_convert_rates, funnel_sql.PAGE_CONVERT_RATES_SQL),
+    (funnel_jobs.page_transition_counts, funnel_sql.PAGE_TRANSITION_COUNTS_SQL),
+    (funnel_jobs.page_funnel_job, funnel_sql.PAGE_FUNNEL_JOB_SQL),
+    (funnel_jobs.funnel_report, funnel_sql.FUNNEL_REPORT_SQL),
+    (product_jobs.product_clicks, product_sql.PRODUCT_CLICKS_SQL),
+    (product_jobs.clicks_with_cities, product_sql.CLICKS_WITH_CITIES_SQL),
+    (product_jobs.area_product_clicks, product_sql.AREA_PRODUCT_CLICKS_SQL),
+    (product_jobs.area_product_clicks_sql, product_sql.AREA_PRODUCT_CLICKS_SQL),
+    (product_jobs.product_city_names, product_sql.PRODUCT_CITY_NAMES_SQL),
+    (product_jobs.area_products_with_info, product_sql.AREA_PRODUCTS_WITH_INFO_SQL),
+    (product_jobs.area_top_products, product_sql.AREA_TOP_PRODUCTS_SQL),
+    (product_jobs.area_top_products_job, product_sql.AREA_TOP_PRODUCTS_JOB_SQL),
+    (ad_jobs.parse_ad_clicks, ad_sql.PARSE_AD_CLICKS_SQL),
+    (ad_jobs.ad_user_daily_counts, ad_sql.AD_USER_DAILY_COUNTS_SQL),
+    (ad_jobs.abusive_users, ad_sql.ABUSIVE_USERS_SQL),
+    (ad_jobs.exclude_blacklisted, ad_sql.EXCLUDE_BLACKLISTED_SQL),
+    (ad_jobs.ad_stat, ad_sql.AD_STAT_SQL),
+    (ad_jobs.province_top_ads, ad_sql.PROVINCE_TOP_ADS_SQL),
+    (ad_jobs.ad_click_trend, ad_sql.AD_CLICK_TREND_SQL),
+    (ad_jobs.dynamic_blacklist_by_day, ad_sql.DYNAMIC_BLACKLIST_BY_DAY_SQL),
+    (ad_jobs.sliding_ad_counts, ad_sql.SLIDING_AD_COUNTS_SQL),
+    (storage_jobs.export_actions_json, session_sql.INGEST_ACTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__module__.rsplit(".", 1)[-1] + "." + q.__name__
+                                                  for q, _ in CASES])
+def test_report_matches_reference(spark, data_dir, scale, query, sql):
+    root = f"{data_dir}/{scale}"
+    problem = compare.diff(query(spark, root), compare.duck(root), sql)
+    assert problem is None, problem
+
+
+@pytest.mark.parametrize("query,sql", [(session_jobs.ingest_actions, session_sql.INGEST_ACTIONS_SQL),
+                                       (session_jobs.session_summary, session_sql.SESSION_SUMMARY_SQL),
+                                       (funnel_jobs.page_transitions, funnel_sql.PAGE_TRANSITIONS_SQL),
+                                       (ad_jobs.parse_ad_clicks, ad_sql.PARSE_AD_CLICKS_SQL)])
+def test_odd_tables(spark, data_dir, query, sql):
+    root = f"{data_dir}/odd"
+    problem = compare.diff(query(spark, root), compare.duck(root), sql)
+    assert problem is None, problem
