@@ -48,12 +48,12 @@ def _event(category: Column, clicks: int, orders: int, pays: int) -> Column:
     )
 
 
-def _category_events(actions: DataFrame) -> DataFrame:
+def _category_events(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     empty = F.array().cast("array<bigint>")
     clicks = F.filter(F.array(_event(F.col("click_category_id"), 1, 0, 0)), lambda e: e["category_id"].isNotNull())
     orders = F.transform(F.coalesce(F.col("order_category_ids"), empty), lambda c: _event(c, 0, 1, 0))
     pays = F.transform(F.coalesce(F.col("pay_category_ids"), empty), lambda c: _event(c, 0, 0, 1))
-    return actions.select(F.explode(F.concat(clicks, orders, pays)).alias("e")).select("e.*")
+    return actions.select(*keys, F.explode(F.concat(clicks, orders, pays)).alias("e")).select(*keys, "e.*")
 
 
 def explode_order_category_ids(actions: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def visited_categories(actions: DataFrame) -> DataFrame:
     return _category_events(actions).select("category_id").distinct()
 
 
-def category_stats(actions: DataFrame) -> DataFrame:
-    """Click, order and payment counts of every visited category, 0 where absent."""
-    return _category_events(actions).groupBy("category_id").agg(
+def category_stats(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Click, order and payment counts of every visited category, 0 where absent (per ``keys``)."""
+    return _category_events(actions, keys).groupBy(*keys, "category_id").agg(
         F.sum("clicks").alias("click_count"),
         F.sum("orders").alias("order_count"),
         F.sum("pays").alias("pay_count"),

@@ -17,17 +17,18 @@ from pyspark.sql import types as T
 from shopflow.functions.rounding import half_up_ratio
 
 
-def page_transitions(actions: DataFrame) -> DataFrame:
+def page_transitions(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """(session_id, action_time, from_page, to_page) for every view but a session's first.
 
     One shuffle by session, then ``lag`` over the session's views in order;
     the window operator streams each session and spills, it never collects one
     into memory.
     """
-    views = actions.where(F.col("page_id").isNotNull()).select("session_id", "action_time", "page_id")
-    in_session = Window.partitionBy("session_id").orderBy("action_time", "page_id")
+    views = actions.where(F.col("page_id").isNotNull()).select(*keys, "session_id", "action_time", "page_id")
+    in_session = Window.partitionBy(*keys, "session_id").orderBy("action_time", "page_id")
     return (
         views.select(
+            *keys,
             "session_id",
             "action_time",
             F.lag("page_id").over(in_session).alias("from_page"),

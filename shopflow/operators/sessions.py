@@ -25,17 +25,18 @@ SESSION_COLUMNS = (
 USER_COLUMNS = ("age", "professional", "city", "sex")
 
 
-def session_summary(actions: DataFrame) -> DataFrame:
+def session_summary(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per session: user, distinct keywords and categories, start, length, steps.
 
     ``user_id`` is the smallest non-null id; keyword and category arrays are
     distinct and sorted (keywords by code point), empty when nothing qualifies;
     ``visit_length`` is whole seconds from first to last action and
-    ``step_length`` counts rows, repeats included.
+    ``step_length`` counts rows, repeats included.  Extra ``keys`` (such as
+    ``task_id``) summarise each session once per key value.
     """
     first = F.min("action_time")
     last = F.max("action_time")
-    return actions.groupBy("session_id").agg(
+    return actions.groupBy(*keys, "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.collect_set("search_keyword")).alias("search_keywords"),
         F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
@@ -53,7 +54,7 @@ def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     only when its measured size is under the broadcast threshold.
     """
     user_attrs = users.select("user_id", *USER_COLUMNS)
-    return sessions.join(user_attrs, "user_id", "inner").select(*SESSION_COLUMNS, *USER_COLUMNS)
+    return sessions.join(user_attrs, "user_id", "inner").select(*sessions.columns, *USER_COLUMNS)
 
 
 def session_length_labels(sessions: DataFrame) -> DataFrame:

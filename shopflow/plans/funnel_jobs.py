@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import funnel, ingest
-from shopflow.operators.tasks import load_task, tasks_of_type
-from shopflow.plans.page_flow import page_funnel
+from shopflow.operators.tasks import load_task
+from shopflow.plans.all_tasks import page_rates_by_task
 from shopflow.sinks.versioned import append
 from shopflow.sources import tables
 
@@ -56,8 +56,7 @@ def page_funnel_job(spark: SparkSession, root: str, out: str | None = None) -> D
     once.
     """
     configure(spark)
-    rates = page_funnel(tables.raw_actions(spark, root), tasks_of_type(tables.tasks(spark, root), "page"))
-    rates = rates.checkpoint()
+    rates = page_rates_by_task(tables.raw_actions(spark, root), tables.tasks(spark, root)).checkpoint()
     out = out or fresh_dir(spark, "page-funnel")
     append(funnel.funnel_report(rates), f"{out}/page_split_convert_rate")
     return rates
@@ -66,7 +65,7 @@ def page_funnel_job(spark: SparkSession, root: str, out: str | None = None) -> D
 def funnel_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each page task's hop rates folded into its one-line report, written and read back."""
     configure(spark)
-    rates = page_funnel(tables.raw_actions(spark, root), tasks_of_type(tables.tasks(spark, root), "page"))
+    rates = page_rates_by_task(tables.raw_actions(spark, root), tables.tasks(spark, root))
     out = out or fresh_dir(spark, "page-split-convert-rate")
     append(funnel.funnel_report(rates), out)
     return spark.read.parquet(out)

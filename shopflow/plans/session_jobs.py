@@ -13,9 +13,9 @@ from shopflow.config import configure, fresh_dir
 from shopflow.operators import ingest, sessions as ses
 from shopflow.operators import filters
 from shopflow.operators.filters import filter_any_of, filter_equal, filter_range
-from shopflow.operators.tasks import load_task, task_parameters as expand_tasks, tasks_of_type
+from shopflow.operators.tasks import load_task, task_parameters as expand_tasks
+from shopflow.plans import all_tasks
 from shopflow.plans import sessions as plan
-from shopflow.sinks.versioned import tag_task
 from shopflow.sources import tables
 
 
@@ -134,17 +134,12 @@ def sample_sessions(spark: SparkSession, root: str, n: int = 100, seed: int = 42
 
 
 def session_stats_per_task(spark: SparkSession, root: str) -> DataFrame:
-    """Session count and band ratios for every stored session task."""
+    """Session count and band ratios for every stored session task, in one plan."""
     task_table = tables.tasks(configure(spark), root)
-    raw, users = tables.raw_actions(spark, root), tables.users(spark, root)
-    frames = [plan.task_session_stats(raw, users, p) for p in tasks_of_type(task_table, "session")]
-    empty = tag_task(ses.session_aggr_stat(ses.session_summary(ingest.ingest_actions(raw.limit(0)))), 0)
-    return plan.union_all(frames, empty.limit(0))
+    return all_tasks.session_stats_by_task(tables.raw_actions(spark, root), tables.users(spark, root), task_table)
 
 
 def top_categories_per_task(spark: SparkSession, root: str) -> DataFrame:
-    """Top ten categories for every stored session task, each over its kept sessions."""
+    """Top ten categories for every stored session task, each over its kept sessions, in one plan."""
     task_table = tables.tasks(configure(spark), root)
-    raw, users = tables.raw_actions(spark, root), tables.users(spark, root)
-    frames = [plan.task_top_categories(raw, users, p) for p in tasks_of_type(task_table, "session")]
-    return plan.union_all(frames, plan.task_top_categories(raw.limit(0), users, load_task(task_table, 1)).limit(0))
+    return all_tasks.top_categories_by_task(tables.raw_actions(spark, root), tables.users(spark, root), task_table)

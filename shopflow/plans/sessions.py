@@ -9,8 +9,6 @@ category's most active sessions and those sessions' actions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,25 +63,3 @@ def task_session_stats(raw_actions: DataFrame, users: DataFrame, params: TaskPar
     actions = actions_for_task(raw_actions, params)
     stat = session_aggr_stat(kept_sessions(actions, users, params))
     return stat.select(F.lit(params.task_id).cast("long").alias("task_id"), *stat.columns)
-
-
-def union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    """Union by name of ``frames``; ``empty`` when there are none."""
-    if not frames:
-        return empty
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-@dataclass
-class SessionReport:
-    """Every output of one run of the sessions job."""
-
-    aggr_stat: DataFrame
-    random_extract: DataFrame
-    top_categories: DataFrame
-    top_sessions: DataFrame
-    session_detail: DataFrame
-    rejects: DataFrame
