@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A comma list whose non-empty tokens, spaces around them dropped, are signed
+# digit runs.  Possessive quantifiers keep matching linear on long inputs.
+LIST_PATTERN = r"^ *+(?:[+-]?[0-9]++)? *+(?:, *+(?:[+-]?[0-9]++)? *+)*+\z"
 
 DAY_FORMAT = "yyyy-MM-dd"
 TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
@@ -31,7 +34,7 @@ def parse_action_time(text: Column) -> Column:
 
 def list_tokens(text: Column) -> Column:
     """Comma-separated tokens with surrounding spaces dropped and empty ones skipped."""
-    return F.filter(F.transform(F.split(text, ","), lambda t: F.trim(t)), lambda t: t != "")
+    return F.array_remove(F.split(F.trim(text), " *, *"), "")
 
 
 def is_integer(token: Column) -> Column:
@@ -39,15 +42,26 @@ def is_integer(token: Column) -> Column:
     return token.rlike(INTEGER_PATTERN) & token.try_cast("bigint").isNotNull()
 
 
+def _list_ids(text: Column) -> Column:
+    return list_tokens(text).try_cast("array<bigint>")
+
+
 def list_is_valid(text: Column) -> Column:
-    """True when every token of the list is an integer; a null list is valid."""
-    return F.coalesce(F.forall(list_tokens(text), is_integer), F.lit(True))
+    """True when every token of the list is an integer; a null list is valid.
+
+    The shape (signed digit runs between commas and spaces) is one regular
+    expression; a token too large for 64 bits casts to null, which the
+    null marker of ``array_join`` reveals.  Neither step needs a lambda, so
+    typing stays inside generated code.
+    """
+    no_overflow = ~F.array_join(_list_ids(text).cast("array<string>"), ",", "!").contains("!")
+    return F.coalesce(text.rlike(LIST_PATTERN) & no_overflow, F.lit(True))
 
 
 def parse_id_list(text: Column) -> Column:
     """The list's integer ids, order and repeats kept; null when it has no token."""
-    tokens = list_tokens(text)
-    return F.when(F.size(tokens) > 0, F.transform(tokens, lambda t: t.try_cast("bigint")))
+    ids = _list_ids(text)
+    return F.when(F.size(ids) > 0, ids)
 
 
 def empty_to_null(text: Column) -> Column:

@@ -163,7 +163,7 @@ def dynamic_blacklist_by_day(clicks: DataFrame, threshold: int = 100) -> DataFra
 
 def message_tokens(value: str = "value") -> Column:
     """Non-empty space-separated pieces of a raw message, exact text."""
-    return F.filter(F.split(F.col(value), " "), lambda t: t != "")
+    return F.array_remove(F.split(F.col(value), " "), "")
 
 
 def token_counts(messages: DataFrame, keys: list[str]) -> DataFrame:

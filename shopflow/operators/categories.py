@@ -39,21 +39,27 @@ DETAIL_COLUMNS = (
 )
 
 
-def _event(category: Column, clicks: int, orders: int, pays: int) -> Column:
-    return F.struct(
-        category.alias("category_id"),
-        F.lit(clicks).alias("clicks"),
-        F.lit(orders).alias("orders"),
-        F.lit(pays).alias("pays"),
-    )
+# Event kinds in the exploded (category, kind) rows.
+CLICK, ORDER, PAY = 1, 2, 3
 
 
 def _category_events(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One (category_id, kind) row per click, ordered id and paid id of each action.
+
+    Built from array concatenation and one ``explode`` of zipped arrays, with
+    no lambda functions, so it runs inside generated code.
+    """
     empty = F.array().cast("array<bigint>")
-    clicks = F.filter(F.array(_event(F.col("click_category_id"), 1, 0, 0)), lambda e: e["category_id"].isNotNull())
-    orders = F.transform(F.coalesce(F.col("order_category_ids"), empty), lambda c: _event(c, 0, 1, 0))
-    pays = F.transform(F.coalesce(F.col("pay_category_ids"), empty), lambda c: _event(c, 0, 0, 1))
-    return actions.select(*keys, F.explode(F.concat(clicks, orders, pays)).alias("e")).select(*keys, "e.*")
+    click = F.when(F.col("click_category_id").isNotNull(), F.array("click_category_id")).otherwise(empty)
+    orders = F.coalesce(F.col("order_category_ids"), empty)
+    pays = F.coalesce(F.col("pay_category_ids"), empty)
+    kinds = F.concat(
+        F.array_repeat(F.lit(CLICK), F.size(click)),
+        F.array_repeat(F.lit(ORDER), F.size(orders)),
+        F.array_repeat(F.lit(PAY), F.size(pays)),
+    )
+    lists = actions.select(*keys, F.concat(click, orders, pays).alias("category_id"), kinds.alias("kind"))
+    return lists.select(*keys, F.explode(F.arrays_zip("category_id", "kind")).alias("e")).select(*keys, "e.*")
 
 
 def explode_order_category_ids(actions: DataFrame) -> DataFrame:
@@ -95,10 +101,11 @@ def visited_categories(actions: DataFrame) -> DataFrame:
 
 def category_stats(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Click, order and payment counts of every visited category, 0 where absent (per ``keys``)."""
+    kind = F.col("kind")
     return _category_events(actions, keys).groupBy(*keys, "category_id").agg(
-        F.sum("clicks").alias("click_count"),
-        F.sum("orders").alias("order_count"),
-        F.sum("pays").alias("pay_count"),
+        F.count_if(kind == CLICK).alias("click_count"),
+        F.count_if(kind == ORDER).alias("order_count"),
+        F.count_if(kind == PAY).alias("pay_count"),
     )
 
 

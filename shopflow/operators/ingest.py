@@ -25,19 +25,27 @@ REJECT_REASONS = ("session_id", "date", "action_time", "id_list")
 
 
 def _checked(raw: DataFrame) -> DataFrame:
-    """Raw columns plus the typed day, time and the first failing check."""
-    day = parse_day(F.col("date"))
-    at = parse_action_time(F.col("action_time"))
+    """Raw columns plus the typed day, time and the first failing check.
+
+    The parsed day, time and list checks are computed once in their own
+    projection; the failing check is then read off those columns.
+    """
     lists_ok = F.lit(True)
     for name in ID_LIST_COLUMNS:
         lists_ok = lists_ok & list_is_valid(F.col(name))
+    parsed = raw.select(
+        *RAW_ACTIONS.fieldNames(),
+        parse_day(F.col("date")).alias("_day"),
+        parse_action_time(F.col("action_time")).alias("_time"),
+        lists_ok.alias("_lists_ok"),
+    )
     reason = (
         F.when(F.col("session_id").isNull(), F.lit("session_id"))
-        .when(day.isNull(), F.lit("date"))
-        .when(at.isNull(), F.lit("action_time"))
-        .when(~lists_ok, F.lit("id_list"))
+        .when(F.col("_day").isNull(), F.lit("date"))
+        .when(F.col("_time").isNull(), F.lit("action_time"))
+        .when(~F.col("_lists_ok"), F.lit("id_list"))
     )
-    return raw.select(*RAW_ACTIONS.fieldNames(), day.alias("_day"), at.alias("_time"), reason.alias("reason"))
+    return parsed.select(*RAW_ACTIONS.fieldNames(), "_day", "_time", reason.alias("reason"))
 
 
 def _typed(checked: DataFrame) -> DataFrame:

@@ -64,3 +64,8 @@ def dynamic_blacklist_by_day(spark: SparkSession, root: str, threshold: int = 10
 def sliding_ad_counts(spark: SparkSession, root: str, length_s: int = 3600, slide_s: int = 10) -> DataFrame:
     """Clicks per ad in one-hour windows sliding every ten seconds, over click time."""
     return ads.sliding_window_counts(_clicks(spark, root), "ts", "ad_id", length_s, slide_s, "click_count")
+
+
+def malformed_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the log that do not parse, with the first failing field."""
+    return ads.malformed_ad_clicks(tables.ad_click_log(configure(spark), root))

@@ -67,3 +67,23 @@ SELECT make_timestamp(CAST(slot * 10000000 AS BIGINT)) AS window_start,
        make_timestamp(CAST(slot * 10000000 + 3600000000 AS BIGINT)) AS window_end,
        ad_id, count(*) AS click_count
 FROM starts GROUP BY slot, ad_id"""
+
+MALFORMED_AD_CLICKS_SQL = """
+WITH msgs AS (
+  SELECT log_offset, topic_partition, arrival_time, value,
+         string_split(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), ' ') AS f
+  FROM ad_click_log
+),
+checked AS (
+  SELECT log_offset, topic_partition, arrival_time, value,
+    CASE WHEN value IS NULL THEN 'null'
+         WHEN len(f) <> 5 THEN 'field_count'
+         WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+')
+                   AND TRY_CAST(f[1] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999) THEN 'time'
+         WHEN f[2] = '' OR f[3] = '' THEN 'place'
+         WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL) THEN 'user_id'
+         WHEN NOT (regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL) THEN 'ad_id'
+    END AS reason
+  FROM msgs
+)
+SELECT * FROM checked WHERE reason IS NOT NULL"""

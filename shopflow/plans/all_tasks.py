@@ -51,14 +51,17 @@ def _prefilter_bounds(params: DataFrame):
 def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
     """Typed valid actions, each once per task whose date range holds it, with ``task_id``.
 
-    Open ends of a range are closed at the first and last day of the data.
+    Open ends of a range are closed at the first and last day of the data,
+    found by one aggregate over the typed days when some task leaves an end
+    open.
     """
     lo, hi = _prefilter_bounds(params)
     actions = ingest_actions(date_prefilter(raw_actions, lo, hi))
-    first_day = actions.select(F.min("date")).scalar()
-    last_day = actions.select(F.max("date")).scalar()
-    start = F.coalesce(F.col("start_date"), first_day)
-    end = F.coalesce(F.col("end_date"), last_day)
+    start, end = F.col("start_date"), F.col("end_date")
+    if lo is None or hi is None:
+        span = actions.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        start = F.coalesce(start, F.lit(span["first"]).cast("date"))
+        end = F.coalesce(end, F.lit(span["last"]).cast("date"))
     days = params.select(
         "task_id",
         F.explode(F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))).alias("date"),
@@ -67,28 +70,36 @@ def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def _param_columns(params: DataFrame) -> DataFrame:
-    return params.select("task_id", *[F.col(c).alias(f"p_{c}") for c in (
-        "start_age", "end_age", "professionals", "cities", "sex", "keywords", "category_ids")])
+    """Each task's filter values, split into arrays once on the small task table."""
+    def split(name: str):
+        return F.split(F.col(name), ",")
 
-
-def _split(name: str) -> Column:
-    return F.split(F.col(name), ",")
+    ids = F.filter(F.transform(split("category_ids"), lambda t: F.trim(t).try_cast("bigint")),
+                   lambda x: x.isNotNull())
+    return params.select(
+        "task_id",
+        F.col("start_age").alias("p_start_age"),
+        F.col("end_age").alias("p_end_age"),
+        split("professionals").alias("p_professionals"),
+        split("cities").alias("p_cities"),
+        F.col("sex").alias("p_sex"),
+        split("keywords").alias("p_keywords"),
+        F.when(F.size(ids) > 0, ids).alias("p_category_ids"),
+    )
 
 
 def task_filter() -> Column:
     """Every supplied filter of the row's task passes; a missing parameter passes all."""
-    ids = F.filter(F.transform(_split("p_category_ids"), lambda t: F.trim(t).try_cast("bigint")),
-                   lambda x: x.isNotNull())
     return (
         (F.col("p_start_age").isNull() | F.col("p_end_age").isNull()
          | F.coalesce(F.col("age").between(F.col("p_start_age"), F.col("p_end_age")), F.lit(False)))
         & (F.col("p_professionals").isNull()
-           | F.coalesce(F.array_contains(_split("p_professionals"), F.col("professional")), F.lit(False)))
-        & (F.col("p_cities").isNull() | F.coalesce(F.array_contains(_split("p_cities"), F.col("city")), F.lit(False)))
+           | F.coalesce(F.array_contains("p_professionals", F.col("professional")), F.lit(False)))
+        & (F.col("p_cities").isNull() | F.coalesce(F.array_contains("p_cities", F.col("city")), F.lit(False)))
         & (F.col("p_keywords").isNull()
-           | F.coalesce(F.arrays_overlap(F.col("search_keywords"), _split("p_keywords")), F.lit(False)))
-        & (F.col("p_category_ids").isNull() | (F.size(ids) == 0)
-           | F.coalesce(F.arrays_overlap(F.col("click_category_ids"), ids), F.lit(False)))
+           | F.coalesce(F.arrays_overlap("search_keywords", "p_keywords"), F.lit(False)))
+        & (F.col("p_category_ids").isNull()
+           | F.coalesce(F.arrays_overlap("click_category_ids", "p_category_ids"), F.lit(False)))
         & (F.col("p_sex").isNull() | F.coalesce(F.col("sex") == F.col("p_sex"), F.lit(False)))
     )
 

@@ -75,6 +75,7 @@ CASES = [
     (ad_jobs.ad_click_trend, ad_sql.AD_CLICK_TREND_SQL),
     (ad_jobs.dynamic_blacklist_by_day, ad_sql.DYNAMIC_BLACKLIST_BY_DAY_SQL),
     (ad_jobs.sliding_ad_counts, ad_sql.SLIDING_AD_COUNTS_SQL),
+    (ad_jobs.malformed_ad_clicks, ad_sql.MALFORMED_AD_CLICKS_SQL),
     (storage_jobs.export_actions_json, session_sql.INGEST_ACTIONS_SQL),
 ]
 
