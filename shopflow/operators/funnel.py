@@ -17,24 +17,37 @@ from pyspark.sql import types as T
 from shopflow.functions.rounding import half_up_ratio
 
 
-def page_transitions(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+# Width of the time chunks a session is split into for pairing page views.
+CHUNK_SECONDS = 3600
+
+
+def page_transitions(actions: DataFrame, keys: tuple[str, ...] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """(session_id, action_time, from_page, to_page) for every view but a session's first.
 
-    One shuffle by session, then ``lag`` over the session's views in order;
-    the window operator streams each session and spills, it never collects one
-    into memory.
+    Views are ordered by action time, then page id.  A session is split into
+    chunks of ``chunk_seconds`` of action time and ``lag`` runs within each
+    chunk, so one very long session is spread over many tasks instead of one.
+    The first view of a chunk is then paired with the last view of the
+    session's previous non-empty chunk: the chunk tails are aggregated from
+    the already partitioned window output (no further shuffle of the views),
+    and only one row per chunk moves in the join that stitches them.
     """
-    views = actions.where(F.col("page_id").isNotNull()).select(*keys, "session_id", "action_time", "page_id")
-    in_session = Window.partitionBy(*keys, "session_id").orderBy("action_time", "page_id")
+    chunk = F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)).cast("long")
+    views = actions.where(F.col("page_id").isNotNull()).select(
+        *keys, "session_id", "action_time", "page_id", chunk.alias("_chunk"))
+    part = [*keys, "session_id", "_chunk"]
+    in_chunk = Window.partitionBy(*part).orderBy("action_time", "page_id")
+    lagged = views.select(*part, "action_time", F.col("page_id").alias("to_page"),
+                          F.lag("page_id").over(in_chunk).alias("from_page"))
+    tails = lagged.groupBy(*part).agg(F.max(F.struct("action_time", "to_page")).alias("_last"))
+    previous = F.lag(F.col("_last")["to_page"]).over(Window.partitionBy(*keys, "session_id").orderBy("_chunk"))
+    stitch = tails.select(*part, previous.alias("_previous_page"))
+    heads = (lagged.where(F.col("from_page").isNull()).join(stitch, part)
+             .select(*part, "action_time", "to_page", F.col("_previous_page").alias("from_page")))
     return (
-        views.select(
-            *keys,
-            "session_id",
-            "action_time",
-            F.lag("page_id").over(in_session).alias("from_page"),
-            F.col("page_id").alias("to_page"),
-        )
-        .where(F.col("from_page").isNotNull())
+        lagged.where(F.col("from_page").isNotNull())
+        .unionByName(heads.where(F.col("from_page").isNotNull()))
+        .select(*keys, "session_id", "action_time", "from_page", "to_page")
     )
 
 

@@ -52,3 +52,18 @@ def test_report_text(spark):
                                   "task_id long, step int, from_page long, to_page long, pv long, convert_rate double")
     got = {r["task_id"]: r["convert_rate"] for r in funnel.funnel_report(rates).collect()}
     assert got == {6: "1_2=0.5|2_3=1.02", 7: "3_4=0.0"}
+
+
+def test_chunked_sessions_pair_across_chunk_borders(spark):
+    rows = []
+    for sid, times in {"a": [0, 1, 1, 5, 9, 30, 31], "b": [2, 2, 40], "c": [7]}.items():
+        for i, t in enumerate(times):
+            rows.append(raw_action(session_id=sid, page_id=(i * 3) % 4, action_time=f"2026-03-01 10:00:{t:02d}"))
+    actions = ingest_actions(actions_df(spark, rows))
+
+    def pairs(chunk):
+        return sorted(tuple(r) for r in funnel.page_transitions(actions, chunk_seconds=chunk).collect())
+
+    whole = pairs(10 ** 9)
+    assert len(whole) == len(rows) - 3
+    assert pairs(1) == whole and pairs(3) == whole and pairs(10) == whole
