@@ -33,8 +33,13 @@ def parse_action_time(text: Column) -> Column:
 
 
 def list_tokens(text: Column) -> Column:
-    """Comma-separated tokens with surrounding spaces dropped and empty ones skipped."""
-    return F.array_remove(F.split(F.trim(text), " *, *"), "")
+    """Comma-separated tokens with surrounding spaces dropped and empty ones skipped.
+
+    Spaces are removed before a plain one-character split.  For a list of
+    valid shape (``LIST_PATTERN``) spaces only surround tokens, so this equals
+    trimming each token; other lists are rejected by the shape check.
+    """
+    return F.array_remove(F.split(F.replace(text, F.lit(" "), F.lit("")), ","), "")
 
 
 def is_integer(token: Column) -> Column:

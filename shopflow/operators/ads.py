@@ -23,8 +23,14 @@ USER_AD_KEYS = ("date", "user_id", "ad_id")
 AD_STAT_KEYS = ("date", "province", "city", "ad_id")
 
 
+# White space dropped from both ends of a message before it is split.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def _fields() -> Column:
-    return F.split(F.regexp_replace(F.col("value"), r"^\s+|\s+$", ""), " ")
+    # btrim and a one-character split avoid regular expressions, so the
+    # repeated evaluation of the fields stays cheap.
+    return F.split(F.btrim(F.col("value"), F.lit(WHITESPACE)), " ")
 
 
 def _parse_reason() -> Column:
