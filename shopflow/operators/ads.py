@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.parsing import is_integer
+from shopflow.schemas import AD_CLICKS
 from shopflow.operators.ranking import rank_in_group
 
 # Epoch milliseconds that still make a valid timestamp (years 1 to 9999).
@@ -33,14 +35,18 @@ def _fields() -> Column:
     return F.split(F.btrim(F.col("value"), F.lit(WHITESPACE)), " ")
 
 
+def _split_messages(log: DataFrame) -> DataFrame:
+    """Message columns plus the fields of the trimmed text, split once."""
+    return log.select("log_offset", "topic_partition", "arrival_time", "value", _fields().alias("_f"))
+
+
 def _parse_reason() -> Column:
-    """Why a message is malformed, or null when it parses."""
-    fields = _fields()
-    f = [F.try_element_at(fields, F.lit(i)) for i in range(1, 6)]
+    """Why a split message is malformed, or null when it parses."""
+    f = [F.try_element_at(F.col("_f"), F.lit(i)) for i in range(1, 6)]
     millis = f[0].try_cast("bigint")
     return (
         F.when(F.col("value").isNull(), F.lit("null"))
-        .when(F.size(fields) != 5, F.lit("field_count"))
+        .when(F.size("_f") != 5, F.lit("field_count"))
         .when(~is_integer(f[0]) | ~millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.lit("time"))
         .when((f[1] == "") | (f[2] == ""), F.lit("place"))
         .when(~is_integer(f[3]), F.lit("user_id"))
@@ -52,27 +58,32 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
     """Typed clicks of the well-formed messages; redeliveries stay separate rows.
 
     ``ts`` is the click instant (epoch milliseconds, UTC) and ``date`` its UTC
-    day; ``log_offset`` and ``arrival_time`` come from the message.
+    day; ``log_offset`` and ``arrival_time`` come from the message.  The text
+    is split once; a generator emits the typed click of a well-formed message
+    and nothing for a malformed one.
     """
-    fields = _fields()
-    ts = F.timestamp_millis(F.try_element_at(fields, F.lit(1)).try_cast("bigint"))
-    return log.where(_parse_reason().isNull()).select(
-        "log_offset",
-        "arrival_time",
+    f = F.col("_f")
+    ts = F.timestamp_millis(F.try_element_at(f, F.lit(1)).try_cast("bigint"))
+    click = F.struct(
+        F.col("log_offset").alias("log_offset"),
+        F.col("arrival_time").alias("arrival_time"),
         ts.alias("ts"),
         F.to_date(ts).alias("date"),
-        F.try_element_at(fields, F.lit(2)).alias("province"),
-        F.try_element_at(fields, F.lit(3)).alias("city"),
-        F.try_element_at(fields, F.lit(4)).try_cast("bigint").alias("user_id"),
-        F.try_element_at(fields, F.lit(5)).try_cast("bigint").alias("ad_id"),
+        F.try_element_at(f, F.lit(2)).alias("province"),
+        F.try_element_at(f, F.lit(3)).alias("city"),
+        F.try_element_at(f, F.lit(4)).try_cast("bigint").alias("user_id"),
+        F.try_element_at(f, F.lit(5)).try_cast("bigint").alias("ad_id"),
     )
+    empty = F.array().cast(T.ArrayType(AD_CLICKS))
+    keep = F.when(_parse_reason().isNull(), F.array(click)).otherwise(empty)
+    return _split_messages(log).select(F.inline(keep))
 
 
 def malformed_ad_clicks(log: DataFrame) -> DataFrame:
     """Messages that do not parse, with their offset and the first reason."""
-    reason = _parse_reason()
-    return log.where(reason.isNotNull()).select("log_offset", "topic_partition", "arrival_time", "value",
-                                                reason.alias("reason"))
+    checked = _split_messages(log).select("log_offset", "topic_partition", "arrival_time", "value",
+                                          _parse_reason().alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def ad_user_daily_counts(clicks: DataFrame) -> DataFrame:

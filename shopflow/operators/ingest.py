@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.parsing import (
     empty_to_null,
@@ -24,45 +25,46 @@ from shopflow.schemas import ACTIONS, ID_LIST_COLUMNS, RAW_ACTIONS
 REJECT_REASONS = ("session_id", "date", "action_time", "id_list")
 
 
-def _checked(raw: DataFrame) -> DataFrame:
-    """Raw columns plus the typed day, time and the first failing check.
-
-    The parsed day, time and list checks are computed once in their own
-    projection; the failing check is then read off those columns.
-    """
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Raw columns plus every parsed value, each computed once in one projection."""
     lists_ok = F.lit(True)
     for name in ID_LIST_COLUMNS:
         lists_ok = lists_ok & list_is_valid(F.col(name))
-    parsed = raw.select(
+    return raw.select(
         *RAW_ACTIONS.fieldNames(),
         parse_day(F.col("date")).alias("_day"),
         parse_action_time(F.col("action_time")).alias("_time"),
         lists_ok.alias("_lists_ok"),
+        *[parse_id_list(F.col(name)).alias(f"_{name}") for name in ID_LIST_COLUMNS],
     )
-    reason = (
+
+
+def _reason() -> F.Column:
+    """The first failing check of a parsed row, or null when it is valid."""
+    return (
         F.when(F.col("session_id").isNull(), F.lit("session_id"))
         .when(F.col("_day").isNull(), F.lit("date"))
         .when(F.col("_time").isNull(), F.lit("action_time"))
         .when(~F.col("_lists_ok"), F.lit("id_list"))
     )
-    return parsed.select(*RAW_ACTIONS.fieldNames(), "_day", "_time", reason.alias("reason"))
 
 
-def _typed(checked: DataFrame) -> DataFrame:
-    cols = []
+def _typed_row() -> F.Column:
+    fields = []
     for field in ACTIONS.fields:
         name = field.name
         if name == "date":
-            cols.append(F.col("_day").alias(name))
+            value = F.col("_day")
         elif name == "action_time":
-            cols.append(F.col("_time").alias(name))
+            value = F.col("_time")
         elif name == "search_keyword":
-            cols.append(empty_to_null(F.col(name)).alias(name))
+            value = empty_to_null(F.col(name))
         elif name in ID_LIST_COLUMNS:
-            cols.append(parse_id_list(F.col(name)).alias(name))
+            value = F.col(f"_{name}")
         else:
-            cols.append(F.col(name))
-    return checked.select(*cols)
+            value = F.col(name)
+        fields.append(value.alias(name))
+    return F.struct(*fields)
 
 
 def date_prefilter(raw: DataFrame, start=None, end=None) -> DataFrame:
@@ -83,14 +85,20 @@ def ingest_actions(raw: DataFrame) -> DataFrame:
     """Typed valid actions: days and times parsed, id lists split, empty text null.
 
     Repeated rows stay repeated; ``date`` keeps the logged day even where it
-    differs from the day of ``action_time``.
+    differs from the day of ``action_time``.  Each value is parsed once: a
+    generator emits the typed row of a valid input row and nothing for an
+    invalid one.  (A filter would be pushed below the parsing projection and
+    parse every field a second time.)
     """
-    return _typed(_checked(raw).where(F.col("reason").isNull()))
+    empty = F.array().cast(T.ArrayType(ACTIONS))
+    keep = F.when(_reason().isNull(), F.array(_typed_row())).otherwise(empty)
+    return _parsed(raw).select(F.inline(keep))
 
 
 def quarantine_actions(raw: DataFrame) -> DataFrame:
     """Rows that fail typing, unchanged, with the first check they fail."""
-    return _checked(raw).where(F.col("reason").isNotNull()).select(*RAW_ACTIONS.fieldNames(), "reason")
+    checked = _parsed(raw).select(*RAW_ACTIONS.fieldNames(), _reason().alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def split_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,14 @@
 """Reports for every stored task of a type in one plan.
 
-Rather than one plan per task, each action is tagged with every task whose
-date range covers it: the tasks' ranges are expanded into a (task_id, date)
-table and joined to the actions on ``date``.  That table holds at most
-(tasks x days spanned by the data) rows, so it is broadcast, and the join is
-an equi-join, not a range join.  From there each report groups by
-``task_id`` as well as its own keys, so the log is scanned and typed once and
-every stage shuffles once, whatever the number of tasks.
+Rather than one plan per task, rows are tagged with every task whose date
+range covers them: the tasks' ranges are expanded into a (task_id, date)
+table and joined on ``date``.  That table holds at most (tasks x days spanned
+by the data) rows, so it is broadcast, and the join is an equi-join, not a
+range join.  Where the report allows, actions are first aggregated per day
+(per session and day, or per day, city and product), so the copies made for
+overlapping tasks are of small partial rows, not of raw actions.  Each report
+then groups by ``task_id`` as well as its own keys: the log is scanned and
+typed once whatever the number of tasks.
 
 Per-task filters read the task's parameters from columns joined onto each
 session (``p_`` prefix), so one expression serves every task.
@@ -21,13 +23,13 @@ from shopflow.functions.rounding import half_up_ratio
 from shopflow.operators import categories as cat, funnel
 from shopflow.operators.ingest import date_prefilter, ingest_actions
 from shopflow.operators.products import (
-    area_product_clicks,
     area_products_with_info,
     area_top_products,
+    city_info_text,
     clicks_with_cities,
 )
 from shopflow.operators.ranking import rank_in_group
-from shopflow.operators.sessions import _band_counters, ratio_columns, session_summary, sessions_with_users
+from shopflow.operators.sessions import _band_counters, ratio_columns, sessions_with_users
 from shopflow.operators.tasks import task_parameters
 
 
@@ -48,25 +50,66 @@ def _prefilter_bounds(params: DataFrame):
     return lo, hi
 
 
-def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
-    """Typed valid actions, each once per task whose date range holds it, with ``task_id``.
+def task_days(actions: DataFrame, params: DataFrame) -> DataFrame:
+    """(task_id, date) for every day of each task's range.
 
     Open ends of a range are closed at the first and last day of the data,
     found by one aggregate over the typed days when some task leaves an end
-    open.
+    open.  The table has at most (tasks x days spanned by the data) rows.
     """
     lo, hi = _prefilter_bounds(params)
-    actions = ingest_actions(date_prefilter(raw_actions, lo, hi))
     start, end = F.col("start_date"), F.col("end_date")
     if lo is None or hi is None:
         span = actions.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
         start = F.coalesce(start, F.lit(span["first"]).cast("date"))
         end = F.coalesce(end, F.lit(span["last"]).cast("date"))
-    days = params.select(
+    return params.select(
         "task_id",
         F.explode(F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))).alias("date"),
     )
-    return actions.join(F.broadcast(days), "date").select("task_id", *actions.columns)
+
+
+def typed_actions_for(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
+    """Typed valid actions, pre-filtered on the widest range of the tasks."""
+    lo, hi = _prefilter_bounds(params)
+    return ingest_actions(date_prefilter(raw_actions, lo, hi))
+
+
+def tag_with_tasks(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` (with a ``date`` column) once per task whose range holds the date, with ``task_id``."""
+    return rows.join(F.broadcast(days), "date").select("task_id", *rows.columns)
+
+
+def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
+    """Typed valid actions, each once per task whose date range holds it, with ``task_id``."""
+    actions = typed_actions_for(raw_actions, params)
+    return tag_with_tasks(actions, task_days(actions, params))
+
+
+def session_summary_by_task(actions: DataFrame, days: DataFrame) -> DataFrame:
+    """``session_summary`` of every task's in-range actions, keyed by (task_id, session_id).
+
+    Each session is first summarised per logged day (a partial summary with
+    map-side aggregation); only those partial rows, far fewer than actions,
+    are copied to the tasks whose range holds the day and merged per task.
+    """
+    daily = actions.groupBy("session_id", "date").agg(
+        F.min("user_id").alias("user_id"),
+        F.collect_set("search_keyword").alias("keywords"),
+        F.collect_set("click_category_id").alias("categories"),
+        F.min("action_time").alias("first"),
+        F.max("action_time").alias("last"),
+        F.count(F.lit(1)).alias("steps"),
+    )
+    first, last = F.min("first"), F.max("last")
+    return tag_with_tasks(daily, days).groupBy("task_id", "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("keywords")))).alias("search_keywords"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("click_category_ids"),
+        first.alias("start_time"),
+        (F.unix_seconds(last) - F.unix_seconds(first)).alias("visit_length"),
+        F.sum("steps").alias("step_length"),
+    )
 
 
 def _param_columns(params: DataFrame) -> DataFrame:
@@ -104,9 +147,8 @@ def task_filter() -> Column:
     )
 
 
-def kept_sessions_by_task(tagged: DataFrame, users: DataFrame, params: DataFrame) -> DataFrame:
-    """Per task, the sessions summarised from its in-range actions that pass its filters."""
-    summaries = session_summary(tagged, keys=("task_id",))
+def kept_sessions_by_task(summaries: DataFrame, users: DataFrame, params: DataFrame) -> DataFrame:
+    """Per task, its sessions (summarised from in-range actions) that pass its filters."""
     with_users = sessions_with_users(summaries, users)
     joined = with_users.join(F.broadcast(_param_columns(params)), "task_id")
     return joined.where(task_filter()).select(*with_users.columns)
@@ -115,7 +157,9 @@ def kept_sessions_by_task(tagged: DataFrame, users: DataFrame, params: DataFrame
 def session_stats_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per session task: kept-session count and the fifteen band ratios (0.0 with no sessions)."""
     params = task_table(tasks, "session")
-    kept = kept_sessions_by_task(actions_by_task(raw_actions, params), users, params)
+    actions = typed_actions_for(raw_actions, params)
+    summaries = session_summary_by_task(actions, task_days(actions, params))
+    kept = kept_sessions_by_task(summaries, users, params)
     counted = kept.groupBy("task_id").agg(F.count(F.lit(1)).alias("session_count"), *_band_counters())
     every = params.select("task_id").join(counted, "task_id", "left").fillna(0)
     d = F.col("session_count")
@@ -124,12 +168,23 @@ def session_stats_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataF
 
 
 def top_categories_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataFrame, n: int = 10) -> DataFrame:
-    """Per session task, its top ``n`` categories over the actions of its kept sessions."""
+    """Per session task, its top ``n`` categories over the actions of its kept sessions.
+
+    Category events are counted per (session, day, category) before being
+    copied to the tasks whose range holds the day.
+    """
     params = task_table(tasks, "session")
-    tagged = actions_by_task(raw_actions, params)
-    kept = kept_sessions_by_task(tagged, users, params).select("task_id", "session_id")
-    details = tagged.join(kept, ["task_id", "session_id"], "left_semi")
-    stats = cat.category_stats(details, keys=("task_id",))
+    actions = typed_actions_for(raw_actions, params)
+    days = task_days(actions, params)
+    kept = kept_sessions_by_task(session_summary_by_task(actions, days), users, params)
+    per_day = cat.category_stats(actions, keys=("session_id", "date"))
+    in_kept = tag_with_tasks(per_day, days).join(kept.select("task_id", "session_id"), ["task_id", "session_id"],
+                                                 "left_semi")
+    stats = in_kept.groupBy("task_id", "category_id").agg(
+        F.sum("click_count").alias("click_count"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("pay_count").alias("pay_count"),
+    )
     return rank_in_group(stats, ["task_id"], cat.category_order(), n).select(
         "task_id", "category_id", "click_count", "order_count", "pay_count", "rank")
 
@@ -172,12 +227,21 @@ def page_rates_by_task(raw_actions: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def area_top_products_by_task(raw_actions: DataFrame, cities: DataFrame, products: DataFrame, tasks: DataFrame,
                               n: int = 3) -> DataFrame:
-    """Per product task, the ``n`` most clicked catalogue products of each area in its date range."""
+    """Per product task, the ``n`` most clicked catalogue products of each area in its date range.
+
+    Clicks are counted per (day, city, product) before being copied to the
+    tasks whose range holds the day.
+    """
     params = task_table(tasks, "product")
-    tagged = actions_by_task(raw_actions, params)
-    clicks = tagged.where(F.col("click_product_id").isNotNull()).select(
-        "task_id", "city_id", F.col("click_product_id").alias("product_id"))
-    per_area = area_product_clicks(clicks_with_cities(clicks, cities, keys=("task_id",)), keys=("task_id",))
+    actions = typed_actions_for(raw_actions, params)
+    daily = (actions.where(F.col("click_product_id").isNotNull())
+             .groupBy("date", "city_id", F.col("click_product_id").alias("product_id"))
+             .agg(F.count(F.lit(1)).alias("clicks")))
+    tagged = tag_with_tasks(daily, task_days(actions, params))
+    city = clicks_with_cities(tagged, cities, keys=("task_id", "clicks"))
+    per_area = city.groupBy("task_id", "area", "product_id").agg(
+        F.sum("clicks").alias("click_count"),
+        F.array_join(F.array_sort(F.collect_set(city_info_text("city_id", "city_name"))), ",").alias("city_infos"),
+    )
     with_info = area_products_with_info(per_area, products)
     return area_top_products(with_info, n, keys=("task_id",))
-
