@@ -33,6 +33,11 @@ def read_actions_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_raw_actions_json(spark: SparkSession, path: str) -> DataFrame:
+    """The raw action log from JSON lines, with the declared raw schema (no inference)."""
+    return spark.read.schema(RAW_ACTIONS).option("mode", "PERMISSIVE").json(path)
+
+
 def read_delimited_actions(spark: SparkSession, path: str) -> DataFrame:
     """Raw actions from the legacy dump: 0x01-separated fields, no header or quoting, ``null`` for null."""
     return (

@@ -21,6 +21,7 @@ batch that was committed is never counted twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,19 +100,47 @@ class AdClickStreamJob:
         done = self.committed_batches()
         return done[-1] if done else None
 
+    def _bound(self) -> int:
+        committed = self.last_committed()
+        return -1 if committed is None else committed
+
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw messages (the ``foreachBatch`` step)."""
-        last = self.last_committed()
-        if last is not None and batch_id <= last:
+        """Apply one micro-batch of raw messages (the ``foreachBatch`` step).
+
+        Once the accepted clicks are cached, the four independent outputs
+        (totals and blacklist, ad totals and leaders, trend, rejects) are
+        submitted from separate threads, so their Spark jobs run side by side.
+        """
+        committed = self.last_committed()
+        if committed is not None and batch_id <= committed:
             return
-        spark = self.spark
-        self.rejects.write(ads.malformed_ad_clicks(messages), batch_id)
-        clicks = ads.parse_ad_clicks(messages).persist()
+        # Versions above the last committed batch belong to an attempt that
+        # died before committing; -1 reads nothing when none is committed.
+        last = -1 if committed is None else committed
+        clicks = ads.parse_ad_clicks(messages)
         batch_day = messages.select(F.max(ads.arrival_day())).first()[0]
-
         banned = self.blacklist.read(at_most=last)
         accepted = ads.exclude_blacklisted(clicks, banned).persist()
+        accepted.count()
 
+        steps = [
+            lambda: self._update_blacklist(accepted, banned, batch_day, last, batch_id),
+            lambda: self.rejects.write(ads.malformed_ad_clicks(messages), batch_id),
+        ]
+        if self.full:
+            steps += [
+                lambda: self._update_ad_stat(accepted, last, batch_id),
+                lambda: self._update_trend(accepted, last, batch_id),
+            ]
+        try:
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                for future in [pool.submit(step) for step in steps]:
+                    future.result()
+        finally:
+            accepted.unpersist()
+        storage.touch(self.spark, f"{self.commits}/{batch_id}")
+
+    def _update_blacklist(self, accepted: DataFrame, banned: DataFrame, batch_day, last, batch_id: int) -> None:
         totals = _add_counts(self.user_counts.read(at_most=last), ads.ad_user_daily_counts(accepted),
                              ads.USER_AD_KEYS)
         self.user_counts.write(totals, batch_id)
@@ -120,26 +149,19 @@ class AdClickStreamJob:
         new_bans = offenders.select("user_id", F.lit(batch_day).cast("date").alias("banned_on"))
         self.blacklist.write(banned.unionByName(new_bans), batch_id)
 
-        if self.full:
-            batch_stat = ads.ad_stat(accepted)
-            stat_version = self.ad_stat.latest(at_most=last)
-            stored_stat = self.ad_stat.read(stat_version) if stat_version is not None else \
-                spark.createDataFrame([], AD_STAT)
-            changed = _changed_totals(stored_stat, batch_stat, ads.AD_STAT_KEYS)
-            upsert(self.ad_stat, changed, ads.AD_STAT_KEYS, batch_id, stored=stored_stat)
-            merged = self.ad_stat.read(batch_id)
-
-            touched = batch_stat.select("date", "province").distinct()
-            leaders = ads.province_top_ads(merged.join(touched, ["date", "province"], "left_semi"), self.top_n)
-            replace_groups(leaders, self.province_top_path, ["date", "province"])
-
-            minutes = ads.minute_trend(accepted)
-            trend = _add_counts(self.trend.read(at_most=last), minutes, TREND_KEYS)
-            self.trend.write(_last_hour_of_trend(trend), batch_id)
-
-        accepted.unpersist()
-        clicks.unpersist()
-        storage.touch(spark, f"{self.commits}/{batch_id}")
+    def _update_ad_stat(self, accepted: DataFrame, last, batch_id: int) -> None:
+        batch_stat = ads.ad_stat(accepted)
+        stored = self.ad_stat.read(at_most=last)
+        changed = _changed_totals(stored, batch_stat, ads.AD_STAT_KEYS)
+        upsert(self.ad_stat, changed, ads.AD_STAT_KEYS, batch_id, stored=stored)
+        merged = self.ad_stat.read(batch_id)
+        touched = batch_stat.select("date", "province").distinct()
+        leaders = ads.province_top_ads(merged.join(touched, ["date", "province"], "left_semi"), self.top_n)
+        replace_groups(leaders, self.province_top_path, ["date", "province"])
+
+    def _update_trend(self, accepted: DataFrame, last, batch_id: int) -> None:
+        trend = _add_counts(self.trend.read(at_most=last), ads.minute_trend(accepted), TREND_KEYS)
+        self.trend.write(_last_hour_of_trend(trend), batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query over a raw message stream; returns the running query."""
@@ -153,20 +175,20 @@ class AdClickStreamJob:
 
     # Stored results, as of the last committed batch.
     def read_ad_stat(self) -> DataFrame:
-        return self.ad_stat.read(at_most=self.last_committed())
+        return self.ad_stat.read(at_most=self._bound())
 
     def read_user_counts(self) -> DataFrame:
-        return self.user_counts.read(at_most=self.last_committed())
+        return self.user_counts.read(at_most=self._bound())
 
     def read_blacklist(self) -> DataFrame:
-        return self.blacklist.read(at_most=self.last_committed())
+        return self.blacklist.read(at_most=self._bound())
 
     def read_province_top(self) -> DataFrame:
         return read_grouped(self.spark, self.province_top_path, PROVINCE_TOP)
 
     def read_trend(self) -> DataFrame:
-        return self.trend.read(at_most=self.last_committed())
+        return self.trend.read(at_most=self._bound())
 
     def read_rejects(self) -> DataFrame:
-        return self.rejects.read_parts(at_most=self.last_committed())
+        return self.rejects.read_parts(at_most=self._bound())
 

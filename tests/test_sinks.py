@@ -86,3 +86,11 @@ def test_delimited_dump_reads_back(spark, scratch):
     raw.select(line.alias("value")).write.text(f"{scratch}/dump")
     back = files.read_delimited_actions(spark, f"{scratch}/dump")
     assert _rows(ingest_actions(back)) == _rows(ingest_actions(raw))
+
+
+def test_raw_json_lines_type_like_parquet(spark, scratch):
+    raw = actions_df(spark, [raw_action(order_category_ids="1, 2,"), raw_action(date="2026/03/01"),
+                             raw_action(search_keyword="奶茶", action_time="2026-03-01 9:00:00")])
+    raw.write.json(f"{scratch}/raw")
+    back = files.read_raw_actions_json(spark, f"{scratch}/raw")
+    assert _rows(ingest_actions(back)) == _rows(ingest_actions(raw))

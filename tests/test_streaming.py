@@ -83,3 +83,13 @@ def test_running_ad_stat_equals_batch(spark, scratch):
     table = rt.stored_tables(spark, f"{scratch}/state")["ad_stat"]
     _run(rt.start_ad_stat(message_files(spark, landing), table, f"{scratch}/checkpoint", ONCE))
     assert _rows(table.read()) == _rows(ads.ad_stat(ads.parse_ad_clicks(log)))
+
+
+def test_batch_retried_after_a_crash_counts_once(spark, scratch):
+    log = _clicks_for_blacklist(spark)
+    batch = log.where(F.to_date("arrival_time") == F.lit(dt.date(2026, 3, 1)))
+    job = AdClickStreamJob(spark, f"{scratch}/state")
+    # A first attempt that wrote the user totals and died before committing.
+    job.user_counts.write(ads.ad_user_daily_counts(ads.parse_ad_clicks(batch)), 0)
+    job.process_batch(batch, 0)
+    assert _rows(job.read_user_counts()) == _rows(ads.ad_user_daily_counts(ads.parse_ad_clicks(batch)))
