@@ -59,14 +59,13 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
 
     ``ts`` is the click instant (epoch milliseconds, UTC) and ``date`` its UTC
     day; ``log_offset`` and ``arrival_time`` come from the message.  The text
-    is split once; a generator emits the typed click of a well-formed message
-    and nothing for a malformed one.
+    is split once; a generator emits the parsed fields of a well-formed
+    message and nothing for a malformed one, while offset and arrival time
+    pass through (and are pruned when unused).
     """
     f = F.col("_f")
     ts = F.timestamp_millis(F.try_element_at(f, F.lit(1)).try_cast("bigint"))
     click = F.struct(
-        F.col("log_offset").alias("log_offset"),
-        F.col("arrival_time").alias("arrival_time"),
         ts.alias("ts"),
         F.to_date(ts).alias("date"),
         F.try_element_at(f, F.lit(2)).alias("province"),
@@ -74,9 +73,10 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
         F.try_element_at(f, F.lit(4)).try_cast("bigint").alias("user_id"),
         F.try_element_at(f, F.lit(5)).try_cast("bigint").alias("ad_id"),
     )
-    empty = F.array().cast(T.ArrayType(AD_CLICKS))
+    parsed = T.StructType([x for x in AD_CLICKS.fields if x.name not in ("log_offset", "arrival_time")])
+    empty = F.array().cast(T.ArrayType(parsed))
     keep = F.when(_parse_reason().isNull(), F.array(click)).otherwise(empty)
-    return _split_messages(log).select(F.inline(keep))
+    return _split_messages(log).select("log_offset", "arrival_time", F.inline(keep))
 
 
 def malformed_ad_clicks(log: DataFrame) -> DataFrame:

@@ -49,22 +49,19 @@ def _reason() -> F.Column:
     )
 
 
-def _typed_row() -> F.Column:
-    fields = []
-    for field in ACTIONS.fields:
-        name = field.name
-        if name == "date":
-            value = F.col("_day")
-        elif name == "action_time":
-            value = F.col("_time")
-        elif name == "search_keyword":
-            value = empty_to_null(F.col(name))
-        elif name in ID_LIST_COLUMNS:
-            value = F.col(f"_{name}")
-        else:
-            value = F.col(name)
-        fields.append(value.alias(name))
-    return F.struct(*fields)
+# Columns copied as they are; only these may be pruned when unused.
+PASSTHROUGH_COLUMNS = ("user_id", "session_id", "page_id", "search_keyword", "click_category_id",
+                       "click_product_id", "city_id")
+PARSED_ROW = T.StructType([f for f in ACTIONS.fields if f.name not in PASSTHROUGH_COLUMNS])
+
+
+def _parsed_row() -> F.Column:
+    """The parsed values of a row: day, time and the four id lists."""
+    return F.struct(
+        F.col("_day").alias("date"),
+        F.col("_time").alias("action_time"),
+        *[F.col(f"_{name}").alias(name) for name in ID_LIST_COLUMNS],
+    )
 
 
 def date_prefilter(raw: DataFrame, start=None, end=None) -> DataFrame:
@@ -86,13 +83,19 @@ def ingest_actions(raw: DataFrame) -> DataFrame:
 
     Repeated rows stay repeated; ``date`` keeps the logged day even where it
     differs from the day of ``action_time``.  Each value is parsed once: a
-    generator emits the typed row of a valid input row and nothing for an
-    invalid one.  (A filter would be pushed below the parsing projection and
-    parse every field a second time.)
+    generator emits the parsed values of a valid row and nothing for an
+    invalid one, which drops the row.  (A filter would be pushed below the
+    parsing projection and parse every field a second time.)  Plain columns
+    pass through the generator, so columns a query does not use are pruned
+    from the scan.
     """
-    empty = F.array().cast(T.ArrayType(ACTIONS))
-    keep = F.when(_reason().isNull(), F.array(_typed_row())).otherwise(empty)
-    return _parsed(raw).select(F.inline(keep))
+    empty = F.array().cast(T.ArrayType(PARSED_ROW))
+    keep = F.when(_reason().isNull(), F.array(_parsed_row())).otherwise(empty)
+    typed = _parsed(raw).select(*PASSTHROUGH_COLUMNS, F.inline(keep))
+    return typed.select(*[
+        empty_to_null(F.col(name)).alias(name) if name == "search_keyword" else F.col(name)
+        for name in ACTIONS.fieldNames()
+    ])
 
 
 def quarantine_actions(raw: DataFrame) -> DataFrame:
