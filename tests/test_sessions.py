@@ -116,3 +116,18 @@ def test_sample_quotas_and_repeatability(spark):
         got[key] = got.get(key, 0) + 1
     assert {k: v for k, v in expected.items() if v} == got
     assert len({r["session_id"] for r in first}) == len(first)
+
+
+def test_sample_quotas_on_the_tables(spark, data_dir):
+    from shopflow.plans import session_jobs
+
+    sessions = session_jobs.session_summary(spark, f"{data_dir}/sf0.01")
+    counts = {(r["date"], r["hour"]): r["session_count"] for r in ses.sessions_per_hour(sessions).collect()}
+    expected = {k: v for k, v in _brute_force_quotas(counts, 100).items() if v}
+    sample = ses.sample_sessions(sessions, 100, seed=42).collect()
+    got = {}
+    for r in sample:
+        key = (r["start_time"].date(), r["start_time"].hour)
+        got[key] = got.get(key, 0) + 1
+    assert got == expected
+    assert len({r["session_id"] for r in sample}) == len(sample) == sum(expected.values())
