@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the ad-click reports in ``ad_jobs``."""
+"""DuckDB statements of what the ad-click reports in ``ad_jobs`` return."""
 
 PARSED_CLICKS_CTE = """
 WITH msgs AS (

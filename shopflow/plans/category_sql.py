@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the category reports in ``category_jobs``."""
+"""DuckDB statements of what the category reports in ``category_jobs`` return."""
 
 from shopflow.plans.typed_actions_sql import TYPED_ACTIONS_CTE
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the page-flow reports in ``funnel_jobs``."""
+"""DuckDB statements of what the page-flow reports in ``funnel_jobs`` return."""
 
 from shopflow.plans.typed_actions_sql import TASK_PARAMETERS_CTE, TYPED_ACTIONS_CTE, half_up_sql
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the regional-product reports in ``product_jobs``."""
+"""DuckDB statements of what the regional-product reports in ``product_jobs`` return."""
 
 from shopflow.plans.typed_actions_sql import TASK_PARAMETERS_CTE, TYPED_ACTIONS_CTE
 

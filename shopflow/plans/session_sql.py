@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the session reports in ``session_jobs``.
+"""DuckDB statements of what the session reports in ``session_jobs`` return.
 
 Each constant states over the raw tables what the same-named report returns.
 """

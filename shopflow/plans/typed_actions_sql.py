@@ -1,4 +1,4 @@
-"""DuckDB SQL that types the action log, shared by the reference queries.
+"""DuckDB SQL that types the action log, shared by the check statements.
 
 These statements state, in plain SQL over the raw tables, what the Spark jobs
 return; the tests run both and compare.  ``TYPED_ACTIONS_CTE`` defines

@@ -1,4 +1,4 @@
-"""Every report against its DuckDB reference statement over the sf0.001 tables."""
+"""Every report against the DuckDB statement of what it returns, over the sf0.001 tables."""
 
 import pytest
 
@@ -83,7 +83,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__module__.rsplit(".", 1)[-1] + "." + q.__name__
                                                   for q, _ in CASES])
-def test_report_matches_reference(spark, data_dir, scale, query, sql):
+def test_report_matches_its_statement(spark, data_dir, scale, query, sql):
     root = f"{data_dir}/{scale}"
     problem = compare.diff(query(spark, root), compare.duck(root), sql)
     assert problem is None, problem
