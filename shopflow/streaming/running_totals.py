@@ -44,14 +44,18 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
                   lateness: str | None = None):
     """Keep daily (province, city, ad) totals in streaming state and upsert the changed ones.
 
-    With ``lateness`` (for example ``"2 hours"``) a watermark on the click
-    time lets Spark drop the state of days that can no longer change and
-    discard clicks that arrive later than that; without it every late click
-    still counts toward its own day.
+    With ``lateness`` (for example ``"2 hours"``) clicks that arrived more
+    than that after their click time are dropped, and a watermark on the
+    click time lets Spark evict the state of days that can no longer change.
+    Messages arrive after their click and in arrival order, so no kept click
+    is ever behind the watermark: eviction never loses a count, and the drop
+    rule does not depend on how the stream is cut into batches.  Without
+    ``lateness`` every late click still counts toward its own day.
     """
     clicks = ads.parse_ad_clicks(messages)
     if lateness:
-        clicks = clicks.withWatermark("ts", lateness)
+        on_time = F.col("ts") >= F.col("arrival_time") - F.expr(f"INTERVAL {lateness}")
+        clicks = clicks.where(on_time).withWatermark("ts", lateness)
         day = F.window("ts", "1 day")
         counts = clicks.groupBy(day, "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
         counts = counts.select(F.to_date(F.col("window.start")).alias("date"), "province", "city", "ad_id",

@@ -93,3 +93,24 @@ def test_batch_retried_after_a_crash_counts_once(spark, scratch):
     job.user_counts.write(ads.ad_user_daily_counts(ads.parse_ad_clicks(batch)), 0)
     job.process_batch(batch, 0)
     assert _rows(job.read_user_counts()) == _rows(ads.ad_user_daily_counts(ads.parse_ad_clicks(batch)))
+
+
+def test_lateness_bound_drops_late_arrivals(spark, scratch):
+    def millis(day, hour):
+        return int(dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    from tests.rows import log_df
+
+    # Made-up clicks: on time on days 1 and 2, then a day-1 click arriving two days late.
+    log = log_df(spark, [
+        (0, 0, "2026-03-01 10:00:01", f"{millis(1, 10)} P C 1 7"),
+        (1, 0, "2026-03-02 12:00:01", f"{millis(2, 12)} P C 1 7"),
+        (2, 0, "2026-03-02 13:00:02", f"{millis(2, 13)} P C 1 7"),
+        (3, 0, "2026-03-03 12:00:01", f"{millis(1, 11)} P C 1 7"),
+    ])
+    landing = f"{scratch}/landing"
+    _land(spark, log, landing, [dt.date(2026, 3, d) for d in (1, 2, 3)])
+    table = rt.stored_tables(spark, f"{scratch}/state")["ad_stat"]
+    _run(rt.start_ad_stat(message_files(spark, landing), table, f"{scratch}/checkpoint", ONCE, lateness="1 hour"))
+    got = {r["date"]: r["click_count"] for r in table.read().collect()}
+    assert got == {dt.date(2026, 3, 1): 1, dt.date(2026, 3, 2): 2}
