@@ -10,10 +10,13 @@ checkpoint folder):
 - ``top10_category_session``: each top category's ten most active sessions
 - ``session_detail``: those sessions' actions
 
-The kept sessions and their actions feed five outputs, so they are written
-once to the shared checkpoint folder (``DataFrame.checkpoint``) and later
-outputs read that copy instead of re-running the typing and joins; a lost
-executor then costs a re-read, not a recomputation from the raw log.
+The kept sessions feed several outputs, and so do their actions' counts per
+(session, category); both are written once to the shared checkpoint folder
+(``DataFrame.checkpoint``) and later outputs read those copies instead of
+re-running the typing and joins, so a lost executor costs a re-read, not a
+recomputation from the raw log.  The counts, not the actions, are kept: a
+session has far fewer categories than actions.  The actions of the (at most
+categories x n) top sessions are fetched at the end by a broadcast semi join.
 """
 
 from __future__ import annotations
@@ -41,21 +44,27 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
 
     actions = plan.actions_for_task(raw, params)
     kept = plan.kept_sessions(actions, tables.users(spark, root), params).checkpoint()
-    details = plan.session_details(actions, kept).checkpoint()
+    details = plan.session_details(actions, kept)
+    per_session = cat.category_stats(details, keys=("session_id",)).checkpoint()
 
     tag_task(session_aggr_stat(kept), task_id).write.mode("append").parquet(f"{out}/session_aggr_stat")
     tag_task(sample_sessions(kept, n_sample, seed), task_id).write.mode("append").parquet(
         f"{out}/session_random_extract")
 
-    top = cat.top_categories(cat.category_stats(details), n_categories)
+    totals = per_session.groupBy("category_id").agg(
+        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
+    top = cat.top_categories(totals, n_categories)
     tag_task(top, task_id).write.mode("append").parquet(f"{out}/top10_category")
     top = spark.read.parquet(f"{out}/top10_category").where(F.col("task_id") == task_id)
 
-    top_sessions = cat.top_sessions_per_category(cat.top_category_session_clicks(details, top), n_sessions)
+    clicks = (per_session.where(F.col("click_count") > 0)
+              .join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
+              .select("category_id", "session_id", "click_count"))
+    top_sessions = cat.top_sessions_per_category(clicks, n_sessions)
     tag_task(top_sessions, task_id).write.mode("append").parquet(f"{out}/top10_category_session")
     top_sessions = spark.read.parquet(f"{out}/top10_category_session").where(F.col("task_id") == task_id)
 
-    tag_task(cat.top_session_details(details, top_sessions), task_id).write.mode("append").parquet(
+    tag_task(cat.top_session_details(actions, top_sessions), task_id).write.mode("append").parquet(
         f"{out}/session_detail")
     return out
 
