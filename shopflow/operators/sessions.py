@@ -144,11 +144,14 @@ def sample_quotas(strata: DataFrame, n: int) -> DataFrame:
     whole = Window.partitionBy()
     per_day = Window.partitionBy("date")
     with_totals = strata.select(
-        "date", "hour", "session_count", F.sum("session_count").over(per_day).alias("day_total")
+        "date",
+        "hour",
+        "session_count",
+        F.sum("session_count").over(per_day).alias("day_total"),
+        F.size(F.collect_set("date").over(whole)).cast("long").alias("days"),
     )
-    days = strata.select(F.countDistinct("date")).scalar()
     numer = F.lit(n).cast("long") * F.col("session_count")
-    denom = days * F.col("day_total")
+    denom = F.col("days") * F.col("day_total")
     floor_q = ((numer - F.pmod(numer, denom)) / denom).cast("long")
     rem = F.pmod(numer, denom).cast("double") / denom.cast("double")
     ranked = with_totals.select(
