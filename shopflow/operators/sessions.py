@@ -118,12 +118,6 @@ def session_aggr_stat(sessions: DataFrame) -> DataFrame:
     return _ratios_from_counters(counted, [])
 
 
-def session_aggr_stat_by(sessions: DataFrame, keys: list[str]) -> DataFrame:
-    """``session_aggr_stat`` per group of ``keys`` (for example per task)."""
-    counted = sessions.groupBy(*keys).agg(F.count(F.lit(1)).alias("session_count"), *_band_counters())
-    return _ratios_from_counters(counted, keys)
-
-
 def sessions_per_hour(sessions: DataFrame) -> DataFrame:
     """Sessions by the UTC date and hour of their first action."""
     return (

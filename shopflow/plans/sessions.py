@@ -12,20 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.categories import (
-    category_stats,
-    top_categories,
-    top_category_session_clicks,
-    top_session_details,
-    top_sessions_per_category,
-)
+from shopflow.operators.categories import category_stats, top_categories
 from shopflow.operators.filters import actions_in_date_range, filter_sessions
 from shopflow.operators.ingest import date_prefilter, ingest_actions
-from shopflow.operators.sessions import (
-    session_aggr_stat,
-    session_summary,
-    sessions_with_users,
-)
+from shopflow.operators.sessions import session_summary, sessions_with_users
 from shopflow.operators.tasks import TaskParameters
 
 
@@ -56,10 +46,3 @@ def task_top_categories(raw_actions: DataFrame, users: DataFrame, params: TaskPa
     details = session_details(actions, kept_sessions(actions, users, params))
     top = top_categories(category_stats(details), n)
     return top.select(F.lit(params.task_id).cast("long").alias("task_id"), *top.columns)
-
-
-def task_session_stats(raw_actions: DataFrame, users: DataFrame, params: TaskParameters) -> DataFrame:
-    """The session count and fifteen band ratios of the task's kept sessions."""
-    actions = actions_for_task(raw_actions, params)
-    stat = session_aggr_stat(kept_sessions(actions, users, params))
-    return stat.select(F.lit(params.task_id).cast("long").alias("task_id"), *stat.columns)

@@ -131,3 +131,12 @@ def test_sample_quotas_on_the_tables(spark, data_dir):
         got[key] = got.get(key, 0) + 1
     assert got == expected
     assert len({r["session_id"] for r in sample}) == len(sample) == sum(expected.values())
+
+
+def test_label_bands_first_match_and_default(spark):
+    from shopflow.operators.labels import label_bands
+
+    grades = spark.createDataFrame([(85,), (90,), (60,), (73,), (12,)], "grade int")
+    bands = [("A", 90, None), ("B", 80, None), ("C", 70, None), ("D", 60, None)]
+    got = [r["level"] for r in label_bands(grades, "grade", bands, "level", default="E").collect()]
+    assert got == ["B", "A", "D", "C", "E"]
