@@ -44,3 +44,9 @@ def test_typing_runs_in_generated_code(spark, data_dir):
     plan = _plan(df)
     typing = [line.strip() for line in plan.splitlines() if "Generate inline" in line]
     assert typing and all(line.lstrip("+- ").startswith("*(") for line in typing)
+
+
+def test_transitions_window_splits_sessions_into_time_chunks(spark, data_dir):
+    plan = _plan(funnel_jobs.page_transitions(spark, f"{data_dir}/sf0.001"))
+    windows = [line for line in plan.splitlines() if "Window [lag(" in line]
+    assert windows and all("_chunk" in line.split("windowspecdefinition(")[1].split(",")[1] for line in windows)
