@@ -12,8 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings applied by ``configure``: UTC session time, adaptive execution with
-# skew-join splitting and partition coalescing, and partial top-k below windows.
+# Settings applied by ``configure``: UTC session time, and adaptive execution
+# with partition coalescing and skew-join splitting.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -106,10 +106,9 @@ def page_transition_counts(transitions: DataFrame) -> DataFrame:
     return counts.select("from_page", "to_page", "pv", (F.col("pv") / leaving).alias("share"))
 
 
-def format_rate(rate) -> F.Column:
+def format_rate(rate: F.Column) -> F.Column:
     """A rounded rate as text with one or two decimals and no trailing zero beyond one: 0.0, 0.5, 1.02."""
-    fixed = F.col(rate).cast("decimal(38,2)").cast("string") if isinstance(rate, str) else rate.cast(
-        "decimal(38,2)").cast("string")
+    fixed = rate.cast("decimal(38,2)").cast("string")
     return F.regexp_replace(fixed, r"(\.[0-9])0$", "$1")
 
 
@@ -118,7 +117,7 @@ def funnel_report(rates: DataFrame) -> DataFrame:
     hop = F.struct(
         F.col("step"),
         F.concat_ws("", F.col("from_page").cast("string"), F.lit("_"), F.col("to_page").cast("string"),
-                    F.lit("="), format_rate("convert_rate")).alias("text"),
+                    F.lit("="), format_rate(F.col("convert_rate"))).alias("text"),
     )
     return rates.groupBy("task_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(hop)), lambda h: h["text"]), "|").alias(
