@@ -35,6 +35,7 @@ def test_threshold_is_strict(spark):
 
 
 def _clicks_for_blacklist(spark):
+    # Made-up click log: users that cross, touch or stay under the threshold on different arrival days.
     rows, offset = [], 0
     plan = [  # (user, ad, click day, arrival day, clicks)
         (1, 1, 1, 1, 60), (1, 1, 1, 2, 41),      # crosses 100 on arrival day 2

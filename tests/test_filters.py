@@ -6,6 +6,7 @@ SESSIONS = ("session_id string, age int, professional string, city string, sex s
 
 
 def _sessions(spark):
+    # Sessions and users made up for the test, with case, padding and null variants.
     return spark.createDataFrame([
         ("a", 10, "Engineer", "Lowbridge", "female", ["奶茶"], [12]),
         ("b", 50, "Teacher", " Lowbridge", "Female", ["RUNNING SHOES"], [45, 7]),

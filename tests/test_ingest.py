@@ -25,6 +25,7 @@ def test_valid_rows_are_typed(spark):
 
 
 def test_rejects_carry_the_first_failing_check(spark):
+    # Made-up raw rows, one per way a field can fail to type.
     rows = [
         raw_action(session_id=None, date="bad"),
         raw_action(session_id="d1", date="2026/03/05"),

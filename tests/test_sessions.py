@@ -82,6 +82,7 @@ def test_aggr_stat_of_no_sessions_is_zero(spark):
 
 
 def _sessions_for_sampling(spark):
+    # Made-up sessions over three days with uneven hours.
     rows = []
     for day in (1, 2, 3):
         for hour, count in ((1, 5), (2, 1), (3, 13 * day)):
