@@ -66,7 +66,8 @@ def _changed_totals(stored: DataFrame, batch: DataFrame, keys) -> DataFrame:
     return _add_counts(touched, batch, keys)
 
 
-def _last_hour_of_trend(trend: DataFrame) -> DataFrame:
+def trend_last_hour(trend: DataFrame) -> DataFrame:
+    """The stored minute counts of the 60 buckets ending with the latest one."""
     bucket = F.to_timestamp(F.format_string("%s %s:%s:00", F.col("date").cast("string"), "hour", "minute"))
     keyed = trend.withColumn("_bucket", bucket)
     as_of = keyed.select(F.max("_bucket")).scalar()
@@ -161,7 +162,7 @@ class AdClickStreamJob:
 
     def _update_trend(self, accepted: DataFrame, last, batch_id: int) -> None:
         trend = _add_counts(self.trend.read(at_most=last), ads.minute_trend(accepted), TREND_KEYS)
-        self.trend.write(_last_hour_of_trend(trend), batch_id)
+        self.trend.write(trend_last_hour(trend), batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query over a raw message stream; returns the running query."""

@@ -110,14 +110,6 @@ def start_ad_click_trend(messages: DataFrame, table: VersionedTable, checkpoint:
     return _start(counts, step, checkpoint, trigger)
 
 
-def trend_last_hour(trend: DataFrame) -> DataFrame:
-    """The stored minute counts of the 60 buckets ending with the latest one."""
-    bucket = F.to_timestamp(F.format_string("%s %s:%s:00", F.col("date").cast("string"), "hour", "minute"))
-    keyed = trend.withColumn("_bucket", bucket)
-    as_of = keyed.select(F.max("_bucket")).scalar()
-    return keyed.where(F.col("_bucket") >= as_of - F.expr("INTERVAL 59 MINUTES")).drop("_bucket")
-
-
 def start_sliding_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint: str, slide_s: int = 10,
                             trigger: dict | None = None):
     """Keep clicks per (slide-wide slot of click time, ad) in streaming state, upserting changed slots.
