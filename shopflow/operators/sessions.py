@@ -95,7 +95,8 @@ def ratio_columns() -> list[str]:
     ]
 
 
-def _band_counters():
+def band_counters() -> list:
+    """One ``count_if`` per visit-length and step-length band, named ``<band>_n``."""
     counters = []
     for label, low, high in VISIT_BANDS:
         counters.append(F.count_if(in_band(F.col("visit_length"), low, high)).alias(f"visit_length_{label}_n"))
@@ -114,7 +115,7 @@ def _ratios_from_counters(counted: DataFrame, keys: list[str]) -> DataFrame:
 
 def session_aggr_stat(sessions: DataFrame) -> DataFrame:
     """One row: session count and each band's share of it, rounded half up to 0.01."""
-    counted = sessions.agg(F.count(F.lit(1)).alias("session_count"), *_band_counters())
+    counted = sessions.agg(F.count(F.lit(1)).alias("session_count"), *band_counters())
     return _ratios_from_counters(counted, [])
 
 

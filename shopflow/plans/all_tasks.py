@@ -29,7 +29,7 @@ from shopflow.operators.products import (
     clicks_with_cities,
 )
 from shopflow.operators.ranking import rank_in_group
-from shopflow.operators.sessions import _band_counters, ratio_columns, sessions_with_users
+from shopflow.operators.sessions import band_counters, ratio_columns, sessions_with_users
 from shopflow.operators.tasks import task_parameters
 
 
@@ -160,7 +160,7 @@ def session_stats_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataF
     actions = typed_actions_for(raw_actions, params)
     summaries = session_summary_by_task(actions, task_days(actions, params))
     kept = kept_sessions_by_task(summaries, users, params)
-    counted = kept.groupBy("task_id").agg(F.count(F.lit(1)).alias("session_count"), *_band_counters())
+    counted = kept.groupBy("task_id").agg(F.count(F.lit(1)).alias("session_count"), *band_counters())
     every = params.select("task_id").join(counted, "task_id", "left").fillna(0)
     d = F.col("session_count")
     ratios = [half_up_ratio(F.col(c.replace("_ratio", "_n")), d).alias(c) for c in ratio_columns()]
