@@ -85,10 +85,12 @@ def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         .where(_valid(F.col("kind"), F.col("value")))
     )
     base = F.col("kind") != "other"
-    line = Window.partitionBy(*key).orderBy("start", "end")
+    # both windows grow from one end, so a document with many identifiers takes linear time
+    before = Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*key).orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     touches = (
-        F.coalesce(F.max(F.when(base, F.col("end"))).over(line.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
-        | F.coalesce(F.min(F.when(base, F.col("start"))).over(line.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False))
+        F.coalesce(F.max(F.when(base, F.col("end"))).over(before) > F.col("start"), F.lit(False))
+        | F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False))
     )
     context = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
     return (

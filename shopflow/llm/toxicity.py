@@ -9,6 +9,7 @@ no weight of its own, even if it mostly occurs in toxic examples.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,8 +64,9 @@ def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
-def _lists(texts: pa.Array) -> pa.Array:
-    row, feature = _present(texts)
+def _lists(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
+    """The wanted features of each text, as a column of lists."""
+    row, feature = _present(texts, wanted)
     ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(texts)))]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32)))
 
@@ -83,11 +85,31 @@ class ToxicityModel:
         return sigmoid((total + self.intercept) / self.temperature)
 
 
-def _choose_features(row: np.ndarray, feature: np.ndarray, y: np.ndarray, most: int, least: int = 4) -> np.ndarray:
-    """The features whose presence says most about the label (G statistic), among those in ``least`` texts or more."""
+def _choose_features(sample: DataFrame, most: int, least: int = 4) -> np.ndarray:
+    """Which features say most about the label by their presence (G statistic), at most ``most``.
+
+    Counts are summed by tasks; the driver gets two numbers for each feature bucket.
+    """
     size = 1 << BITS
-    n, n1 = np.bincount(feature, minlength=size).astype(float), np.bincount(feature, weights=y[row], minlength=size)
-    total, total1 = len(y), y.sum()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, size + 1), np.int64)  # all and toxic texts, the last column without regard to features
+        for batch in batches:
+            y = batch.column("y").to_numpy()
+            row, feature = _present(batch.column("t"))
+            sums[0, :size] += np.bincount(feature, minlength=size)
+            sums[1, :size] += np.bincount(feature[y[row] == 1], minlength=size)
+            sums[:, size] += len(y), int(y.sum())
+        at = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0, at]), pa.array(sums[1, at])], names=["feature", "n", "toxic"])
+
+    counts = (
+        sample.select(padded(F.col("text")).alias("t"), "y").mapInArrow(count, "feature long, n long, toxic long")
+        .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
+    )
+    table = np.zeros((2, size + 1))
+    table[:, counts["feature"].to_numpy(np.int64)] = counts[["n", "toxic"]].to_numpy(np.float64).T
+    (n, n1), (total, total1) = table[:, :size], np.maximum(table[:, size], 1e-9)
     gain = np.zeros(size)
     for seen, expected in ((n1, n * total1 / total), (n - n1, n * (1 - total1 / total)),
                            (total1 - n1, (total - n) * total1 / total), (total - n - total1 + n1, (total - n) * (1 - total1 / total))):
@@ -130,45 +152,38 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", fairness: fl
     every document scores 0.5.
     """
 
+    sample = labelled_sample(docs, labels, label).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0)
+    chosen = _choose_features(sample.where(~F.col("held")), most_features)
+    wanted = np.zeros(1 << BITS, bool)
+    wanted[chosen] = True
+
     def compute(texts: pa.Array) -> list:
         plain = texts.to_pylist()
         changed = [swap_identity_terms(text) for text in plain]
-        differs = pa.array([a != b for a, b in zip(plain, changed)])
-        return [_lists(texts), _lists(pa.array(changed, pa.string())), differs]
+        differs = pa.array([a != b for a, b in zip(plain, changed)], pa.bool_())
+        return [_lists(texts, wanted), _lists(pa.array(changed, pa.string()), wanted), differs]
 
-    found = add_text_columns(labelled_sample(docs, labels, label), padded(F.col("text")),
-                             "x array<int>, swapped array<int>, differs boolean", compute, ["doc_id", "y"])
-    found = found.withColumn("swapped", F.when(F.col("differs"), F.col("swapped"))).toPandas().sort_values("doc_id")
+    found = add_text_columns(sample, padded(F.col("text")), "x array<int>, swapped array<int>, differs boolean", compute, ["doc_id", "y", "held"])
+    found = found.toPandas().sort_values("doc_id")
     if not len(found):
         return ToxicityModel(np.zeros(1 << BITS), 0.0, 1.0)
-    y = found["y"].to_numpy(np.float64)
-    row, feature = _pairs(found["x"].to_list())
-    held = np.arange(len(y)) % 5 == 4
-    of = np.flatnonzero(found["differs"].to_numpy(bool) & ~held)
-    other_row, other = _pairs(found["swapped"].iloc[of].to_list())
-    place = np.cumsum(~held) - 1
-    learn = ~held[row]
-    chosen = _choose_features(place[row[learn]], feature[learn], y[~held], most_features)
-    number = np.full(1 << BITS, -1)
-    number[chosen] = np.arange(len(chosen))
-
-    kept = number[feature] >= 0
-    row, feature = row[kept], number[feature[kept]]
-    kept = number[other] >= 0
-    swapped = other_row[kept], number[other[kept]]
-    learn = ~held[row]
-    weights = _fit((place[row[learn]], feature[learn]), y[~held], swapped, place[of], len(chosen), fairness, decay, steps)
-    logits = np.bincount(row, weights=weights[feature], minlength=len(y)) + weights[-1]
+    number = np.cumsum(wanted) - 1
+    learn = found[~found["held"]]
+    of = np.flatnonzero(learn["differs"].to_numpy(bool))
+    x, swapped = _pairs(learn["x"].to_list(), number), _pairs(learn["swapped"].iloc[of].to_list(), number)
+    weights = _fit(x, learn["y"].to_numpy(np.float64), swapped, of, len(chosen), fairness, decay, steps)
+    held = found[found["held"]]
+    row, feature = _pairs(held["x"].to_list(), number)
+    logits = np.bincount(row, weights=weights[feature], minlength=len(held)) + weights[-1]
     full = np.zeros(1 << BITS)
     full[chosen] = weights[:-1]
-    return ToxicityModel(full, float(weights[-1]), fit_temperature(logits[held], y[held]))
+    return ToxicityModel(full, float(weights[-1]), fit_temperature(logits, held["y"].to_numpy(np.float64)))
 
 
-def _pairs(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(row, value) pairs of a list of arrays."""
-    size = [len(values) for values in lists]
-    values = np.concatenate([np.zeros(0, np.int32), *lists])
-    return np.repeat(np.arange(len(lists)), size), values.astype(np.int64)
+def _pairs(lists: list[np.ndarray], number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, number of the feature) pairs of a list of feature arrays."""
+    features = np.concatenate([np.zeros(0, np.int32), *lists]).astype(np.int64)
+    return np.repeat(np.arange(len(lists)), [len(values) for values in lists]), number[features]
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
