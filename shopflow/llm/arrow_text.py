@@ -2,7 +2,7 @@
 
 Spark hands a task its rows as Arrow record batches.  The helpers here view a
 text column as one array of UTF-8 bytes and find and hash its words with numpy,
-so no Python object is made per word.  Work runs in pieces of a few megabytes;
+so no Python object is made per word.  Work runs in pieces of about a megabyte;
 a text longer than a piece is cut between two words, so memory stays bounded.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 SPACE, LETTER, DIGIT, MARK = 0, 1, 2, 3
 
