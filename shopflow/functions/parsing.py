@@ -72,3 +72,13 @@ def parse_id_list(text: Column) -> Column:
 def empty_to_null(text: Column) -> Column:
     """Turn an empty string into null; other text is kept exactly."""
     return F.nullif(text, F.lit(""))
+
+
+def single_json_object(text: Column, schema: str) -> Column:
+    """``text`` parsed as one JSON object of type ``schema``; null if it is anything else.
+
+    ``from_json`` stops after the first value and ignores what follows it, so the text is
+    read as the only element of an array.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))

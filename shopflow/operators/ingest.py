@@ -102,8 +102,3 @@ def quarantine_actions(raw: DataFrame) -> DataFrame:
     """Rows that fail typing, unchanged, with the first check they fail."""
     checked = _parsed(raw).select(*RAW_ACTIONS.fieldNames(), _reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())
-
-
-def split_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both halves of the log: (typed valid actions, rejected raw rows)."""
-    return ingest_actions(raw), quarantine_actions(raw)

@@ -51,7 +51,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_seq"),
-    )
+    ).checkpoint()  # ranks and counts must see the same range boundaries, which are sampled anew by every run
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: bounded by the partition count.
     offsets = counts.select(

@@ -12,16 +12,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.rounding import half_up_ratio
 from shopflow.operators.labels import STEP_BANDS, VISIT_BANDS, band_label, in_band
-
-SESSION_COLUMNS = (
-    "session_id",
-    "user_id",
-    "search_keywords",
-    "click_category_ids",
-    "start_time",
-    "visit_length",
-    "step_length",
-)
 USER_COLUMNS = ("age", "professional", "city", "sex")
 
 
@@ -119,15 +109,15 @@ def session_aggr_stat(sessions: DataFrame) -> DataFrame:
     return _ratios_from_counters(counted, [])
 
 
-def sessions_per_hour(sessions: DataFrame) -> DataFrame:
+def sessions_per_hour(sessions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Sessions by the UTC date and hour of their first action."""
     return (
-        sessions.groupBy(F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
+        sessions.groupBy(*keys, F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("session_count"))
     )
 
 
-def sample_quotas(strata: DataFrame, n: int) -> DataFrame:
+def sample_quotas(strata: DataFrame, n: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per (date, hour) quota of a sample of ``n`` sessions.
 
     Each of the D days gets an equal share, split over its hours in proportion
@@ -136,9 +126,10 @@ def sample_quotas(strata: DataFrame, n: int) -> DataFrame:
     and each quota is capped at the stratum's size.  The strata table has at
     most 24 rows per day, so its global windows stay small.
     """
-    whole = Window.partitionBy()
-    per_day = Window.partitionBy("date")
+    whole = Window.partitionBy(*keys)
+    per_day = Window.partitionBy(*keys, "date")
     with_totals = strata.select(
+        *keys,
         "date",
         "hour",
         "session_count",
@@ -150,11 +141,12 @@ def sample_quotas(strata: DataFrame, n: int) -> DataFrame:
     floor_q = ((numer - F.pmod(numer, denom)) / denom).cast("long")
     rem = F.pmod(numer, denom).cast("double") / denom.cast("double")
     ranked = with_totals.select(
-        "date", "hour", "session_count", floor_q.alias("floor_quota"), rem.alias("remainder")
+        *keys, "date", "hour", "session_count", floor_q.alias("floor_quota"), rem.alias("remainder")
     )
     short = F.lit(n) - F.sum("floor_quota").over(whole)
-    order = Window.orderBy(F.col("remainder").desc(), "date", "hour")
+    order = whole.orderBy(F.col("remainder").desc(), "date", "hour")
     return ranked.select(
+        *keys,
         "date",
         "hour",
         "session_count",
@@ -165,15 +157,16 @@ def sample_quotas(strata: DataFrame, n: int) -> DataFrame:
     )
 
 
-def sample_sessions(sessions: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
+def sample_sessions(sessions: DataFrame, n: int = 100, seed: int = 0, keys: tuple[str, ...] = ()) -> DataFrame:
     """A repeatable stratified sample of ``n`` sessions by start date and hour.
 
     Within a stratum, sessions are taken in the order of a seeded hash of their
     id, which does not depend on partitioning, so a seed always gives the same
-    sample.  The rank filter first keeps at most ``n`` per stratum with a
+    sample.  ``keys`` samples every group of rows by itself.  The rank filter first keeps at most ``n`` per stratum with a
     literal bound, which Spark applies as a partial top-k before the shuffle.
     """
     keyed = sessions.select(
+        *keys,
         "session_id",
         "start_time",
         "search_keywords",
@@ -182,12 +175,12 @@ def sample_sessions(sessions: DataFrame, n: int = 100, seed: int = 0) -> DataFra
         F.hour("start_time").alias("hour"),
         F.xxhash64(F.lit(seed), "session_id").alias("_draw"),
     )
-    stratum = Window.partitionBy("date", "hour").orderBy("_draw", "session_id")
+    stratum = Window.partitionBy(*keys, "date", "hour").orderBy("_draw", "session_id")
     ranked = keyed.withColumn("_rank", F.row_number().over(stratum)).where(F.col("_rank") <= n)
-    quotas = sample_quotas(sessions_per_hour(sessions), n).select("date", "hour", "quota")
+    quotas = sample_quotas(sessions_per_hour(sessions, keys), n, keys).select(*keys, "date", "hour", "quota")
     # At most 24 strata per day: a calendar-bounded table, safe to broadcast.
     return (
-        ranked.join(F.broadcast(quotas), ["date", "hour"])
+        ranked.join(F.broadcast(quotas), [*keys, "date", "hour"])
         .where(F.col("_rank") <= F.col("quota"))
-        .select("session_id", "start_time", "search_keywords", "click_category_ids")
+        .select(*keys, "session_id", "start_time", "search_keywords", "click_category_ids")
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import DAY_PATTERN, INTEGER_PATTERN
+from shopflow.functions.parsing import DAY_PATTERN, INTEGER_PATTERN, single_json_object
 
 # JSON keys of task parameters and the column each one becomes.
 PARAMETER_KEYS = {
@@ -37,7 +37,7 @@ def task_parameters(tasks: DataFrame) -> DataFrame:
     element is empty, or ``task_param`` is null or not a JSON object.  Unknown
     keys are ignored.
     """
-    params = F.from_json("task_param", "map<string,array<string>>")
+    params = single_json_object(F.col("task_param"), "map<string,array<string>>")
 
     def first(key: str):
         return F.nullif(F.try_element_at(F.try_element_at(params, F.lit(key)), F.lit(1)), F.lit(""))
@@ -98,8 +98,7 @@ class TaskParameters:
         tokens = _split(self.category_ids)
         if tokens is None:
             return None
-        ids = [int(t.strip()) for t in tokens if t.strip().lstrip("+-").isdigit()]
-        return ids or None
+        return [int(t.strip()) for t in tokens if t.strip().lstrip("+-").isdigit()]
 
     def page_flow(self) -> list[int] | None:
         """The target page flow as page ids, or None unless it has two or more integer pages."""
@@ -122,13 +121,3 @@ def load_task(tasks: DataFrame, task_id: int) -> TaskParameters:
     if not rows:
         raise KeyError(f"no analysis task with id {task_id}")
     return _to_parameters(rows[0])
-
-
-def tasks_of_type(tasks: DataFrame, task_type: str) -> list[TaskParameters]:
-    """Parameters of every stored task of ``task_type``, by ascending id.
-
-    The task table holds analysis requests, not data; reading it to the
-    driver sets up one plan per request.
-    """
-    rows = task_parameters(tasks.where(F.col("task_type") == F.lit(task_type))).orderBy("task_id").collect()
-    return [_to_parameters(r) for r in rows]

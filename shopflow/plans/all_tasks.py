@@ -1,10 +1,8 @@
 """Reports for every stored task of a type in one plan.
 
 Rather than one plan per task, rows are tagged with every task whose date
-range covers them: the tasks' ranges are expanded into a (task_id, date)
-table and joined on ``date``.  That table holds at most (tasks x days spanned
-by the data) rows, so it is broadcast, and the join is an equi-join, not a
-range join.  Where the report allows, actions are first aggregated per day
+range covers them, by comparing its date with the broadcast ranges, one row
+per stored request.  Where the report allows, actions are first aggregated per day
 (per session and day, or per day, city and product), so the copies made for
 overlapping tasks are of small partial rows, not of raw actions.  Each report
 then groups by ``task_id`` as well as its own keys: the log is scanned and
@@ -50,23 +48,9 @@ def _prefilter_bounds(params: DataFrame):
     return lo, hi
 
 
-def task_days(actions: DataFrame, params: DataFrame) -> DataFrame:
-    """(task_id, date) for every day of each task's range.
-
-    Open ends of a range are closed at the first and last day of the data,
-    found by one aggregate over the typed days when some task leaves an end
-    open.  The table has at most (tasks x days spanned by the data) rows.
-    """
-    lo, hi = _prefilter_bounds(params)
-    start, end = F.col("start_date"), F.col("end_date")
-    if lo is None or hi is None:
-        span = actions.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
-        start = F.coalesce(start, F.lit(span["first"]).cast("date"))
-        end = F.coalesce(end, F.lit(span["last"]).cast("date"))
-    return params.select(
-        "task_id",
-        F.explode(F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))).alias("date"),
-    )
+def task_ranges(params: DataFrame) -> DataFrame:
+    """(task_id, start_date, end_date) of the tasks, one row each; a null end is open."""
+    return params.select("task_id", "start_date", "end_date")
 
 
 def typed_actions_for(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
@@ -75,18 +59,24 @@ def typed_actions_for(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
     return ingest_actions(date_prefilter(raw_actions, lo, hi))
 
 
-def tag_with_tasks(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """``rows`` (with a ``date`` column) once per task whose range holds the date, with ``task_id``."""
-    return rows.join(F.broadcast(days), "date").select("task_id", *rows.columns)
+def tag_with_tasks(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``rows`` (with a ``date`` column) once per task whose range holds the date, with ``task_id``.
+
+    Each row is compared with every task's range: the broadcast table has one row per
+    stored request, however long its range and whatever days the data has.
+    """
+    inside = (F.coalesce(F.col("date") >= F.col("start_date"), F.lit(True))
+              & F.coalesce(F.col("date") <= F.col("end_date"), F.lit(True)) & F.col("date").isNotNull())
+    return rows.join(F.broadcast(ranges), inside).select("task_id", *rows.columns)
 
 
 def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
     """Typed valid actions, each once per task whose date range holds it, with ``task_id``."""
     actions = typed_actions_for(raw_actions, params)
-    return tag_with_tasks(actions, task_days(actions, params))
+    return tag_with_tasks(actions, task_ranges(params))
 
 
-def session_summary_by_task(actions: DataFrame, days: DataFrame) -> DataFrame:
+def session_summary_by_task(actions: DataFrame, ranges: DataFrame) -> DataFrame:
     """``session_summary`` of every task's in-range actions, keyed by (task_id, session_id).
 
     Each session is first summarised per logged day (a partial summary with
@@ -102,7 +92,7 @@ def session_summary_by_task(actions: DataFrame, days: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("steps"),
     )
     first, last = F.min("first"), F.max("last")
-    return tag_with_tasks(daily, days).groupBy("task_id", "session_id").agg(
+    return tag_with_tasks(daily, ranges).groupBy("task_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("keywords")))).alias("search_keywords"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("click_category_ids"),
@@ -127,7 +117,7 @@ def _param_columns(params: DataFrame) -> DataFrame:
         split("cities").alias("p_cities"),
         F.col("sex").alias("p_sex"),
         split("keywords").alias("p_keywords"),
-        F.when(F.size(ids) > 0, ids).alias("p_category_ids"),
+        ids.alias("p_category_ids"),
     )
 
 
@@ -158,7 +148,7 @@ def session_stats_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataF
     """Per session task: kept-session count and the fifteen band ratios (0.0 with no sessions)."""
     params = task_table(tasks, "session")
     actions = typed_actions_for(raw_actions, params)
-    summaries = session_summary_by_task(actions, task_days(actions, params))
+    summaries = session_summary_by_task(actions, task_ranges(params))
     kept = kept_sessions_by_task(summaries, users, params)
     counted = kept.groupBy("task_id").agg(F.count(F.lit(1)).alias("session_count"), *band_counters())
     every = params.select("task_id").join(counted, "task_id", "left").fillna(0)
@@ -175,10 +165,10 @@ def top_categories_by_task(raw_actions: DataFrame, users: DataFrame, tasks: Data
     """
     params = task_table(tasks, "session")
     actions = typed_actions_for(raw_actions, params)
-    days = task_days(actions, params)
-    kept = kept_sessions_by_task(session_summary_by_task(actions, days), users, params)
+    ranges = task_ranges(params)
+    kept = kept_sessions_by_task(session_summary_by_task(actions, ranges), users, params)
     per_day = cat.category_stats(actions, keys=("session_id", "date"))
-    in_kept = tag_with_tasks(per_day, days).join(kept.select("task_id", "session_id"), ["task_id", "session_id"],
+    in_kept = tag_with_tasks(per_day, ranges).join(kept.select("task_id", "session_id"), ["task_id", "session_id"],
                                                  "left_semi")
     stats = in_kept.groupBy("task_id", "category_id").agg(
         F.sum("click_count").alias("click_count"),
@@ -193,8 +183,8 @@ def _flows(params: DataFrame) -> DataFrame:
     """Page tasks whose flow splits into two or more integer pages, as (task_id, flow array)."""
     pages = F.transform(F.split(F.col("target_page_flow"), ","), lambda t: F.trim(t))
     usable = params.where(F.col("target_page_flow").isNotNull()).select("task_id", pages.alias("pages")).where(
-        (F.size("pages") >= 2) & F.forall("pages", lambda t: t.rlike(r"^[+-]?[0-9]+\z")))
-    return usable.select("task_id", F.transform("pages", lambda t: t.cast("bigint")).alias("flow"))
+        (F.size("pages") >= 2) & F.forall("pages", lambda t: t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast("bigint").isNotNull()))
+    return usable.select("task_id", F.transform("pages", lambda t: t.try_cast("bigint")).alias("flow"))
 
 
 def page_rates_by_task(raw_actions: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -237,7 +227,7 @@ def area_top_products_by_task(raw_actions: DataFrame, cities: DataFrame, product
     daily = (actions.where(F.col("click_product_id").isNotNull())
              .groupBy("date", "city_id", F.col("click_product_id").alias("product_id"))
              .agg(F.count(F.lit(1)).alias("clicks")))
-    tagged = tag_with_tasks(daily, task_days(actions, params))
+    tagged = tag_with_tasks(daily, task_ranges(params))
     city = clicks_with_cities(tagged, cities, keys=("task_id", "clicks"))
     per_area = city.groupBy("task_id", "area", "product_id").agg(
         F.sum("clicks").alias("click_count"),

@@ -81,9 +81,11 @@ def top_sessions_per_category(spark: SparkSession, root: str, n: int = 10, out:
     return spark.read.parquet(out)
 
 
-def top_session_details(spark: SparkSession, root: str) -> DataFrame:
-    """Actions of the sessions ranking among any top category's top sessions, each once."""
+def top_session_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Actions of the sessions ranking among any top category's top sessions, each once, written and read back."""
     actions = _actions(spark, root)
     top = cat.top_categories(cat.category_stats(actions), 10)
     top_sessions = cat.top_sessions_per_category(cat.top_category_session_clicks(actions, top), 10)
-    return cat.top_session_details(actions, top_sessions)
+    out = out or fresh_dir(spark, "session-detail")
+    cat.top_session_details(actions, top_sessions).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -35,8 +35,11 @@ from shopflow.sources import tables
 
 
 def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str, seed: int = 42,
-                         n_categories: int = 10, n_sessions: int = 10, n_sample: int = 100) -> str:
-    """Run the sessions job for ``task_id`` and write its tables under ``out``; returns ``out``."""
+                         n_categories: int = 10, n_sessions: int = 10, n_sample: int = 100) -> DataFrame:
+    """Run the sessions job for ``task_id`` and append its tables under ``out``; returns this run's top categories.
+
+    A later run into the same ``out`` reads nothing that an earlier one has written.
+    """
     configure(spark)
     params = load_task(tables.tasks(spark, root), task_id)
     raw = tables.raw_actions(spark, root)
@@ -53,27 +56,23 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
 
     totals = per_session.groupBy("category_id").agg(
         *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
-    top = cat.top_categories(totals, n_categories)
+    top = cat.top_categories(totals, n_categories).checkpoint()
     tag_task(top, task_id).write.mode("append").parquet(f"{out}/top10_category")
-    top = spark.read.parquet(f"{out}/top10_category").where(F.col("task_id") == task_id)
 
     clicks = (per_session.where(F.col("click_count") > 0)
               .join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
               .select("category_id", "session_id", "click_count"))
-    top_sessions = cat.top_sessions_per_category(clicks, n_sessions)
+    top_sessions = cat.top_sessions_per_category(clicks, n_sessions).checkpoint()
     tag_task(top_sessions, task_id).write.mode("append").parquet(f"{out}/top10_category_session")
-    top_sessions = spark.read.parquet(f"{out}/top10_category_session").where(F.col("task_id") == task_id)
 
     tag_task(cat.top_session_details(actions, top_sessions), task_id).write.mode("append").parquet(
         f"{out}/session_detail")
-    return out
+    return tag_task(top, task_id)
 
 
 def session_analysis_job(spark: SparkSession, root: str, task_id: int = 1, out: str | None = None) -> DataFrame:
     """Run the sessions job for a task (task 1 by default) and return its top-ten categories."""
-    out = out or fresh_dir(spark, "session-job")
-    run_session_analysis(spark, root, task_id, out)
-    return spark.read.parquet(f"{out}/top10_category").select(
+    return run_session_analysis(spark, root, task_id, out or fresh_dir(spark, "session-job")).select(
         "task_id", "category_id", "click_count", "order_count", "pay_count", "rank")
 
 

@@ -31,8 +31,9 @@ def _with_users(spark: SparkSession, root: str) -> DataFrame:
     return ses.sessions_with_users(_summaries(spark, root), tables.users(spark, root))
 
 
-def ingest_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Typed valid actions of the raw log."""
+def ingest_actions(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Typed valid actions of the raw log; the rows that cannot be typed are written to ``rejects``."""
+    quarantine_actions(spark, root, rejects)
     return _actions(spark, root)
 
 
@@ -143,3 +144,20 @@ def top_categories_per_task(spark: SparkSession, root: str) -> DataFrame:
     """Top ten categories for every stored session task, each over its kept sessions, in one plan."""
     task_table = tables.tasks(configure(spark), root)
     return all_tasks.top_categories_by_task(tables.raw_actions(spark, root), tables.users(spark, root), task_table)
+
+
+def sample_session_quotas(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """How many sessions a sample of ``n`` takes from each date and hour."""
+    return ses.sample_quotas(ses.sessions_per_hour(_summaries(spark, root)), n)
+
+
+def session_random_extract_by_task(spark: SparkSession, root: str, n: int = 100, seed: int = 42,
+                                   out: str | None = None) -> DataFrame:
+    """A stratified sample of the sessions that each stored session task keeps, written as session_random_extract."""
+    params = all_tasks.task_table(tables.tasks(configure(spark), root), "session")
+    actions = all_tasks.typed_actions_for(tables.raw_actions(spark, root), params)
+    summaries = all_tasks.session_summary_by_task(actions, all_tasks.task_ranges(params))
+    kept = all_tasks.kept_sessions_by_task(summaries, tables.users(spark, root), params).checkpoint()
+    out = out or fresh_dir(spark, "session-random-extract")
+    ses.sample_sessions(kept, n, seed, keys=("task_id",)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -110,26 +110,14 @@ def increment(table: VersionedTable, incoming: DataFrame, keys: Sequence[str], b
     return True
 
 
-def replace_groups(incoming: DataFrame, path: str, group_keys: Sequence[str]) -> None:
+def replace_groups(table: VersionedTable, incoming: DataFrame, group_keys: Sequence[str], version: int,
+                   stored: DataFrame | None = None) -> None:
     """Replace the stored rows of every group ``incoming`` holds; other groups stay.
 
-    The table is partitioned by ``group_keys`` and written with dynamic
-    partition overwrite: each touched group's folder is replaced whole by the
-    committed output, and untouched groups are not rewritten.
+    The result is one new version, so readers see all old groups or all new ones, also
+    while the write runs and after one that dies half way.
     """
-    (
-        incoming.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*group_keys)
-        .parquet(path)
-    )
-
-
-def read_grouped(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by ``replace_groups`` with its declared schema."""
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    upsert(table, incoming, group_keys, version, stored)
 
 
 def append(df: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_actions_json(actions: DataFrame, path: str) -> None:
     """Write typed actions as JSON lines, one folder per ``date``."""
     (
-        actions.write.mode("errorifexists")
+        actions.hint("rebalance", "date").write.mode("errorifexists")  # few files a day, a large day in several
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "false")
         .partitionBy("date")
@@ -62,7 +62,7 @@ def write_actions_by_date(actions: DataFrame, path: str) -> None:
     so loading the same batch again changes nothing.
     """
     (
-        actions.write.mode("overwrite")
+        actions.hint("rebalance", "date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)

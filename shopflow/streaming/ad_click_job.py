@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import ads
 from shopflow.sinks import storage
-from shopflow.sinks.versioned import VersionedTable, read_grouped, replace_groups, upsert
+from shopflow.sinks.versioned import VersionedTable, replace_groups, upsert
 
 USER_AD_COUNTS = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType()),
@@ -91,7 +91,7 @@ class AdClickStreamJob:
         self.ad_stat = VersionedTable(self.spark, f"{r}/ad_stat", AD_STAT)
         self.trend = VersionedTable(self.spark, f"{r}/ad_click_trend", TREND)
         self.rejects = VersionedTable(self.spark, f"{r}/ad_click_rejects", REJECTS)
-        self.province_top_path = f"{r}/ad_province_top3"
+        self.province_top = VersionedTable(self.spark, f"{r}/ad_province_top3", PROVINCE_TOP)
         self.commits = f"{r}/_batches"
 
     def committed_batches(self) -> list[int]:
@@ -158,7 +158,7 @@ class AdClickStreamJob:
         merged = self.ad_stat.read(batch_id)
         touched = batch_stat.select("date", "province").distinct()
         leaders = ads.province_top_ads(merged.join(touched, ["date", "province"], "left_semi"), self.top_n)
-        replace_groups(leaders, self.province_top_path, ["date", "province"])
+        replace_groups(self.province_top, leaders, ["date", "province"], batch_id, self.province_top.read(at_most=last))
 
     def _update_trend(self, accepted: DataFrame, last, batch_id: int) -> None:
         trend = _add_counts(self.trend.read(at_most=last), ads.minute_trend(accepted), TREND_KEYS)
@@ -185,7 +185,7 @@ class AdClickStreamJob:
         return self.blacklist.read(at_most=self._bound())
 
     def read_province_top(self) -> DataFrame:
-        return read_grouped(self.spark, self.province_top_path, PROVINCE_TOP)
+        return self.province_top.read(at_most=self._bound())
 
     def read_trend(self) -> DataFrame:
         return self.trend.read(at_most=self._bound())

@@ -45,7 +45,8 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
     """Keep daily (province, city, ad) totals in streaming state and upsert the changed ones.
 
     With ``lateness`` (for example ``"2 hours"``) clicks that arrived more
-    than that after their click time are dropped, and a watermark on the
+    than that after their click time, or claim to happen after they arrived, are
+    dropped (one date far ahead would close all earlier days), and a watermark on the
     click time lets Spark evict the state of days that can no longer change.
     Messages arrive after their click and in arrival order, so no kept click
     is ever behind the watermark: eviction never loses a count, and the drop
@@ -54,7 +55,7 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
     """
     clicks = ads.parse_ad_clicks(messages)
     if lateness:
-        on_time = F.col("ts") >= F.col("arrival_time") - F.expr(f"INTERVAL {lateness}")
+        on_time = F.col("ts").between(F.col("arrival_time") - F.expr(f"INTERVAL {lateness}"), F.col("arrival_time"))
         clicks = clicks.where(on_time).withWatermark("ts", lateness)
         day = F.window("ts", "1 day")
         counts = clicks.groupBy(day, "province", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
@@ -70,7 +71,7 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
     return _start(counts, step, checkpoint, trigger)
 
 
-def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders_path: str, checkpoint: str,
+def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders: VersionedTable, checkpoint: str,
                            n: int = 3, trigger: dict | None = None):
     """After each micro-batch, re-rank the touched (date, province) groups from the merged totals.
 
@@ -88,7 +89,7 @@ def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders_
         merged = totals.read(batch_id)
         touched = batch.select("date", "province").distinct()
         changed = merged.join(touched, ["date", "province"], "left_semi")
-        replace_groups(ads.province_top_ads(changed, n), leaders_path, ["date", "province"])
+        replace_groups(leaders, ads.province_top_ads(changed, n), ["date", "province"], batch_id)
 
     return _start(counts, step, checkpoint, trigger)
 
@@ -146,6 +147,7 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
         "ad_user_click_count": VersionedTable(spark, f"{r}/ad_user_click_count", USER_AD_COUNTS),
         "ad_stat": VersionedTable(spark, f"{r}/ad_stat", AD_STAT),
         "ad_province_totals": VersionedTable(spark, f"{r}/ad_province_totals", PROVINCE_TOP),
+        "ad_province_top3": VersionedTable(spark, f"{r}/ad_province_top3", PROVINCE_TOP),
         "ad_click_trend": VersionedTable(spark, f"{r}/ad_click_trend", TREND),
         "ad_slot_counts": VersionedTable(spark, f"{r}/ad_slot_counts", AD_SLOT_COUNTS),
     }

@@ -56,3 +56,15 @@ def test_top_session_details_emit_each_action_once(spark):
     actions = ingest_actions(actions_df(spark, rows))
     top = spark.createDataFrame([(1, "a", 1), (2, "a", 1)], "category_id long, session_id string, click_count long")
     assert cat.top_session_details(actions, top).count() == 2
+
+
+def test_global_rank_of_many_rows_without_exchange_reuse(spark):
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(300_000).select("id", F.xxhash64("id").alias("key"), F.lit("x").alias("other"))
+        ranks = global_rank(rows, [F.col("key"), F.col("id")])
+        found = ranks.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert tuple(found) == (300_000, 1, 300_000)

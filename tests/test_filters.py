@@ -73,3 +73,13 @@ def test_page_flow_needs_two_integer_pages():
     assert TaskParameters(task_id=1, target_page_flow="1,2,3").page_flow() == [1, 2, 3]
     assert TaskParameters(task_id=1, target_page_flow="2").page_flow() is None
     assert TaskParameters(task_id=1, target_page_flow="1,x").page_flow() is None
+
+
+def test_category_filter_without_a_number_keeps_nothing(spark):
+    assert _ids(filter_sessions(_sessions(spark), TaskParameters(task_id=0, category_ids="x"))) == []
+
+
+def test_parameters_with_text_after_the_object_are_invalid(spark):
+    rows = [(1, "session", '{"startAge":["10"]}'), (2, "session", '{"startAge":["10"]} junk'), (3, "session", '{"startAge":["10"]},{}')]
+    found = task_parameters(spark.createDataFrame(rows, "task_id long, task_type string, task_param string")).collect()
+    assert [row["start_age"] for row in found] == [10, None, None]

@@ -16,7 +16,8 @@ def _rows(df):
 
 def test_side_tables_match_the_operators(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
-    out = run_session_analysis(spark, root, 1, scratch)
+    out = scratch
+    first = _rows(run_session_analysis(spark, root, 1, out))
     params = load_task(tables.tasks(spark, root), 1)
     actions = plan.actions_for_task(tables.raw_actions(spark, root), params)
     kept = plan.kept_sessions(actions, tables.users(spark, root), params)
@@ -35,3 +36,10 @@ def test_side_tables_match_the_operators(spark, data_dir, scratch):
     assert sample.count() == sample.select("session_id").distinct().count() > 0
     assert sample.join(kept, "session_id", "left_anti").count() == 0
     assert stored("action_rejects").where(F.col("reason").isNull()).count() == 0
+
+    # a second run over other data appends its own results only
+    other = run_session_analysis(spark, f"{data_dir}/sf0.001", 1, out)
+    alone = run_session_analysis(spark, f"{data_dir}/sf0.001", 1, f"{scratch}-alone")
+    assert _rows(other) == _rows(alone) != first
+    assert stored("top10_category_session").count() == top_sessions.count() + spark.read.parquet(
+        f"{scratch}-alone/top10_category_session").count()

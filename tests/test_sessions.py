@@ -7,6 +7,7 @@ from shopflow.functions.rounding import half_up_ratio
 from shopflow.operators import sessions as ses
 from shopflow.operators.ingest import ingest_actions
 from shopflow.operators.labels import STEP_BANDS, VISIT_BANDS
+from shopflow.sources import tables
 from tests.rows import actions_df, raw_action
 
 
@@ -141,3 +142,13 @@ def test_label_bands_first_match_and_default(spark):
     bands = [("A", 90, None), ("B", 80, None), ("C", 70, None), ("D", 60, None)]
     got = [r["level"] for r in label_bands(grades, "grade", bands, "level", default="E").collect()]
     assert got == ["B", "A", "D", "C", "E"]
+
+
+def test_samples_by_group_equal_single_samples(spark, data_dir):
+    actions = ingest_actions(tables.raw_actions(spark, f"{data_dir}/sf0.001"))
+    sessions = ses.session_summary(actions)
+    both = sessions.select(F.lit(1).alias("task_id"), "*").union(sessions.where("step_length > 5").select(F.lit(2), "*"))
+    found = ses.sample_sessions(both, 100, 3, keys=("task_id",))
+    for task, own in ((1, sessions), (2, sessions.where("step_length > 5"))):
+        single = {row["session_id"] for row in ses.sample_sessions(own, 100, 3).collect()}
+        assert {row["session_id"] for row in found.where(F.col("task_id") == task).collect()} == single

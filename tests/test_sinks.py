@@ -1,7 +1,7 @@
 import datetime as dt
 
 from shopflow.operators.ingest import ingest_actions
-from shopflow.sinks.versioned import VersionedTable, increment, read_grouped, replace_groups, upsert
+from shopflow.sinks.versioned import VersionedTable, increment, replace_groups, upsert
 from shopflow.sources import files
 from tests.rows import actions_df, raw_action
 
@@ -45,12 +45,14 @@ def test_uncommitted_versions_are_not_read(spark, scratch):
 def test_replace_groups_leaves_other_groups(spark, scratch):
     schema = "date date, province string, ad_id long, click_count long"
     d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
-    path = f"{scratch}/leaders"
-    replace_groups(spark.createDataFrame([(d1, "P", 1, 5), (d1, "Q", 1, 5), (d2, "P", 2, 1)], schema), path,
-                   ["date", "province"])
-    replace_groups(spark.createDataFrame([(d1, "P", 3, 9)], schema), path, ["date", "province"])
-    stored = read_grouped(spark, path, spark.createDataFrame([], schema).schema)
-    assert _rows(stored) == [(d1, "P", 3, 9), (d1, "Q", 1, 5), (d2, "P", 2, 1)]
+    table = VersionedTable(spark, f"{scratch}/leaders", spark.createDataFrame([], schema).schema)
+    before = [(d1, "P", 1, 5), (d1, "Q", 1, 5), (d2, "P", 2, 1)]
+    replace_groups(table, spark.createDataFrame(before, schema), ["date", "province"], 0)
+    # files of a write that died before its commit
+    spark.createDataFrame([(d1, "P", 8, 8)], schema).write.parquet(f"{table.root}/data/000000000001-half-written")
+    assert _rows(table.read()) == before
+    replace_groups(table, spark.createDataFrame([(d1, "P", 3, 9)], schema), ["date", "province"], 1)
+    assert _rows(table.read()) == [(d1, "P", 3, 9), (d1, "Q", 1, 5), (d2, "P", 2, 1)]
 
 
 def _odd_actions(spark):

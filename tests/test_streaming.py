@@ -107,6 +107,8 @@ def test_lateness_bound_drops_late_arrivals(spark, scratch):
         (1, 0, "2026-03-02 12:00:01", f"{millis(2, 12)} P C 1 7"),
         (2, 0, "2026-03-02 13:00:02", f"{millis(2, 13)} P C 1 7"),
         (3, 0, "2026-03-03 12:00:01", f"{millis(1, 11)} P C 1 7"),
+        # dated far ahead of its arrival: must not close the days after it
+        (4, 0, "2026-03-01 10:00:02", "4102444800000 P C 1 7"),
     ])
     landing = f"{scratch}/landing"
     _land(spark, log, landing, [dt.date(2026, 3, d) for d in (1, 2, 3)])
