@@ -82,12 +82,11 @@ def similar_fingerprints(prints: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
-def with_next_document(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the next document in ascending order of id; after the last comes the first.
+def in_ranges(docs: DataFrame, doc_id: str) -> DataFrame:
+    """Cut the documents into ranges of a few hundred ids, each with the first document of the range after it as a guest.
 
-    Ids are cut into ranges of a few hundred documents.  Each range also gets the first
-    document of the range after it, so one shuffle puts every document beside its next one.
-    Rows without an id come first.
+    Adds ``_group`` and ``_guest``.  After the last range comes the first one.  Rows
+    without an id belong to the first range.
     """
     low, high, count = docs.agg(F.min(doc_id), F.max(doc_id), F.count("*")).first()
     groups = min(MOST_GROUPS, count // ROW_GROUP + 1)
@@ -103,8 +102,16 @@ def with_next_document(docs: DataFrame, doc_id: str, columns: list[str]) -> Data
         docs.join(F.broadcast(before), F.col(doc_id) == F.col("_first")).drop("_first")
         .withColumnRenamed("_before", "_group").withColumn("_guest", F.lit(True))
     )
+    return own.unionByName(guests)
+
+
+def with_next_document(ranges: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` of the next document in ascending order of id; after the last comes the first.
+
+    ``ranges`` comes from ``in_ranges``, so one shuffle puts every document beside its next one.
+    """
     line = Window.partitionBy("_group").orderBy("_guest", doc_id)
-    beside = own.unionByName(guests).select("*", *[F.lead(name).over(line).alias(f"next_{name}") for name in columns])
+    beside = ranges.select("*", *[F.lead(name).over(line).alias(f"next_{name}") for name in columns])
     return beside.where(~F.col("_guest")).drop("_group", "_guest")
 
 
@@ -117,7 +124,8 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     to the next document's (``near_next``).  Null texts count as empty.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    own = own.withColumn("signatures", spot_signatures(F.col("text")))
+    # fingerprints come after the choice of guests, so that only those few are made twice
+    own = in_ranges(own, "doc_id").withColumn("signatures", spot_signatures(F.col("text")))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     beside = with_next_document(own, "doc_id", ["text", "signatures"]).withColumn("n_chars", F.length("text").cast("long"))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), F.substring("next_text", F.lit(1), quarter))
