@@ -3,9 +3,9 @@
 Counting keyed totals is Spark's own stateful streaming aggregation: the state
 store keeps the running count of every key, update mode hands each micro-batch
 only the keys it changed, and a ``foreachBatch`` sink merges those into the
-stored table as a new version named by the batch id.  A replayed batch id is
-skipped, and the checkpoint restores both the source offsets and the state
-after a restart.
+stored table as a new version named by the batch id.  The checkpoint restores both
+the source offsets and the state after a restart; merging the totals of a replayed
+batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,19 +17,7 @@ from pyspark.sql import types as T
 from shopflow.operators import ads
 from shopflow.sinks.versioned import VersionedTable, increment, replace_groups, upsert
 from shopflow.streaming.ad_click_job import AD_STAT, PROVINCE_TOP, TREND, USER_AD_COUNTS
-
-
-def _start(df: DataFrame, step, checkpoint: str, trigger: dict | None, mode: str = "update"):
-    trigger = trigger or {"processingTime": "2 seconds"}
-    return (
-        df.writeStream.outputMode(mode).foreachBatch(step).option("checkpointLocation", checkpoint)
-        .trigger(**trigger).start()
-    )
-
-
-def _skip(table: VersionedTable, batch_id: int) -> bool:
-    last = table.latest()
-    return last is not None and batch_id <= last
+from shopflow.streaming.batches import for_each_batch
 
 
 def start_user_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
@@ -37,7 +25,7 @@ def start_user_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint:
     def step(batch: DataFrame, batch_id: int) -> None:
         increment(table, ads.ad_user_daily_counts(ads.parse_ad_clicks(batch)), ads.USER_AD_KEYS, batch_id)
 
-    return _start(messages, step, checkpoint, trigger, mode="append")
+    return for_each_batch(messages, step, checkpoint, trigger, mode="append")
 
 
 def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None,
@@ -65,10 +53,9 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
         counts = ads.ad_stat(clicks)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if not _skip(table, batch_id):
-            upsert(table, batch, ads.AD_STAT_KEYS, batch_id)
+        upsert(table, batch, ads.AD_STAT_KEYS, batch_id)
 
-    return _start(counts, step, checkpoint, trigger)
+    return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders: VersionedTable, checkpoint: str,
@@ -84,14 +71,13 @@ def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders:
     keys = ["date", "province", "ad_id"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if not _skip(totals, batch_id):
-            upsert(totals, batch, keys, batch_id)
+        upsert(totals, batch, keys, batch_id)
         merged = totals.read(batch_id)
         touched = batch.select("date", "province").distinct()
         changed = merged.join(touched, ["date", "province"], "left_semi")
         replace_groups(leaders, ads.province_top_ads(changed, n), ["date", "province"], batch_id)
 
-    return _start(counts, step, checkpoint, trigger)
+    return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def start_ad_click_trend(messages: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
@@ -102,13 +88,11 @@ def start_ad_click_trend(messages: DataFrame, table: VersionedTable, checkpoint:
     keys = ["date", "hour", "minute", "ad_id"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if _skip(table, batch_id):
-            return
         rows = batch.select(F.to_date("bucket").alias("date"), F.date_format("bucket", "HH").alias("hour"),
                             F.date_format("bucket", "mm").alias("minute"), "ad_id", "click_count")
         upsert(table, rows, keys, batch_id)
 
-    return _start(counts, step, checkpoint, trigger)
+    return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def start_sliding_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint: str, slide_s: int = 10,
@@ -124,10 +108,9 @@ def start_sliding_ad_counts(messages: DataFrame, table: VersionedTable, checkpoi
     counts = ads.slot_counts(clicks, "ts", "ad_id", slide_s)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if not _skip(table, batch_id):
-            upsert(table, batch, ["slot", "ad_id"], batch_id)
+        upsert(table, batch, ["slot", "ad_id"], batch_id)
 
-    return _start(counts, step, checkpoint, trigger)
+    return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def sliding_ad_counts(slots: DataFrame, length_s: int = 3600, slide_s: int = 10) -> DataFrame:
