@@ -16,9 +16,8 @@ from shopflow.functions.parsing import is_integer
 from shopflow.schemas import AD_CLICKS
 from shopflow.operators.ranking import rank_in_group
 
-# Epoch milliseconds that still make a valid timestamp (years 1 to 9999).
-MIN_EPOCH_MILLIS = -62135596800000
-MAX_EPOCH_MILLIS = 253402300799999
+# Click times are epoch milliseconds of exactly 13 digits; other units are not guessed.
+MILLIS_PATTERN = r"^[0-9]{13}\z"
 
 CLICK_COLUMNS = ("log_offset", "arrival_time", "ts", "date", "province", "city", "user_id", "ad_id")
 USER_AD_KEYS = ("date", "user_id", "ad_id")
@@ -43,12 +42,10 @@ def _split_messages(log: DataFrame) -> DataFrame:
 def _parse_reason() -> Column:
     """Why a split message is malformed, or null when it parses."""
     f = [F.try_element_at(F.col("_f"), F.lit(i)) for i in range(1, 6)]
-    millis = f[0].try_cast("bigint")
     return (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.size("_f") != 5, F.lit("field_count"))
-        .when(~is_integer(f[0]) | ~millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.lit("time"))
-        .when((f[1] == "") | (f[2] == ""), F.lit("place"))
+        .when(~f[0].rlike(MILLIS_PATTERN), F.lit("time"))
         .when(~is_integer(f[3]), F.lit("user_id"))
         .when(~is_integer(f[4]), F.lit("ad_id"))
     )
@@ -123,6 +120,35 @@ def province_top_ads(stat: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def province_top_ads_by_arrival_day(clicks: DataFrame, n: int = 3) -> DataFrame:
+    """``province_top_ads`` of all clicks so far, as it stood after each arrival day.
+
+    The leaders of a (date, province) are ranked anew only for the arrival days that
+    touch it and carried over to the days up to the next such day.  Lists of days hold
+    one entry per arrival day.
+    """
+    group = ["date", "province"]
+    daily = clicks.groupBy(arrival_day().alias("since"), *group, "ad_id").agg(F.count("*").alias("clicks")).checkpoint()
+    one_ad = Window.partitionBy(*group, "ad_id").orderBy("since")
+    totals = daily.select(
+        *group, "ad_id", "since", F.lead("since").over(one_ad).alias("until"),
+        F.sum("clicks").over(one_ad.rowsBetween(Window.unboundedPreceding, 0)).alias("click_count"))
+    touched = daily.groupBy(*group).agg(F.array_sort(F.collect_set("since")).alias("days"))
+
+    def standing(days: Column) -> Column:
+        return F.explode(F.filter(days, lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))))
+
+    order = (F.col("click_count").desc(), F.col("ad_id").asc())
+    counts = totals.join(touched, group).select(*group, "ad_id", "click_count", "days", standing(F.col("days")).alias("day"))
+    leaders = rank_in_group(counts, ["day", *group], order, n, rank_col="_rank")
+    following = F.try_element_at("days", F.array_position("days", F.col("day")).cast("int") + 1)
+    every_day = daily.select(F.array_sort(F.collect_set("since"))).scalar()
+    return (
+        leaders.select(*group, "ad_id", "click_count", F.col("day").alias("since"), following.alias("until"), every_day.alias("all"))
+        .select(standing(F.col("all")).alias("arrival_day"), *group, "ad_id", "click_count")
+    )
+
+
 def minute_trend(clicks: DataFrame) -> DataFrame:
     """Clicks per one-minute bucket of ``ts`` and ad, as (date, hour, minute, ad_id, click_count)."""
     bucket = F.date_trunc("minute", F.col("ts"))

@@ -8,7 +8,7 @@ one aggregation sums with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import global_rank, rank_in_group, top_n
@@ -155,3 +155,25 @@ def top_session_details(actions: DataFrame, top_sessions: DataFrame) -> DataFram
     """
     sessions = F.broadcast(top_sessions.select("session_id").distinct())
     return actions.join(sessions, "session_id", "left_semi").select(*DETAIL_COLUMNS)
+
+
+def category_purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Per clicked category, the sessions that click it, later order it, and later still pay for it.
+
+    Each step is the earliest one after the step before it; equal times are not later.
+    Events of one second are merged first, so a session brings at most one row for each
+    category and second to the windows.
+    """
+    kind, at = F.col("kind"), F.col("action_time")
+    seconds = _category_events(actions, ("session_id", "action_time")).groupBy("session_id", "category_id", "action_time").agg(
+        F.bool_or(kind == CLICK).alias("clicks"), F.bool_or(kind == ORDER).alias("orders"), F.bool_or(kind == PAY).alias("pays"))
+    visit = Window.partitionBy("session_id", "category_id")
+    steps = (
+        seconds.withColumn("clicked", F.min(F.when(F.col("clicks"), at)).over(visit))
+        .withColumn("ordered", F.min(F.when(F.col("orders") & (at > F.col("clicked")), at)).over(visit))
+        .groupBy("session_id", "category_id")
+        .agg(F.min("clicked").alias("clicked"), F.min("ordered").alias("ordered"),
+             F.min(F.when(F.col("pays") & (at > F.col("ordered")), at)).alias("paid"))
+    )
+    return steps.where(F.col("clicked").isNotNull()).groupBy("category_id").agg(
+        F.count("clicked").alias("click_sessions"), F.count("ordered").alias("order_sessions"), F.count("paid").alias("pay_sessions"))

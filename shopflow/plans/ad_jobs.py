@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.config import configure, fresh_dir
-from shopflow.operators import ads
+from shopflow.operators import ads, ingest
+from shopflow.operators.conversions import ad_conversions
 from shopflow.sources import tables
 
 
@@ -69,3 +70,13 @@ def sliding_ad_counts(spark: SparkSession, root: str, length_s: int = 3600, slid
 def malformed_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Messages of the log that do not parse, with the first failing field."""
     return ads.malformed_ad_clicks(tables.ad_click_log(configure(spark), root))
+
+
+def province_top_ads_by_arrival_day(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The ``n`` most clicked ads per day and province as they stood after each arrival day."""
+    return ads.province_top_ads_by_arrival_day(_clicks(spark, root), n)
+
+
+def ad_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per ad, and the payments and paying users credited to it as the last ad clicked before."""
+    return ad_conversions(_clicks(spark, root), ingest.ingest_actions(tables.raw_actions(spark, root)))

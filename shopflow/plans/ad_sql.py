@@ -1,5 +1,7 @@
 """DuckDB statements of what the ad-click reports in ``ad_jobs`` return."""
 
+from shopflow.plans.typed_actions_sql import TYPED_ACTIONS_CTE
+
 PARSED_CLICKS_CTE = """
 WITH msgs AS (
   SELECT log_offset, arrival_time, value,
@@ -13,9 +15,7 @@ clicks AS (
          CAST(timezone('UTC', arrival_time) AS DATE) AS batch_day
   FROM msgs
   WHERE value IS NOT NULL AND len(f) = 5
-    AND regexp_full_match(f[1], '[+-]?[0-9]+')
-    AND TRY_CAST(f[1] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
-    AND f[2] <> '' AND f[3] <> ''
+    AND regexp_full_match(f[1], '[0-9]{13}')
     AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
     AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
 ),
@@ -78,12 +78,36 @@ checked AS (
   SELECT log_offset, topic_partition, arrival_time, value,
     CASE WHEN value IS NULL THEN 'null'
          WHEN len(f) <> 5 THEN 'field_count'
-         WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+')
-                   AND TRY_CAST(f[1] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999) THEN 'time'
-         WHEN f[2] = '' OR f[3] = '' THEN 'place'
+         WHEN NOT regexp_full_match(f[1], '[0-9]{13}') THEN 'time'
          WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL) THEN 'user_id'
          WHEN NOT (regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL) THEN 'ad_id'
     END AS reason
   FROM msgs
 )
 SELECT * FROM checked WHERE reason IS NOT NULL"""
+
+
+PROVINCE_TOP_ADS_BY_ARRIVAL_DAY_SQL = PARSED_CLICKS_CTE + """
+SELECT arrival_day, date, province, ad_id, click_count FROM (
+  SELECT d.arrival_day, c.date, c.province, c.ad_id, count(*) AS click_count
+  FROM (SELECT DISTINCT batch_day AS arrival_day FROM clicks) d JOIN clicks c ON c.batch_day <= d.arrival_day
+  GROUP BY 1, 2, 3, 4
+) QUALIFY row_number() OVER (PARTITION BY arrival_day, date, province ORDER BY click_count DESC, ad_id) <= 3"""
+
+DISTINCT_AD_CLICKS_SQL = PARSED_CLICKS_CTE + """
+SELECT log_offset, arrival_time, ts, date, province, city, user_id, ad_id FROM clicks
+QUALIFY row_number() OVER (PARTITION BY ts, province, city, user_id, ad_id ORDER BY log_offset) = 1"""
+
+AD_CONVERSIONS_SQL = PARSED_CLICKS_CTE + "," + TYPED_ACTIONS_CTE.strip().removeprefix("WITH") + """,
+payments AS (
+  SELECT row_number() OVER () AS payment, user_id, action_time FROM actions
+  WHERE pay_category_ids IS NOT NULL AND user_id IS NOT NULL
+),
+credited AS (
+  SELECT p.payment, any_value(p.user_id) AS user_id, arg_max(c.ad_id, (c.ts, c.log_offset)) AS ad_id
+  FROM payments p JOIN clicks c ON c.user_id = p.user_id AND c.ts <= p.action_time GROUP BY p.payment
+),
+paid AS (SELECT ad_id, count(*) AS payments, count(DISTINCT user_id) AS users FROM credited GROUP BY 1)
+SELECT c.ad_id, count(*) AS click_count, coalesce(any_value(p.payments), 0) AS payment_count,
+       coalesce(any_value(p.users), 0) AS user_count
+FROM clicks c LEFT JOIN paid p USING (ad_id) GROUP BY 1"""

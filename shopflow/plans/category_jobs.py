@@ -89,3 +89,8 @@ def top_session_details(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_dir(spark, "session-detail")
     cat.top_session_details(actions, top_sessions).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def category_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that click, then order, then pay for each category."""
+    return cat.category_purchase_funnel(_actions(spark, root))

@@ -61,3 +61,21 @@ TOP_SESSION_DETAILS_SQL = _EVENTS + """
 SELECT user_id, session_id, page_id, action_time, search_keyword, click_category_id, click_product_id,
        order_category_ids, order_product_ids, pay_category_ids, pay_product_ids
 FROM actions WHERE session_id IN (SELECT session_id FROM top_sessions)"""
+
+CATEGORY_PURCHASE_FUNNEL_SQL = TYPED_ACTIONS_CTE + """,
+clicked AS (
+  SELECT session_id, click_category_id AS category_id, min(action_time) AS t1 FROM actions
+  WHERE click_category_id IS NOT NULL GROUP BY 1, 2
+),
+ordered AS (
+  SELECT c.session_id, c.category_id, min(a.action_time) AS t2 FROM clicked c
+  JOIN actions a ON a.session_id = c.session_id AND a.action_time > t1 AND list_contains(a.order_category_ids, c.category_id)
+  GROUP BY 1, 2
+),
+paid AS (
+  SELECT DISTINCT o.session_id, o.category_id FROM ordered o
+  JOIN actions a ON a.session_id = o.session_id AND a.action_time > t2 AND list_contains(a.pay_category_ids, o.category_id)
+)
+SELECT c.category_id, count(*) AS click_sessions, count(o.session_id) AS order_sessions, count(p.session_id) AS pay_sessions
+FROM clicked c LEFT JOIN ordered o USING (session_id, category_id) LEFT JOIN paid p USING (session_id, category_id)
+GROUP BY 1"""

@@ -62,3 +62,12 @@ SELECT a.task_id, a.area, 'D Level' AS area_level, a.product_id, a.city_infos, a
        {_STATUS} AS product_status
 FROM per_area a JOIN product_info i ON a.product_id = i.product_id
 QUALIFY row_number() OVER (PARTITION BY a.task_id, a.area ORDER BY a.click_count DESC, a.product_id) <= 3"""
+
+RELATED_PRODUCTS_SQL = TYPED_ACTIONS_CTE + """,
+clicked AS (SELECT DISTINCT session_id, click_product_id AS p FROM actions WHERE click_product_id IS NOT NULL),
+pairs AS (
+  SELECT a.p AS product_id, b.p AS related_product_id, count(*) AS session_count
+  FROM clicked a JOIN clicked b ON a.session_id = b.session_id AND a.p <> b.p GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY session_count DESC, related_product_id) AS INTEGER) AS rank
+FROM pairs QUALIFY rank <= 10"""

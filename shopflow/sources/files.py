@@ -1,10 +1,12 @@
-"""File formats for typed actions: JSON lines, the legacy 0x01-delimited dump,
-and a date-partitioned columnar table."""
+"""File formats: typed actions as JSON lines, as the legacy 0x01-delimited dump and as a
+date-partitioned columnar table; ad clicks as delimited text lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopflow.functions.parsing import is_integer
 from shopflow.schemas import ACTIONS, RAW_ACTIONS
 
 # Timestamps in JSON lines keep microseconds and an explicit UTC offset.
@@ -72,3 +74,21 @@ def write_actions_by_date(actions: DataFrame, path: str) -> None:
 def read_actions_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Read the date-partitioned action table; a filter on ``date`` prunes folders."""
     return spark.read.schema(ACTIONS).parquet(path).select(*ACTIONS.fieldNames())
+
+
+def read_ad_click_files(spark: SparkSession, path: str, sep: str = ",", unit: str = "seconds") -> DataFrame:
+    """Ad clicks from text lines of time, province, city, user and ad, separated by ``sep``.
+
+    Times count ``unit`` ("seconds" or "milliseconds") since the epoch.  There is no
+    quoting: places are the exact text between separators.  Headers and other lines that
+    are no click give no row.
+    """
+    to_time = {"seconds": F.timestamp_seconds, "milliseconds": F.timestamp_millis}[unit]
+    digits = {"seconds": 12, "milliseconds": 15}[unit]  # all that a timestamp can hold
+    fields = spark.read.text(path).select(F.split("value", f"\\Q{sep}\\E", -1).alias("f"))
+    time, province, city, user, ad = (F.try_element_at("f", F.lit(i)) for i in range(1, 6))
+    clicks = fields.where((F.size("f") == 5) & time.rlike(rf"^-?[0-9]{{1,{digits}}}\z") & is_integer(user) & is_integer(ad))
+    ts = to_time(time.try_cast("bigint"))
+    return clicks.select(
+        ts.alias("ts"), F.to_date(ts).alias("date"), province.alias("province"), city.alias("city"),
+        user.try_cast("bigint").alias("user_id"), ad.try_cast("bigint").alias("ad_id"))

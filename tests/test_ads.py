@@ -2,7 +2,10 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 from shopflow.operators import ads
-from tests.rows import log_df
+from shopflow.operators.conversions import ad_conversions
+from shopflow.operators.ingest import ingest_actions
+from shopflow.sources.files import read_ad_click_files
+from tests.rows import actions_df, log_df, raw_action
 
 T0 = 1772323463292  # 2026-03-01 00:04:23.292 UTC
 
@@ -19,12 +22,12 @@ def test_parse_and_reject(spark):
               "0 0 0 0 0"]
     log = _log(spark, values)
     parsed = {r["log_offset"]: r for r in ads.parse_ad_clicks(log).collect()}
-    assert sorted(parsed) == [0, 1, 9, 10]
+    assert sorted(parsed) == [0, 1]
     assert parsed[0]["ts"] == dt.datetime(2026, 3, 1, 0, 4, 23, 292000)
     assert parsed[0]["date"] == dt.date(2026, 3, 1) and parsed[0]["province"] == "Greywater"
     assert parsed[1]["city"] == "East" and parsed[1]["ad_id"] == 8
     rejected = {r["log_offset"] for r in ads.malformed_ad_clicks(log).collect()}
-    assert rejected == {2, 3, 4, 5, 6, 7, 8}
+    assert rejected == {2, 3, 4, 5, 6, 7, 8, 9, 10}
 
 
 def test_threshold_is_strict(spark):
@@ -100,3 +103,43 @@ def test_province_leaders_ties_by_ad(spark):
                                  "date date, province string, city string, ad_id long, click_count long")
     got = [(r["ad_id"], r["click_count"]) for r in ads.province_top_ads(stat).orderBy("ad_id").collect()]
     assert got == [(1, 4), (2, 4), (3, 4)]
+
+
+def test_leaders_stand_until_their_group_is_touched_again(spark):
+    # Made-up clicks: province P on days 1 and 3, province Q on day 2 only.
+    rows = [(1, "P", 5), (1, "P", 6), (1, "P", 6), (2, "Q", 9), (3, "P", 5), (3, "P", 5)]
+    log = log_df(spark, [(i, 0, dt.datetime(2026, 3, day, 1), f"{T0} {province} c 1 {ad}") for i, (day, province, ad) in enumerate(rows)])
+    top = ads.province_top_ads_by_arrival_day(ads.parse_ad_clicks(log), n=1)
+    got = sorted((r["arrival_day"].day, r["province"], r["ad_id"], r["click_count"]) for r in top.collect())
+    assert got == [(1, "P", 6, 2), (2, "P", 6, 2), (2, "Q", 9, 1), (3, "P", 5, 3), (3, "Q", 9, 1)]
+
+
+def test_payments_go_to_the_last_click_before_them(spark):
+    def at(text):
+        return int(dt.datetime.fromisoformat(text + "+00:00").timestamp() * 1000)
+
+    # Made-up clicks of users 1 and 2; clicks 1 and 2 share an instant.
+    log = _log(spark, [f"{at('2026-03-01T10:00:00')} p c 1 7", f"{at('2026-03-02T10:00:00')} p c 1 8",
+                       f"{at('2026-03-02T10:00:00')} p c 1 9", f"{at('2026-03-05T00:00:00')} p c 2 7"])
+    paid = {"pay_category_ids": "3"}
+    actions = ingest_actions(actions_df(spark, [
+        raw_action(action_time="2026-03-01 09:59:59", **paid),  # before any click
+        raw_action(action_time="2026-03-01 10:00:00", **paid),  # at the click: ad 7
+        raw_action(action_time="2026-03-02 09:00:00", **paid),  # carried over from the day before: ad 7
+        raw_action(action_time="2026-03-04 09:00:00", **paid),  # the one logged last: ad 9
+        raw_action(action_time="2026-03-04 09:00:00"),          # no payment
+        raw_action(user_id=3, **paid), raw_action(user_id=None, **paid),
+    ]))
+    got = sorted(tuple(r) for r in ad_conversions(ads.parse_ad_clicks(log), actions).collect())
+    assert got == [(7, 2, 2, 1), (8, 1, 0, 0), (9, 1, 1, 1)]
+
+
+def test_click_files_keep_places_exactly(spark, scratch):
+    # Made-up lines, with a header, quotes, spaces, an empty place and lines that are no click.
+    lines = ["timestamp,province,city,userid adid", '1772323463,"North, 1,2', '1772323463," North",,1,2', "x,a,b,1,2",
+             "1772323463,a,b,u1,2", "1772323463,A,b ,-1,2", ""]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(scratch)
+    got = {(r["province"], r["city"], r["user_id"]) for r in read_ad_click_files(spark, scratch).collect()}
+    assert got == {('" North"', "", 1), ("A", "b ", -1)}
+    ts = read_ad_click_files(spark, scratch, unit="milliseconds").first()["ts"]
+    assert ts == dt.datetime(1970, 1, 21, 12, 18, 43, 463000)

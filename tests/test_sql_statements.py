@@ -15,6 +15,8 @@ from shopflow.plans import (
     session_jobs,
     session_sql,
     storage_jobs,
+    visitor_jobs,
+    visitor_sql,
 )
 from tests import compare
 
@@ -77,6 +79,13 @@ CASES = [
     (ad_jobs.sliding_ad_counts, ad_sql.SLIDING_AD_COUNTS_SQL),
     (ad_jobs.malformed_ad_clicks, ad_sql.MALFORMED_AD_CLICKS_SQL),
     (storage_jobs.export_actions_json, session_sql.INGEST_ACTIONS_SQL),
+    (ad_jobs.province_top_ads_by_arrival_day, ad_sql.PROVINCE_TOP_ADS_BY_ARRIVAL_DAY_SQL),
+    (ad_jobs.ad_conversion_job, ad_sql.AD_CONVERSIONS_SQL),
+    (category_jobs.category_purchase_funnel, category_sql.CATEGORY_PURCHASE_FUNNEL_SQL),
+    (product_jobs.related_products_job, product_sql.RELATED_PRODUCTS_SQL),
+    (visitor_jobs.traffic_report_job, visitor_sql.TRAFFIC_REPORT_SQL),
+    (visitor_jobs.search_keyword_report, visitor_sql.SEARCH_KEYWORD_REPORT_SQL),
+    (visitor_jobs.user_retention, visitor_sql.USER_RETENTION_SQL),
 ]
 
 
