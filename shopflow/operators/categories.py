@@ -130,6 +130,19 @@ def category_session_clicks(actions: DataFrame) -> DataFrame:
     )
 
 
+def sum_over_sessions(per_session: DataFrame) -> DataFrame:
+    """``category_stats`` of all sessions together, from those of each session."""
+    return per_session.groupBy("category_id").agg(
+        *[F.sum(name).alias(name) for name in ("click_count", "order_count", "pay_count")])
+
+
+def clicks_by_session(per_session: DataFrame, top: DataFrame) -> DataFrame:
+    """``top_category_session_clicks`` from the ``category_stats`` of each session."""
+    return (per_session.where(F.col("click_count") > 0)
+            .join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
+            .select("category_id", "session_id", "click_count"))
+
+
 def top_category_session_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
     """``category_session_clicks`` for the categories of ``top`` only.
 

@@ -15,40 +15,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.rounding import half_up_ratio
-
+from shopflow.sinks.storage import store
 
 # Width of the time chunks a session is split into for pairing page views.
-CHUNK_SECONDS = 3600
+CHUNK_SECONDS = 300
 
 
-def page_transitions(actions: DataFrame, keys: tuple[str, ...] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """(session_id, action_time, from_page, to_page) for every view but a session's first.
-
-    Views are ordered by action time, then page id.  A session is split into
-    chunks of ``chunk_seconds`` of action time and ``lag`` runs within each
-    chunk, so one very long session is spread over many tasks instead of one.
-    The first view of a chunk is then paired with the last view of the
-    session's previous non-empty chunk: the chunk tails are aggregated from
-    the already partitioned window output (no further shuffle of the views),
-    and only one row per chunk moves in the join that stitches them.
-    """
+def pair_within_chunks(actions: DataFrame, keys: tuple[str, ...] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Every page view as ``to_page`` with the view before it in its session's time chunk, ``_chunk``, as ``from_page``."""
     chunk = F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)).cast("long")
     views = actions.where(F.col("page_id").isNotNull()).select(
         *keys, "session_id", "action_time", "page_id", chunk.alias("_chunk"))
+    in_chunk = Window.partitionBy(*keys, "session_id", "_chunk").orderBy("action_time", "page_id")
+    return views.select(*keys, "session_id", "_chunk", "action_time", F.col("page_id").alias("to_page"),
+                        F.lag("page_id").over(in_chunk).alias("from_page"))
+
+
+def views_with_previous(actions: DataFrame, keys: tuple[str, ...] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """(session_id, action_time, from_page, to_page) for every page view; a session's first has no ``from_page``.
+
+    Views are ordered by action time, then page id.  A session is split into chunks of
+    ``chunk_seconds`` of action time, so one very long session is spread over many tasks
+    instead of one.  The views, paired within their chunks, are stored; the first view of
+    a chunk then gets the last page of the session's previous chunk, which moves one row
+    per chunk.
+    """
     part = [*keys, "session_id", "_chunk"]
-    in_chunk = Window.partitionBy(*part).orderBy("action_time", "page_id")
-    lagged = views.select(*part, "action_time", F.col("page_id").alias("to_page"),
-                          F.lag("page_id").over(in_chunk).alias("from_page"))
-    tails = lagged.groupBy(*part).agg(F.max(F.struct("action_time", "to_page")).alias("_last"))
+    paired = store(pair_within_chunks(actions, keys, chunk_seconds), "page-views")
+    tails = paired.groupBy(*part).agg(F.max(F.struct("action_time", "to_page")).alias("_last"))
     previous = F.lag(F.col("_last")["to_page"]).over(Window.partitionBy(*keys, "session_id").orderBy("_chunk"))
     stitch = tails.select(*part, previous.alias("_previous_page"))
-    heads = (lagged.where(F.col("from_page").isNull()).join(stitch, part)
-             .select(*part, "action_time", "to_page", F.col("_previous_page").alias("from_page")))
-    return (
-        lagged.where(F.col("from_page").isNotNull())
-        .unionByName(heads.where(F.col("from_page").isNotNull()))
-        .select(*keys, "session_id", "action_time", "from_page", "to_page")
-    )
+    heads = (paired.where(F.col("from_page").isNull()).drop("from_page").join(stitch, part)
+             .withColumnRenamed("_previous_page", "from_page"))
+    return paired.where(F.col("from_page").isNotNull()).unionByName(heads).select(
+        *keys, "session_id", "action_time", "from_page", "to_page")
+
+
+def page_transitions(actions: DataFrame, keys: tuple[str, ...] = (), chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """(session_id, action_time, from_page, to_page) for every view but a session's first."""
+    return views_with_previous(actions, keys, chunk_seconds).where(F.col("from_page").isNotNull())
 
 
 def flow_steps(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
@@ -89,8 +94,9 @@ def start_page_views(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 def page_convert_rates(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Each hop's pv and its rate: over the start page's views for hop 1, else over the previous hop."""
     steps = flow_steps(actions.sparkSession, flow)
-    hops = _hop_counts(page_transitions(actions), steps)
-    start_pv = start_page_views(actions, flow).scalar()
+    views = views_with_previous(actions)
+    hops = _hop_counts(views, steps)
+    start_pv = start_page_views(views.select(F.col("to_page").alias("page_id")), flow).scalar()
     # The hop table has len(flow) - 1 rows, so one small window orders it.
     previous = F.lag("pv").over(Window.orderBy("step"))
     divisor = F.when(F.col("step") == 1, start_pv).otherwise(previous)

@@ -70,12 +70,6 @@ def tag_with_tasks(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ranges), inside).select("task_id", *rows.columns)
 
 
-def actions_by_task(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
-    """Typed valid actions, each once per task whose date range holds it, with ``task_id``."""
-    actions = typed_actions_for(raw_actions, params)
-    return tag_with_tasks(actions, task_ranges(params))
-
-
 def session_summary_by_task(actions: DataFrame, ranges: DataFrame) -> DataFrame:
     """``session_summary`` of every task's in-range actions, keyed by (task_id, session_id).
 
@@ -188,24 +182,31 @@ def _flows(params: DataFrame) -> DataFrame:
 
 
 def page_rates_by_task(raw_actions: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per page task with a usable flow: each hop's pv and conversion rate within its date range."""
+    """Per page task with a usable flow: each hop's pv and conversion rate within its date range.
+
+    Views are copied and paired once for each distinct date range, not for each task.
+    """
     params = task_table(tasks, "page")
-    flows = F.broadcast(_flows(params))
-    usable = params.join(flows.select("task_id"), "task_id", "left_semi")
-    tagged = actions_by_task(raw_actions, usable)
-    hops = flows.select("task_id", F.posexplode(F.arrays_zip(
+    same_range = Window.partitionBy("start_date", "end_date")
+    flows = params.select("task_id", "start_date", "end_date").join(_flows(params), "task_id").withColumn(
+        "range_id", F.min("task_id").over(same_range))
+    ranges = flows.select(F.col("range_id").alias("task_id"), "start_date", "end_date").distinct()
+    tagged = tag_with_tasks(typed_actions_for(raw_actions, flows), ranges).withColumnRenamed("task_id", "range_id")
+    views = funnel.views_with_previous(tagged, keys=("range_id",))
+    hops = flows.select("task_id", "range_id", F.posexplode(F.arrays_zip(
         F.slice("flow", 1, F.size("flow") - 1).alias("from_page"),
         F.slice("flow", 2, F.size("flow") - 1).alias("to_page"))).alias("pos", "hop")).select(
-        "task_id", (F.col("pos") + 1).cast("int").alias("step"),
+        "task_id", "range_id", (F.col("pos") + 1).cast("int").alias("step"),
         F.col("hop.from_page").alias("from_page"), F.col("hop.to_page").alias("to_page"))
-    transitions = funnel.page_transitions(tagged, keys=("task_id",))
-    pairs = hops.select("task_id", "from_page", "to_page").distinct()
-    counts = (transitions.join(F.broadcast(pairs), ["task_id", "from_page", "to_page"], "left_semi")
-              .groupBy("task_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("pv")))
-    starts = flows.select("task_id", F.element_at("flow", 1).alias("page_id"))
-    start_pv = tagged.join(starts, ["task_id", "page_id"], "left_semi").groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("start_pv"))
-    rated = (hops.join(counts, ["task_id", "from_page", "to_page"], "left")
+    hop = ["range_id", "from_page", "to_page"]
+    counts = (views.join(F.broadcast(hops.select(*hop).distinct()), hop, "left_semi")
+              .groupBy(*hop).agg(F.count(F.lit(1)).alias("pv")))
+    starts = flows.select("task_id", "range_id", F.element_at("flow", 1).alias("to_page"))
+    start = ["range_id", "to_page"]
+    start_pv = (views.join(F.broadcast(starts.select(*start).distinct()), start, "left_semi")
+                .groupBy(*start).agg(F.count(F.lit(1)).alias("start_pv"))
+                .join(starts, start).select("task_id", "start_pv"))
+    rated = (hops.join(counts, hop, "left")
              .join(start_pv, "task_id", "left")
              .select("task_id", "step", "from_page", "to_page", F.coalesce("pv", F.lit(0)).cast("long").alias("pv"),
                      F.coalesce("start_pv", F.lit(0)).alias("start_pv")))

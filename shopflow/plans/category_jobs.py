@@ -6,10 +6,12 @@ All of them read the valid actions of every date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import categories as cat
 from shopflow.operators import ingest
+from shopflow.sinks.storage import store
 from shopflow.sources import tables
 
 
@@ -66,28 +68,28 @@ def category_session_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_session_clicks(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Per-session click counts of the top ``n`` categories."""
-    actions = _actions(spark, root)
-    return cat.top_category_session_clicks(actions, cat.top_categories(cat.category_stats(actions), n))
+    """Per-session click counts of the top ``n`` categories, from counts per session that are stored once."""
+    per_session = store(cat.category_stats(_actions(spark, root), keys=("session_id",)), "category-sessions")
+    return cat.clicks_by_session(per_session, cat.top_categories(cat.sum_over_sessions(per_session), n))
 
 
 def top_sessions_per_category(spark: SparkSession, root: str, n: int = 10, out: str | None = None) -> DataFrame:
     """The ``n`` most active sessions of each top category, written and read back."""
-    actions = _actions(spark, root)
-    top = cat.top_categories(cat.category_stats(actions), 10)
-    result = cat.top_sessions_per_category(cat.top_category_session_clicks(actions, top), n)
+    result = cat.top_sessions_per_category(top_category_session_clicks(spark, root), n)
     out = out or fresh_dir(spark, "top10-category-session")
     result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def top_session_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Actions of the sessions ranking among any top category's top sessions, each once, written and read back."""
-    actions = _actions(spark, root)
-    top = cat.top_categories(cat.category_stats(actions), 10)
-    top_sessions = cat.top_sessions_per_category(cat.top_category_session_clicks(actions, top), 10)
+    """Actions of the sessions ranking among any top category's top sessions, each once, written and read back.
+
+    The raw log is cut down to those sessions before its rows are typed.
+    """
+    sessions = top_sessions_per_category(spark, root).select("session_id").distinct()
+    raw = tables.raw_actions(spark, root).join(F.broadcast(sessions), "session_id", "left_semi")
     out = out or fresh_dir(spark, "session-detail")
-    cat.top_session_details(actions, top_sessions).write.mode("errorifexists").parquet(out)
+    ingest.ingest_actions(raw).select(*cat.DETAIL_COLUMNS).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

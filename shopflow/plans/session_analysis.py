@@ -10,19 +10,14 @@ checkpoint folder):
 - ``top10_category_session``: each top category's ten most active sessions
 - ``session_detail``: those sessions' actions
 
-The kept sessions feed several outputs, and so do their actions' counts per
-(session, category); both are written once to the shared checkpoint folder
-(``DataFrame.checkpoint``) and later outputs read those copies instead of
-re-running the typing and joins, so a lost executor costs a re-read, not a
-recomputation from the raw log.  The counts, not the actions, are kept: a
-session has far fewer categories than actions.  The actions of the (at most
-categories x n) top sessions are fetched at the end by a broadcast semi join.
+The task's actions are typed once and stored; the kept sessions and their counts per
+(session, category), which feed several outputs, are checkpointed.  So a lost executor
+costs a re-read, not a recomputation from the raw log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import categories as cat
@@ -30,6 +25,7 @@ from shopflow.operators import ingest
 from shopflow.operators.sessions import sample_sessions, session_aggr_stat
 from shopflow.operators.tasks import load_task
 from shopflow.plans import sessions as plan
+from shopflow.sinks.storage import store
 from shopflow.sinks.versioned import append, tag_task
 from shopflow.sources import tables
 
@@ -45,7 +41,7 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
     raw = tables.raw_actions(spark, root)
     ingest.quarantine_actions(raw).write.mode("append").parquet(f"{out}/action_rejects")
 
-    actions = plan.actions_for_task(raw, params)
+    actions = store(plan.actions_for_task(raw, params), "task-actions")
     kept = plan.kept_sessions(actions, tables.users(spark, root), params).checkpoint()
     details = plan.session_details(actions, kept)
     per_session = cat.category_stats(details, keys=("session_id",)).checkpoint()
@@ -54,15 +50,10 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
     tag_task(sample_sessions(kept, n_sample, seed), task_id).write.mode("append").parquet(
         f"{out}/session_random_extract")
 
-    totals = per_session.groupBy("category_id").agg(
-        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
-    top = cat.top_categories(totals, n_categories).checkpoint()
+    top = cat.top_categories(cat.sum_over_sessions(per_session), n_categories).checkpoint()
     tag_task(top, task_id).write.mode("append").parquet(f"{out}/top10_category")
 
-    clicks = (per_session.where(F.col("click_count") > 0)
-              .join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
-              .select("category_id", "session_id", "click_count"))
-    top_sessions = cat.top_sessions_per_category(clicks, n_sessions).checkpoint()
+    top_sessions = cat.top_sessions_per_category(cat.clicks_by_session(per_session, top), n_sessions).checkpoint()
     tag_task(top_sessions, task_id).write.mode("append").parquet(f"{out}/top10_category_session")
 
     tag_task(cat.top_session_details(actions, top_sessions), task_id).write.mode("append").parquet(

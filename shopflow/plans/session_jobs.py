@@ -16,6 +16,7 @@ from shopflow.operators.filters import filter_any_of, filter_equal, filter_range
 from shopflow.operators.tasks import load_task, task_parameters as expand_tasks
 from shopflow.plans import all_tasks
 from shopflow.plans import sessions as plan
+from shopflow.sinks.storage import store
 from shopflow.sources import tables
 
 
@@ -128,7 +129,7 @@ def sessions_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def sample_sessions(spark: SparkSession, root: str, n: int = 100, seed: int = 42,
                     out: str | None = None) -> DataFrame:
     """A repeatable stratified sample of ``n`` sessions, written as session_random_extract."""
-    sample = ses.sample_sessions(_summaries(spark, root), n, seed)
+    sample = ses.sample_sessions(store(_summaries(spark, root), "session-summaries"), n, seed)
     out = out or fresh_dir(spark, "session-random-extract")
     sample.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

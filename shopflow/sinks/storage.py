@@ -3,7 +3,9 @@ cluster store (HDFS, object stores) the session is configured for."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shopflow.config import fresh_dir
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -29,3 +31,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` (parents included)."""
     fs, jpath = _fs_path(spark, path)
     fs.create(jpath, True).close()
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write rows once to a new folder under the shared checkpoint folder and read them back.
+
+    For rows with several uses: each use reads only the columns it needs, and none of
+    them, nor a lost executor, repeats the work behind the rows.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shopflow.operators import funnel
 from shopflow.plans import ad_jobs, category_jobs, funnel_jobs, product_jobs, session_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -47,6 +48,13 @@ def test_typing_runs_in_generated_code(spark, data_dir):
 
 
 def test_transitions_window_splits_sessions_into_time_chunks(spark, data_dir):
-    plan = _plan(funnel_jobs.page_transitions(spark, f"{data_dir}/sf0.001"))
+    actions = session_jobs.ingest_actions(spark, f"{data_dir}/sf0.001")
+    plan = _plan(funnel.pair_within_chunks(actions))
     windows = [line for line in plan.splitlines() if "Window [lag(" in line]
     assert windows and all("_chunk" in line.split("windowspecdefinition(")[1].split(",")[1] for line in windows)
+
+
+@pytest.mark.parametrize("report", [funnel_jobs.page_transitions, funnel_jobs.page_transition_counts,
+                                    category_jobs.top_category_session_clicks], ids=lambda report: report.__name__)
+def test_reports_of_several_steps_read_stored_rows(spark, data_dir, report):
+    assert "user_visit_action" not in _plan(report(spark, f"{data_dir}/sf0.001"))
