@@ -60,16 +60,21 @@ def _grams(lines: DataFrame) -> DataFrame:
     return lines.select("*", places).withColumn("gram", F.substring("line", F.col("at"), F.lit(ORDER))).drop("at")
 
 
+def _pages(verdict: str) -> Column:
+    """How many pages the lines with a verdict stand for."""
+    return F.sum(F.when(F.col("verdict") == verdict, F.col("pages")).otherwise(0))
+
+
 def gram_weights(lines: DataFrame) -> DataFrame:
     """(gram, weight): log-likelihood difference of a gram's last character, allowed against blocked.
 
-    ``lines`` has ``line`` and ``verdict`` (null: not a training example, but its grams get a
-    weight too).  The probability after a context leans on the one after the context without
-    its first character, the more so the rarer the context.  There are at most
-    ``SYMBOLS ** ORDER`` grams.
+    ``lines`` has ``line``, ``verdict`` (null: not a training example, but its grams get a
+    weight too) and ``pages``, how many pages it stands for.  The probability after a context
+    leans on the one after the context without its first character, the more so the rarer
+    the context.  There are at most ``SYMBOLS ** ORDER`` grams.
     """
     table = _grams(lines).groupBy("gram").agg(
-        *[F.count(F.when(F.col("verdict") == verdict, 1)).alias(verdict) for verdict in (ALLOW, BLOCK)])
+        *[_pages(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)])
     for verdict in (ALLOW, BLOCK):
         chance = F.lit(1.0 / SYMBOLS)
         for size in range(1, ORDER + 1):
@@ -80,13 +85,18 @@ def gram_weights(lines: DataFrame) -> DataFrame:
     return table.select("gram", (F.log(f"p_{ALLOW}") - F.log(f"p_{BLOCK}")).alias("weight"))
 
 
+def _scores(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``score``, the mean weight of a line's grams."""
+    grams = _grams(lines).join(F.broadcast(weights.checkpoint()), "gram")
+    return grams.groupBy("line", "verdict", "pages").agg(F.avg("weight").alias("score"))
+
+
 def _calibrate(scores: DataFrame) -> float:
-    """The threshold that separates allowed from blocked lines best, each side weighing the same.
+    """The threshold that separates allowed from blocked pages best, each side weighing the same.
 
     Only a histogram of the scores reaches the driver.
     """
-    bars = scores.groupBy(F.round("score", 2).alias("at")).agg(
-        F.count(F.when(F.col("verdict") == ALLOW, 1)).alias("good"), F.count(F.when(F.col("verdict") == BLOCK, 1)).alias("bad"))
+    bars = scores.groupBy(F.round("score", 2).alias("at")).agg(_pages(ALLOW).alias("good"), _pages(BLOCK).alias("bad"))
     rows = sorted(bars.collect())
     good, bad = sum(row["good"] for row in rows), sum(row["bad"] for row in rows)
     if not good or not bad:
@@ -103,25 +113,23 @@ def _calibrate(scores: DataFrame) -> float:
 def judge(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to the pages.
 
-    ``rule`` and ``score`` are null where the other one decides.  A fifth of the URLs that
-    rules decide serves to calibrate the threshold.  If rules allow or block none, all
-    other URLs with a score of 0 or more are allowed.  Null URLs are judged as empty ones.
+    ``rule`` and ``score`` are null where the other one decides.  The models learn from every
+    page that rules decide.  The threshold is calibrated on a fifth of the different URLs
+    (digits taken as equal), scored by models that have not seen them.  If rules allow or
+    block none, all other URLs with a score of 0 or more are allowed.  Null URLs are judged
+    as empty ones.
     """
     fresh = ["host", "path", "rule", "verdict", "score"]
     host, path = split_url(F.col(url))
     ready = pages.drop(*fresh).withColumns({"host": host, "path": path})
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ready = ready.withColumns({"rule": rule, "decided": verdict, "line": _line(F.col(url))})
-    # equal URLs are judged once
-    lines = ready.select("line", F.col("decided").alias("verdict")).distinct().withColumn("held", F.pmod(F.xxhash64("line"), F.lit(5)) == 0)
-    learned = lines.withColumn("verdict", F.when(~F.col("held"), F.col("verdict")))
-    weights = gram_weights(learned).checkpoint()
-    judged = lines.where(F.col("held") | F.col("verdict").isNull())
-    scores = (
-        _grams(judged).join(F.broadcast(weights), "gram").groupBy("line", "verdict").agg(F.avg("weight").alias("score")).checkpoint()
-    )
-    threshold = _calibrate(scores.where(F.col("verdict").isNotNull()))
-    rest = scores.where(F.col("verdict").isNull()).select("line", "score")
+    # URLs that the models read alike are scored once, but count as often as there are pages
+    lines = ready.groupBy("line", F.col("decided").alias("verdict")).agg(F.count("*").alias("pages"))
+    lines = lines.withColumn("held", F.pmod(F.xxhash64("line"), F.lit(5)) == 0).checkpoint()
+    unheld = lines.withColumn("verdict", F.when(~F.col("held"), F.col("verdict")))
+    threshold = _calibrate(_scores(lines.where(F.col("held") & F.col("verdict").isNotNull()), gram_weights(unheld)))
+    rest = _scores(lines.where(F.col("verdict").isNull()), gram_weights(lines)).select("line", "score")
     guess = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK)
     return (
         ready.join(rest, "line", "left").withColumn("score", F.when(F.col("rule").isNull(), F.col("score")))
