@@ -27,8 +27,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Anything with a digit may be an identifier.
+# Anything with a digit may be an identifier, or a group of one that is written with spaces.
 IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+GROUP_GAPS = (" ", " - ")
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 ROUNDS = 3
 LEAST_SEEDS = 3
@@ -55,6 +56,25 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _join_groups(found: DataFrame, key: list[str]) -> DataFrame:
+    """Make one identifier of groups of digits that follow each other, such as ``(030) 123 45-67``.
+
+    The first group may have letters; a group that ends in a comma or the like is the last.
+    """
+    order = Window.partitionBy(*key).orderBy("start", "end")
+    follows = (
+        (F.col("kind") == "other") & (F.lag("kind").over(order) == "other")
+        & (F.lag("end").over(order) + F.col("gap") == F.col("start")) & F.col("before").isin(*GROUP_GAPS)
+        & F.lag("value").over(order).rlike(r"[0-9)-]$") & F.col("value").rlike(r"^[(-]*+[0-9][^\p{L}]*+$")
+    )
+    number = F.sum(F.when(follows, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    groups = F.array_sort(F.collect_list(F.struct("start", "value")))
+    return found.withColumn("number", number).groupBy(*key, "number").agg(
+        F.first("kind").alias("kind"), F.min("start").alias("start"), F.max("end").alias("end"),
+        F.array_join(F.transform(groups, lambda group: group["value"]), " ").alias("value"),
+        F.min_by("context", "start").alias("context"))
+
+
 def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Every valid base entity and every other identifier, with its place and the two words before it.
 
@@ -93,11 +113,9 @@ def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         | F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False))
     )
     context = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
-    return (
-        placed.withColumn("touches", touches).where(base | ~F.col("touches"))
-        .select(*key, F.when(base, F.col("kind")).alias("kind"), "start", "end", "value",
-                F.when(context != "", F.regexp_replace(context, r"\s+", " ")).alias("context"))
-    )
+    context = F.when(context != "", F.regexp_replace(context, r"\s+", " "))
+    kept = placed.withColumns({"touches": touches, "context": context}).where(base | ~F.col("touches"))
+    return _join_groups(kept, key).select(*key, F.when(base, F.col("kind")).alias("kind"), "start", "end", "value", "context")
 
 
 def score_patterns(found: DataFrame, rounds: int = ROUNDS, least: int = LEAST_SEEDS) -> DataFrame:
