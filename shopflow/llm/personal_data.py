@@ -29,7 +29,9 @@ PATTERNS = {
 }
 # Anything with a digit may be an identifier, or a group of one that is written with spaces.
 IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-GROUP_GAPS = (" ", " - ")
+# Stands for earlier identifiers in a context; no other word there has a digit.
+EARLIER = "0"
+GROUP_GAPS = (f"{EARLIER} ", f"{EARLIER} - ")
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 ROUNDS = 3
 LEAST_SEEDS = 3
@@ -37,11 +39,11 @@ CONFIDENCE = 0.8
 
 
 def _found(text: Column, kind: str, pattern: str, possible: Column) -> Column:
-    """All matches of a pattern: kind, ordinal, length of the text since the last match, context, and the match."""
+    """All matches of a pattern: kind, ordinal, length of the text since the last match, the end of that text, and the match."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     rows = F.transform(pairs, lambda pair, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("i"), F.length(pair["gap"]).alias("gap"),
-        F.right(pair["gap"], F.lit(60)).alias("before"), pair["value"].alias("value")))
+        F.right(F.concat(F.when(i > 0, EARLIER).otherwise(""), pair["gap"]), F.lit(60)).alias("before"), pair["value"].alias("value")))
     return F.when(possible, F.filter(rows, lambda row: row["value"].isNotNull()))
 
 
@@ -76,10 +78,12 @@ def _join_groups(found: DataFrame, key: list[str]) -> DataFrame:
 
 
 def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Every valid base entity and every other identifier, with its place and the two words before it.
+    """Every valid base entity and every other identifier, with its place and the words before it.
 
     Columns: ``id`` and ``hash`` of the document, ``kind`` (null for identifiers that touch
-    no base entity), ``start``, ``end``, ``value`` and ``context``.
+    no base entity), ``start``, ``end``, ``value`` and ``context``: the last
+    two words before it, or one at the beginning of a text.  Identifiers in a row count as one
+    word there, ``0``, whatever they are.  The context is null if no other word comes before.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     digit = value.rlike("[0-9]")
@@ -98,9 +102,17 @@ def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         .select(*key, F.inline(F.concat(*[F.coalesce(part, empty) for part in found])))
         .distinct()  # equal rows of a table have the same matches
     )
-    so_far = Window.partitionBy(*key, "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*key, "kind").orderBy("i")
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    marked = F.regexp_replace("before", r"(?:[^\s0-9@]*+[0-9@]\S*+\s*+)++", f"{EARLIER} ")
+    words = F.lower(F.regexp_replace(F.regexp_extract(marked, r"((?:\S++\s++)?\S++)\s*+$", 1), r"\s+", " "))
+    word = F.regexp_extract("words", rf"([^\s{EARLIER}]\S*)(?: {EARLIER})?$", 1)
+    # behind an identifier, the word before the whole row of identifiers counts
+    row_word = F.last(F.when(word != "", word), ignorenulls=True).over(earlier)
+    context = F.when(F.col("words") == EARLIER, F.concat(row_word, F.lit(f" {EARLIER}"))).when(F.col("words") != "", F.col("words"))
     placed = (
-        rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
+        rows.withColumn("words", words).withColumn("context", context)
+        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
         .where(_valid(F.col("kind"), F.col("value")))
     )
@@ -112,9 +124,7 @@ def occurrences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         F.coalesce(F.max(F.when(base, F.col("end"))).over(before) > F.col("start"), F.lit(False))
         | F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False))
     )
-    context = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s*$", 1))
-    context = F.when(context != "", F.regexp_replace(context, r"\s+", " "))
-    kept = placed.withColumns({"touches": touches, "context": context}).where(base | ~F.col("touches"))
+    kept = placed.withColumn("touches", touches).where(base | ~F.col("touches"))
     return _join_groups(kept, key).select(*key, F.when(base, F.col("kind")).alias("kind"), "start", "end", "value", "context")
 
 
