@@ -8,6 +8,7 @@ Around each hit the two texts are laid side by side and compared token by token.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,18 @@ def _tokens(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     return found.hash[kept], found.doc[kept]
 
 
+def _overlapping(texts: pa.Array, shared: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of all pieces; where a text is cut, the next piece begins with the last ``shared`` tokens before the cut."""
+    tokens, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for piece in pieces(texts):
+        fresh = _tokens(piece)
+        tokens, owner = np.concatenate([tokens, fresh[0]]), np.concatenate([owner, fresh[1]])
+        yield tokens, owner
+        tokens, owner = tokens[-shared:], owner[-shared:]
+        kept = (owner == piece.docs[-1]) & piece.unfinished
+        tokens, owner = tokens[kept], owner[kept]
+
+
 def _seeds(tokens: np.ndarray, mask: str, number: int) -> np.ndarray:
     """Hash under one mask at every position where the mask fits."""
     count = len(tokens) - len(mask) + 1
@@ -153,8 +166,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 
         def compute(texts: pa.Array, shared=shared) -> list:
             hits: list[set[str]] = [set() for _ in range(len(texts))]
-            for piece in pieces(texts):
-                tokens, owner = _tokens(piece)
+            for tokens, owner in _overlapping(texts, length + SPAN):
                 for row, item in zip(*overlaps(tokens, owner, shared.value, length, similarity)):
                     hits[row].add(shared.value.item_ids[item])
             return [pa.array([sorted(hit) for hit in hits], pa.list_(pa.string()))]
