@@ -57,8 +57,14 @@ def padded(text: Column) -> Column:
     return F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit("  "))
 
 
-def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
-    """The bytes of a text column without nulls, in order, in pieces of about ``size`` bytes at most."""
+def pieces(
+    texts: pa.Array, size: int = PIECE_BYTES, cut: Callable[[np.ndarray, int, int, int], int] | None = None
+) -> Iterator[Piece]:
+    """The bytes of a text column without nulls, in order, in pieces of about ``size`` bytes at most.
+
+    ``cut`` chooses where to cut a longer text (default: at a single space between two words).
+    """
+    cut = cut or _word_gap
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
@@ -70,7 +76,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
     begin, starts, docs = offsets[0], [], []
     for doc, (low, high) in enumerate(zip(offsets, offsets[1:])):
         while low < high:
-            end = high if high - low <= size else _word_gap(data, low, low + size, high)
+            end = high if high - low <= size else cut(data, low, low + size, high)
             if starts and end - begin > size:
                 yield Piece(data[begin:low], np.array(starts) - begin, np.array(docs), docs[-1] == doc)
                 begin, starts, docs = low, [], []
@@ -111,10 +117,23 @@ class Words:
         return _finish((self._sums[np.minimum(self.start + length, self.end)] - self._sums[self.start]) * self._places)
 
 
-def words(piece: Piece, lower: bool = False) -> Words:
-    """Find and hash the words of a piece.  ``lower`` folds A-Z."""
+def cut_at(classes: np.ndarray) -> Callable[[np.ndarray, int, int, int], int]:
+    """A rule for ``pieces``: cut a text at the last byte of class ``SPACE`` before the limit, else at the first one after it."""
+
+    def cut(data: np.ndarray, low: int, high: int, end: int) -> int:
+        for first, last, pick in ((low + 1, high, -1), (high, end, 0)):
+            gaps = np.flatnonzero(classes[data[first:last]] == SPACE)
+            if len(gaps):
+                return first + int(gaps[pick])
+        return end
+
+    return cut
+
+
+def words(piece: Piece, lower: bool = False, classes: np.ndarray = BYTE_CLASS) -> Words:
+    """Find and hash the words of a piece: runs of bytes of one class other than ``SPACE``.  ``lower`` folds A-Z."""
     data = LOWER[piece.data] if lower else piece.data
-    kind = BYTE_CLASS[data]
+    kind = classes[data]
     edges = np.flatnonzero(np.diff(kind, prepend=-1, append=-1))
     start, end = edges[:-1], edges[1:]
     kept = kind[start] != SPACE
@@ -149,6 +168,15 @@ def _finish(raw: np.ndarray) -> np.ndarray:
     return raw ^ (raw >> np.uint64(29))
 
 
+def texts_at(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte ranges of UTF-8 ``data`` as strings."""
+    size = end - start
+    offsets = np.zeros(len(size) + 1, np.int32)
+    np.cumsum(size, out=offsets[1:])
+    taken = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+    return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(taken)))
+
+
 def add_text_columns(
     docs: DataFrame, text: Column, added: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None
 ) -> DataFrame:

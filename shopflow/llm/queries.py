@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, language_mixture, personal_data, quality, secret_scan, simhash_trie, source_mixing, spot_signatures, toxicity, url_filter
+from shopflow.llm import collocations, decontamination, language_mixture, personal_data, quality, secret_scan, simhash_trie, source_mixing, spot_signatures, toxicity, url_filter
 from shopflow.llm.spans import count_kind, only_kinds, spans_text
 
 
@@ -88,3 +88,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to keep by their URL."""
     return url_filter.judge(table(spark, root, "pages").select("page_id", "url")).drop("url")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, root, "documents"))
