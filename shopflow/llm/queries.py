@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import collocations, decontamination, language_mixture, personal_data, quality, secret_scan, simhash_trie, source_mixing, spot_signatures, toxicity, url_filter
+from shopflow.llm import (
+    collocations, decontamination, divergence_rules, language_mixture, personal_data, quality, secret_scan, simhash_trie,
+    source_divergence, source_mixing, spot_signatures, toxicity, url_filter,
+)
 from shopflow.llm.spans import count_kind, only_kinds, spans_text
 
 
@@ -93,3 +96,16 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of every language whose words belong together most."""
     return collocations.collocations(table(spark, root, "documents"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of all sources lie apart, and which terms set each one off."""
+    return source_divergence.divergence(table(spark, root, "documents"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are running text, with the counts behind the verdict."""
+    docs = table(spark, root, "documents")
+    found = divergence_rules.judge(docs, divergence_rules.train(docs), keep=["doc_id"])
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[name for name in found.columns if name not in first])
