@@ -12,13 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings applied by ``configure``: UTC session time, and adaptive execution
-# with partition coalescing and skew-join splitting.
+# Settings applied by ``configure``: UTC session time, adaptive execution with
+# partition coalescing and skew-join splitting, and small Arrow batches, because
+# every running task holds some of them outside the JVM heap.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
