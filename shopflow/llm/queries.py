@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.config import configure
 from shopflow.llm import (
     collocations, decontamination, divergence_rules, language_mixture, personal_data, quality, secret_scan, simhash_trie,
     source_divergence, source_mixing, spot_signatures, toxicity, url_filter,
@@ -95,7 +96,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of every language whose words belong together most."""
-    return collocations.collocations(table(spark, root, "documents"))
+    return collocations.collocations(table(configure(spark), root, "documents"))
 
 
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
