@@ -27,10 +27,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path`` (parents included)."""
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file at ``path`` (parents included); other readers see it with all its ``text`` or not at all."""
     fs, jpath = _fs_path(spark, path)
-    fs.create(jpath, True).close()
+    folder, _, name = path.rpartition("/")
+    draft = _fs_path(spark, f"{folder}/.draft-{name}")[1]
+    stream = fs.create(draft, True)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if not fs.rename(draft, jpath):
+        raise OSError(f"could not create {path}")
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller created in this run."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:

@@ -8,12 +8,13 @@ against stored tables, each a ``VersionedTable`` whose versions are batch ids:
 2. set malformed messages aside and drop clicks of users banned so far;
 3. add the accepted clicks to the daily user and ad totals, and ban every
    user whose total for some (day, ad) now passes the threshold;
-4. add them to the daily province, city and ad totals (an upsert of the
-   changed keys) and recompute the leaders of each touched (day, province)
-   from the merged totals, replacing those groups;
+4. add them to the daily province, city and ad totals and recompute the leaders
+   of each touched (day, province) from the merged totals, replacing those groups;
 5. add them to the per-minute trend, keeping the last hour;
 6. write the job's commit marker for the batch, last.
 
+Daily tables are stored by date: a batch reads and writes only the dates of its clicks.
+
 Readers and a restarted job only trust versions up to the last committed
 batch, so a batch that died half way is redone from the same inputs, and a
 batch that was committed is never counted twice.
@@ -30,7 +31,8 @@ from pyspark.sql import types as T
 
 from shopflow.operators import ads
 from shopflow.sinks import storage
-from shopflow.sinks.versioned import VersionedTable, replace_groups, upsert
+from shopflow.sinks.versioned import VersionedTable, add_counts, replace_groups
+from shopflow.streaming.batches import for_each_batch
 
 USER_AD_COUNTS = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType()),
@@ -54,18 +56,15 @@ REJECTS = T.StructType([
 
 TREND_KEYS = ("date", "hour", "minute", "ad_id")
 
+# Versions that a stored stream table keeps: those of a batch under way, of the last one, and one more for slow readers.
+KEEP = 3
+
 
 def _add_counts(stored: DataFrame, batch: DataFrame, keys) -> DataFrame:
     both = stored.select(*keys, "click_count").unionByName(batch.select(*keys, "click_count"))
     return both.groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
 
 
-def _changed_totals(stored: DataFrame, batch: DataFrame, keys) -> DataFrame:
-    """New totals of the keys ``batch`` touches: stored count plus batch count."""
-    touched = stored.join(batch.select(*keys), list(keys), "left_semi")
-    return _add_counts(touched, batch, keys)
-
-
 def trend_last_hour(trend: DataFrame) -> DataFrame:
     """The stored minute counts of the 60 buckets ending with the latest one."""
     bucket = F.to_timestamp(F.format_string("%s %s:%s:00", F.col("date").cast("string"), "hour", "minute"))
@@ -86,12 +85,12 @@ class AdClickStreamJob:
 
     def __post_init__(self):
         r = self.root.rstrip("/")
-        self.user_counts = VersionedTable(self.spark, f"{r}/ad_user_click_count", USER_AD_COUNTS)
-        self.blacklist = VersionedTable(self.spark, f"{r}/ad_blacklist", BLACKLIST)
-        self.ad_stat = VersionedTable(self.spark, f"{r}/ad_stat", AD_STAT)
-        self.trend = VersionedTable(self.spark, f"{r}/ad_click_trend", TREND)
+        self.user_counts = VersionedTable(self.spark, f"{r}/ad_user_click_count", USER_AD_COUNTS, by="date", keep=KEEP)
+        self.blacklist = VersionedTable(self.spark, f"{r}/ad_blacklist", BLACKLIST, keep=KEEP)
+        self.ad_stat = VersionedTable(self.spark, f"{r}/ad_stat", AD_STAT, by="date", keep=KEEP)
+        self.trend = VersionedTable(self.spark, f"{r}/ad_click_trend", TREND, keep=KEEP)
         self.rejects = VersionedTable(self.spark, f"{r}/ad_click_rejects", REJECTS)
-        self.province_top = VersionedTable(self.spark, f"{r}/ad_province_top3", PROVINCE_TOP)
+        self.province_top = VersionedTable(self.spark, f"{r}/ad_province_top3", PROVINCE_TOP, by="date", keep=KEEP)
         self.commits = f"{r}/_batches"
 
     def committed_batches(self) -> list[int]:
@@ -142,23 +141,17 @@ class AdClickStreamJob:
         storage.touch(self.spark, f"{self.commits}/{batch_id}")
 
     def _update_blacklist(self, accepted: DataFrame, banned: DataFrame, batch_day, last, batch_id: int) -> None:
-        totals = _add_counts(self.user_counts.read(at_most=last), ads.ad_user_daily_counts(accepted),
-                             ads.USER_AD_KEYS)
-        self.user_counts.write(totals, batch_id)
-        totals = self.user_counts.read(batch_id)
+        days = add_counts(self.user_counts, ads.ad_user_daily_counts(accepted), ads.USER_AD_KEYS, batch_id, last)
+        totals = self.user_counts.read(batch_id, parts=days)
         offenders = ads.abusive_users(totals, self.threshold).join(banned, "user_id", "left_anti")
         new_bans = offenders.select("user_id", F.lit(batch_day).cast("date").alias("banned_on"))
         self.blacklist.write(banned.unionByName(new_bans), batch_id)
 
     def _update_ad_stat(self, accepted: DataFrame, last, batch_id: int) -> None:
-        batch_stat = ads.ad_stat(accepted)
-        stored = self.ad_stat.read(at_most=last)
-        changed = _changed_totals(stored, batch_stat, ads.AD_STAT_KEYS)
-        upsert(self.ad_stat, changed, ads.AD_STAT_KEYS, batch_id, stored=stored)
-        merged = self.ad_stat.read(batch_id)
-        touched = batch_stat.select("date", "province").distinct()
-        leaders = ads.province_top_ads(merged.join(touched, ["date", "province"], "left_semi"), self.top_n)
-        replace_groups(self.province_top, leaders, ["date", "province"], batch_id, self.province_top.read(at_most=last))
+        days = add_counts(self.ad_stat, ads.ad_stat(accepted), ads.AD_STAT_KEYS, batch_id, last)
+        group = ["date", "province"]
+        changed = self.ad_stat.read(batch_id, parts=days).join(accepted.select(*group).distinct(), group, "left_semi")
+        replace_groups(self.province_top, ads.province_top_ads(changed, self.top_n), group, batch_id, last)
 
     def _update_trend(self, accepted: DataFrame, last, batch_id: int) -> None:
         trend = _add_counts(self.trend.read(at_most=last), ads.minute_trend(accepted), TREND_KEYS)
@@ -166,13 +159,7 @@ class AdClickStreamJob:
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query over a raw message stream; returns the running query."""
-        trigger = trigger or {"processingTime": "2 seconds"}
-        return (
-            messages.writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        return for_each_batch(messages, self.process_batch, checkpoint, trigger, mode="append")
 
     # Stored results, as of the last committed batch.
     def read_ad_stat(self) -> DataFrame:

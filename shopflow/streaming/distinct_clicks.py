@@ -15,17 +15,19 @@ CLICK = ("ts", "province", "city", "user_id", "ad_id")
 def start_distinct_clicks(messages: DataFrame, accepted: VersionedTable, checkpoint: str, trigger: dict | None = None):
     """Store every click once, with offset and arrival time of its first message.
 
-    Messages must come in the order of their offsets.  Streaming state keeps the first
-    message of each click, however old.  A micro-batch gets the clicks it touches; those
-    whose first message is later than all stored ones are new, and become its part of
-    ``accepted``.  A batch that runs again after a stop writes the same part again.
+    The first message is the one read in the earliest micro-batch, and in it the one with
+    the lowest offset.  Streaming state keeps it with the time of its batch, however old.
+    A click that a batch touches is new if its first message was read in that same batch;
+    the new ones become the batch's part of ``accepted``.  Neither stored clicks nor the
+    numbering of offsets matter, so the topic may have any number of partitions.  A batch
+    that runs again after a stop keeps its time and writes the same part again.
     """
-    first = F.min(F.struct("log_offset", "arrival_time")).alias("first")
-    firsts = ads.parse_ad_clicks(messages).groupBy(*CLICK).agg(first)
+    clicks = ads.parse_ad_clicks(messages).withColumn("read_at", F.current_timestamp())
+    first = F.min(F.struct("read_at", "log_offset", "arrival_time")).alias("first")
+    firsts = clicks.groupBy(*CLICK).agg(first, F.max("read_at").alias("read_at"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        stored = accepted.read_parts(at_most=batch_id - 1).agg(F.max("log_offset")).first()[0]
-        new = batch.select("first.*", *CLICK, F.to_date("ts").alias("date"))
-        accepted.write(new if stored is None else new.where(F.col("log_offset") > stored), batch_id)
+        new = batch.where("first.read_at = read_at")
+        accepted.write(new.select("first.log_offset", "first.arrival_time", *CLICK, F.to_date("ts").alias("date")), batch_id)
 
     return for_each_batch(firsts, step, checkpoint, trigger)

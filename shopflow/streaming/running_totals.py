@@ -3,9 +3,10 @@
 Counting keyed totals is Spark's own stateful streaming aggregation: the state
 store keeps the running count of every key, update mode hands each micro-batch
 only the keys it changed, and a ``foreachBatch`` sink merges those into the
-stored table as a new version named by the batch id.  The checkpoint restores both
-the source offsets and the state after a restart; merging the totals of a replayed
-batch again changes nothing.
+stored table as a new version named by the batch id.  Daily totals are stored by
+date, so a batch reads and writes only the dates it touches.  The checkpoint restores
+both the source offsets and the state after a restart; merging the totals of a
+replayed batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import types as T
 
 from shopflow.operators import ads
 from shopflow.sinks.versioned import VersionedTable, increment, replace_groups, upsert
-from shopflow.streaming.ad_click_job import AD_STAT, PROVINCE_TOP, TREND, USER_AD_COUNTS
-from shopflow.streaming.batches import for_each_batch
+from shopflow.streaming.ad_click_job import AD_STAT, KEEP, PROVINCE_TOP, TREND, USER_AD_COUNTS, trend_last_hour
+from shopflow.streaming.batches import for_each_batch, slots_in_state
 
 
 def start_user_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
@@ -58,54 +59,62 @@ def start_ad_stat(messages: DataFrame, table: VersionedTable, checkpoint: str, t
     return for_each_batch(counts, step, checkpoint, trigger)
 
 
-def start_province_top_ads(messages: DataFrame, totals: VersionedTable, leaders: VersionedTable, checkpoint: str,
-                           n: int = 3, trigger: dict | None = None):
-    """After each micro-batch, re-rank the touched (date, province) groups from the merged totals.
+def start_province_top_ads(messages: DataFrame, leaders: VersionedTable, checkpoint: str, n: int = 3,
+                           trigger: dict | None = None):
+    """After each micro-batch, re-rank the leading ads of every (date, province) that it touched.
 
-    Streaming state counts (date, province, ad); each batch's changed totals
-    are upserted into ``totals``, and the leaders of every touched group are
-    recomputed from the merged table and replace that group's stored rows.
+    Streaming state counts (date, province, ad), and a batch gets the running totals of the
+    ads it touched.  Counts only grow, so an ad that leads now either led before or is among
+    those: the stored leaders and the batch's totals are all that ranking needs.
     """
     clicks = ads.parse_ad_clicks(messages)
     counts = clicks.groupBy("date", "province", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-    keys = ["date", "province", "ad_id"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        upsert(totals, batch, keys, batch_id)
-        merged = totals.read(batch_id)
-        touched = batch.select("date", "province").distinct()
-        changed = merged.join(touched, ["date", "province"], "left_semi")
-        replace_groups(leaders, ads.province_top_ads(changed, n), ["date", "province"], batch_id)
+        group = ["date", "province"]
+        before = leaders.read(parts=leaders.touched(batch)).join(batch.select(*group).distinct(), group, "left_semi")
+        others = before.join(batch, [*group, "ad_id"], "left_anti")
+        replace_groups(leaders, ads.province_top_ads(others.unionByName(batch), n), group, batch_id)
 
     return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def start_ad_click_trend(messages: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
-    """Keep per-minute click counts per ad in streaming state and upsert the changed minutes."""
-    clicks = ads.parse_ad_clicks(messages)
-    counts = clicks.groupBy(F.date_trunc("minute", "ts").alias("bucket"), "ad_id").agg(
-        F.count(F.lit(1)).alias("click_count"))
+    """Keep clicks per minute and ad for the hour up to the latest click.
+
+    A minute that has fallen out of that hour never comes back, so a watermark of an hour
+    evicts it from the streaming state, and it leaves the table as well.  Late clicks within
+    the hour still count.
+    """
+    clicks = ads.parse_ad_clicks(messages).withWatermark("ts", "60 minutes")
+    counts = clicks.groupBy(F.window("ts", "1 minute"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     keys = ["date", "hour", "minute", "ad_id"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date("bucket").alias("date"), F.date_format("bucket", "HH").alias("hour"),
-                            F.date_format("bucket", "mm").alias("minute"), "ad_id", "click_count")
-        upsert(table, rows, keys, batch_id)
+        bucket = F.col("window.start")
+        rows = batch.select(F.to_date(bucket).alias("date"), F.date_format(bucket, "HH").alias("hour"),
+                            F.date_format(bucket, "mm").alias("minute"), "ad_id", "click_count")
+        stored = table.read().join(rows, keys, "left_anti")
+        table.write(trend_last_hour(stored.unionByName(rows)), batch_id)
 
     return for_each_batch(counts, step, checkpoint, trigger)
 
 
 def start_sliding_ad_counts(messages: DataFrame, table: VersionedTable, checkpoint: str, slide_s: int = 10,
-                            trigger: dict | None = None):
+                            trigger: dict | None = None, lateness: str | None = None):
     """Keep clicks per (slide-wide slot of click time, ad) in streaming state, upserting changed slots.
 
     Sliding windows overlap ``length/slide`` times (360 for an hour sliding
     every ten seconds); keeping one count per slot instead of per window keeps
     the state and the per-batch work that much smaller.  ``sliding_ad_counts``
     derives the windows from the stored slots.
+
+    With ``lateness`` (for example ``"2 hours"``) a slot leaves the state once it is that
+    much older than the latest click, and clicks that come later still are dropped; without
+    it every late click counts.  Stored slots stay, by day.
     """
     clicks = ads.parse_ad_clicks(messages)
-    counts = ads.slot_counts(clicks, "ts", "ad_id", slide_s)
+    counts = slots_in_state(clicks, "ts", "ad_id", slide_s, lateness)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         upsert(table, batch, ["slot", "ad_id"], batch_id)
@@ -118,6 +127,8 @@ def sliding_ad_counts(slots: DataFrame, length_s: int = 3600, slide_s: int = 10)
     return ads.windows_from_slots(slots, "ad_id", length_s, slide_s, "click_count")
 
 
+# Ten-second slots in a day; stored slot counts are kept in parts of a day.
+SLOTS_A_DAY = 8640
 AD_SLOT_COUNTS = T.StructType([
     T.StructField("slot", T.LongType()), T.StructField("ad_id", T.LongType()),
     T.StructField("slot_count", T.LongType())])
@@ -127,10 +138,9 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
     """Stored tables of the running-total streams under ``root``."""
     r = root.rstrip("/")
     return {
-        "ad_user_click_count": VersionedTable(spark, f"{r}/ad_user_click_count", USER_AD_COUNTS),
-        "ad_stat": VersionedTable(spark, f"{r}/ad_stat", AD_STAT),
-        "ad_province_totals": VersionedTable(spark, f"{r}/ad_province_totals", PROVINCE_TOP),
-        "ad_province_top3": VersionedTable(spark, f"{r}/ad_province_top3", PROVINCE_TOP),
-        "ad_click_trend": VersionedTable(spark, f"{r}/ad_click_trend", TREND),
-        "ad_slot_counts": VersionedTable(spark, f"{r}/ad_slot_counts", AD_SLOT_COUNTS),
+        "ad_user_click_count": VersionedTable(spark, f"{r}/ad_user_click_count", USER_AD_COUNTS, by="date", keep=KEEP),
+        "ad_stat": VersionedTable(spark, f"{r}/ad_stat", AD_STAT, by="date", keep=KEEP),
+        "ad_province_top3": VersionedTable(spark, f"{r}/ad_province_top3", PROVINCE_TOP, by="date", keep=KEEP),
+        "ad_click_trend": VersionedTable(spark, f"{r}/ad_click_trend", TREND, keep=KEEP),
+        "ad_slot_counts": VersionedTable(spark, f"{r}/ad_slot_counts", AD_SLOT_COUNTS, by=f"slot div {SLOTS_A_DAY}", keep=KEEP),
     }

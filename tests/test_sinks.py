@@ -96,3 +96,55 @@ def test_raw_json_lines_type_like_parquet(spark, scratch):
     raw.write.json(f"{scratch}/raw")
     back = files.read_raw_actions_json(spark, f"{scratch}/raw")
     assert _rows(ingest_actions(back)) == _rows(ingest_actions(raw))
+
+
+DAILY = "date date, k string, click_count long"
+
+
+def _files(spark, table):
+    """Data files below a table's root with their modification times."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table.root}/data")
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = {}
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName().startswith("part-"):
+            files[status.getPath().toString().partition("/data/")[2]] = status.getModificationTime()
+    return files
+
+
+def test_a_batch_writes_only_its_dates(spark, scratch):
+    d1, d2, d3 = (dt.date(2026, 3, d) for d in (1, 2, 3))
+    table = VersionedTable(spark, scratch, spark.createDataFrame([], DAILY).schema, by="date")
+    table.write(spark.createDataFrame([(d1, "a", 1), (d2, "a", 2), (d2, "b", 3)], DAILY), 0)
+    before = _files(spark, table)
+    upsert(table, spark.createDataFrame([(d2, "b", 9), (d3, "c", 1)], DAILY), ["date", "k"], 1)
+    after = _files(spark, table)
+    assert before.items() <= after.items()
+    assert {name.partition("part=")[2].partition("/")[0] for name in after.keys() - before.keys()} == {"2026-03-02", "2026-03-03"}
+    assert _rows(table.read()) == [(d1, "a", 1), (d2, "a", 2), (d2, "b", 9), (d3, "c", 1)]
+    assert _rows(table.read(parts=["2026-03-02", "2026-03-09"])) == [(d2, "a", 2), (d2, "b", 9)]
+    assert _rows(table.read(0)) == [(d1, "a", 1), (d2, "a", 2), (d2, "b", 3)]
+    # a batch without rows, and one on top of an older version
+    assert increment(table, spark.createDataFrame([], DAILY), ["date", "k"], 2)
+    upsert(table, spark.createDataFrame([(d1, "a", 5)], DAILY), ["date", "k"], 3, at_most=0)
+    assert _rows(table.read(2)) == _rows(table.read(1))
+    assert _rows(table.read(3)) == [(d1, "a", 5), (d2, "a", 2), (d2, "b", 3)]
+
+
+def test_old_versions_are_removed_with_what_only_they_use(spark, scratch):
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    schema = spark.createDataFrame([], DAILY).schema
+    earlier = VersionedTable(spark, scratch, schema, by="date")
+    earlier.write(spark.createDataFrame([(d1, "a", 1)], DAILY), 0)
+    table = VersionedTable(spark, scratch, schema, by="date", keep=2)
+    increment(table, spark.createDataFrame([(d1, "a", 1), (d2, "b", 1)], DAILY), ["date", "k"], 1)
+    for version in range(2, 6):
+        increment(table, spark.createDataFrame([(d2, "b", 1)], DAILY), ["date", "k"], version)
+    # what another writer stored stays
+    assert table.versions() == [0, 4, 5]
+    assert _rows(table.read()) == [(d1, "a", 2), (d2, "b", 5)]
+    assert _rows(table.read(4)) == [(d1, "a", 2), (d2, "b", 4)]
+    folders = {name.rpartition("/")[0][:12] + name.partition("part=")[2][:10] for name in _files(spark, table)}
+    assert folders == {"0000000000002026-03-01", "0000000000012026-03-01", "0000000000042026-03-02", "0000000000052026-03-02"}

@@ -8,6 +8,8 @@ from shopflow.operators import ads
 from shopflow.sinks import storage
 from shopflow.streaming import running_totals as rt
 from shopflow.streaming.ad_click_job import AdClickStreamJob
+from shopflow.streaming.blacklist import accepted_clicks_table
+from shopflow.streaming.distinct_clicks import start_distinct_clicks
 from shopflow.streaming.sources import message_files
 from tests.test_ads import _clicks_for_blacklist
 
@@ -116,3 +118,60 @@ def test_lateness_bound_drops_late_arrivals(spark, scratch):
     _run(rt.start_ad_stat(message_files(spark, landing), table, f"{scratch}/checkpoint", ONCE, lateness="1 hour"))
     got = {r["date"]: r["click_count"] for r in table.read().collect()}
     assert got == {dt.date(2026, 3, 1): 1, dt.date(2026, 3, 2): 2}
+
+
+def _made_up_clicks(spark, count=600):
+    """Made-up clicks of three hours and two days, some of them late, over four arrival days and two topic partitions."""
+    import random
+
+    from tests.rows import log_df
+
+    source = random.Random(8)
+    start = int(dt.datetime(2026, 3, 2, 22, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows, offsets = [], [0, 0]
+    for i in range(count):
+        day, partition = 1 + 4 * i // count, source.randrange(2)
+        click = start + source.randrange(3 * 3600) * 1000
+        text = rows[source.randrange(len(rows))][3] if i % 7 == 6 else f"{click} P{source.randrange(2)} C {i} {source.randrange(6)}"
+        rows.append((offsets[partition], partition, f"2026-03-{day:02d} 12:00:00", text))
+        offsets[partition] += 1
+    return log_df(spark, rows), [dt.date(2026, 3, d) for d in (1, 2, 3, 4)]
+
+
+def test_leaders_and_trend_for_any_batches(spark, scratch):
+    log, days = _made_up_clicks(spark)
+    _land(spark, log, f"{scratch}/landing", days)
+    clicks = ads.parse_ad_clicks(log)
+    for files in (1, 3):
+        tables = rt.stored_tables(spark, f"{scratch}/state{files}")
+        messages = lambda: message_files(spark, f"{scratch}/landing", files)
+        _run(rt.start_province_top_ads(messages(), tables["ad_province_top3"], f"{scratch}/top{files}", trigger=ONCE))
+        assert _rows(tables["ad_province_top3"].read()) == _rows(ads.province_top_ads(ads.ad_stat(clicks)))
+        trend = rt.start_ad_click_trend(messages(), tables["ad_click_trend"], f"{scratch}/trend{files}", ONCE)
+        _run(trend)
+        expected = _rows(ads.ad_click_trend(clicks))
+        assert _rows(tables["ad_click_trend"].read()) == expected
+        # three hours of minutes came in; about one is left
+        assert len(expected) <= trend.lastProgress["stateOperators"][0]["numRowsTotal"] < 1.2 * len(expected)
+
+
+def test_slots_older_than_the_bound_leave_the_state(spark, scratch):
+    log, days = _made_up_clicks(spark)
+    _land(spark, log, f"{scratch}/landing", days)
+    table = rt.stored_tables(spark, f"{scratch}/state")["ad_slot_counts"]
+    query = rt.start_sliding_ad_counts(message_files(spark, f"{scratch}/landing", 4), table, f"{scratch}/slots", trigger=ONCE, lateness="30 minutes")
+    _run(query)
+    slots = ads.slot_counts(ads.parse_ad_clicks(log), "ts", "ad_id", 10)
+    assert _rows(table.read()) == _rows(slots)  # all came in one batch, so none was late
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < slots.count() / 3
+
+
+def test_distinct_clicks_from_several_topic_partitions(spark, scratch):
+    log, days = _made_up_clicks(spark)
+    _land(spark, log, f"{scratch}/landing", days)
+    accepted = accepted_clicks_table(spark, f"{scratch}/state")
+    _run(start_distinct_clicks(message_files(spark, f"{scratch}/landing"), accepted, f"{scratch}/cp", ONCE))
+    key = ["ts", "province", "city", "user_id", "ad_id"]
+    clicks = ads.parse_ad_clicks(log)
+    assert _rows(accepted.read_parts().select(*key)) == _rows(clicks.select(*key).distinct())
+    assert clicks.count() > clicks.select(*key).distinct().count()
