@@ -51,18 +51,11 @@ def _parse_reason() -> Column:
     )
 
 
-def parse_ad_clicks(log: DataFrame) -> DataFrame:
-    """Typed clicks of the well-formed messages; redeliveries stay separate rows.
-
-    ``ts`` is the click instant (epoch milliseconds, UTC) and ``date`` its UTC
-    day; ``log_offset`` and ``arrival_time`` come from the message.  The text
-    is split once; a generator emits the parsed fields of a well-formed
-    message and nothing for a malformed one, while offset and arrival time
-    pass through (and are pruned when unused).
-    """
+def _click() -> Column:
+    """The parsed fields of a well-formed message."""
     f = F.col("_f")
     ts = F.timestamp_millis(F.try_element_at(f, F.lit(1)).try_cast("bigint"))
-    click = F.struct(
+    return F.struct(
         ts.alias("ts"),
         F.to_date(ts).alias("date"),
         F.try_element_at(f, F.lit(2)).alias("province"),
@@ -70,12 +63,33 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
         F.try_element_at(f, F.lit(4)).try_cast("bigint").alias("user_id"),
         F.try_element_at(f, F.lit(5)).try_cast("bigint").alias("ad_id"),
     )
+
+
+def parse_ad_clicks(log: DataFrame) -> DataFrame:
+    """Typed clicks of the well-formed messages; redeliveries stay separate rows.
+
+    ``ts`` is the click instant (epoch milliseconds, UTC) and ``date`` its UTC
+    day; ``log_offset`` and ``arrival_time`` come from the message.  The text
+    is split once; a generator emits the parsed fields of a well-formed
+    message and nothing for a malformed one, while offset and arrival time
+    pass through (and are pruned when unused).
+    """
+    click = _click()
     parsed = T.StructType([x for x in AD_CLICKS.fields if x.name not in ("log_offset", "arrival_time")])
     empty = F.array().cast(T.ArrayType(parsed))
     keep = F.when(_parse_reason().isNull(), F.array(click)).otherwise(empty)
     return _split_messages(log).select("log_offset", "arrival_time", F.inline(keep))
 
 
+def parsed_or_malformed(log: DataFrame) -> DataFrame:
+    """Every message once: parsed as ``accepted``, or as it is with the first reason as ``rejected``; the other is null."""
+    checked = _split_messages(log).select("*", _click().alias("_click"), _parse_reason().alias("reason"))
+    click = [F.col(name) if name in ("log_offset", "arrival_time") else F.col("_click")[name].alias(name) for name in CLICK_COLUMNS]
+    message = ["log_offset", "topic_partition", "arrival_time", "value", "reason"]
+    return checked.select(F.when(F.col("reason").isNull(), F.struct(*click)).alias("accepted"),
+                          F.when(F.col("reason").isNotNull(), F.struct(*message)).alias("rejected"))
+
+
 def malformed_ad_clicks(log: DataFrame) -> DataFrame:
     """Messages that do not parse, with their offset and the first reason."""
     checked = _split_messages(log).select("log_offset", "topic_partition", "arrival_time", "value",

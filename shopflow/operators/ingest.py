@@ -102,3 +102,17 @@ def quarantine_actions(raw: DataFrame) -> DataFrame:
     """Rows that fail typing, unchanged, with the first check they fail."""
     checked = _parsed(raw).select(*RAW_ACTIONS.fieldNames(), _reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())
+
+
+def typed_or_rejected(raw: DataFrame) -> DataFrame:
+    """Every raw row once: typed as ``accepted``, or as it is with the first failing check as ``rejected``.
+
+    Of the two columns one is null, so a stored copy serves readers of either after one
+    scan of the log.
+    """
+    typed = [F.col(name) if name in PASSTHROUGH_COLUMNS else F.col("_row")[name].alias(name) for name in ACTIONS.fieldNames()]
+    typed = [empty_to_null(F.col(name)).alias(name) if name == "search_keyword" else column for name, column in zip(ACTIONS.fieldNames(), typed)]
+    checked = _parsed(raw).select("*", _parsed_row().alias("_row"), _reason().alias("reason"))
+    return checked.select(
+        F.when(F.col("reason").isNull(), F.struct(*typed)).alias("accepted"),
+        F.when(F.col("reason").isNotNull(), F.struct(*RAW_ACTIONS.fieldNames(), "reason")).alias("rejected"))

@@ -122,7 +122,7 @@ def sample_quotas(strata: DataFrame, n: int, keys: tuple[str, ...] = ()) -> Data
 
     Each of the D days gets an equal share, split over its hours in proportion
     to their sessions: raw quota ``n*c / (D*t)``.  Floors are topped up by one
-    for the largest remainders until they sum to ``n`` (ties by date, then hour)
+    for the largest remainders, compared exactly, until they sum to ``n`` (ties by date, then hour)
     and each quota is capped at the stratum's size.  The strata table has at
     most 24 rows per day, so its global windows stay small.
     """
@@ -139,9 +139,13 @@ def sample_quotas(strata: DataFrame, n: int, keys: tuple[str, ...] = ()) -> Data
     numer = F.lit(n).cast("long") * F.col("session_count")
     denom = F.col("days") * F.col("day_total")
     floor_q = ((numer - F.pmod(numer, denom)) / denom).cast("long")
-    rem = F.pmod(numer, denom).cast("double") / denom.cast("double")
+    # 36 decimal digits tell any two fractions with denominators below 10^18 apart
+    digits = F.lit(10**18).cast("decimal(19,0)")
+    over = denom.cast("decimal(19,0)")
+    scaled = F.pmod(numer, denom).cast("decimal(19,0)") * digits
+    remainder = F.struct(F.call_function("div", scaled, over), F.call_function("div", (scaled % over).cast("decimal(19,0)") * digits, over))
     ranked = with_totals.select(
-        *keys, "date", "hour", "session_count", floor_q.alias("floor_quota"), rem.alias("remainder")
+        *keys, "date", "hour", "session_count", floor_q.alias("floor_quota"), remainder.alias("remainder")
     )
     short = F.lit(n) - F.sum("floor_quota").over(whole)
     order = whole.orderBy(F.col("remainder").desc(), "date", "hour")

@@ -8,6 +8,7 @@ is one comma-joined element.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -98,17 +99,22 @@ class TaskParameters:
         tokens = _split(self.category_ids)
         if tokens is None:
             return None
-        return [int(t.strip()) for t in tokens if t.strip().lstrip("+-").isdigit()]
+        return [number for number in map(_integer, tokens) if number is not None]
 
     def page_flow(self) -> list[int] | None:
         """The target page flow as page ids, or None unless it has two or more integer pages."""
         tokens = _split(self.target_page_flow)
         if tokens is None:
             return None
-        stripped = [t.strip() for t in tokens]
-        if not all(t.lstrip("+-").isdigit() for t in stripped) or len(stripped) < 2:
-            return None
-        return [int(t) for t in stripped]
+        pages = [_integer(t) for t in tokens]
+        return None if None in pages or len(pages) < 2 else pages
+
+
+def _integer(text: str) -> int | None:
+    """A token of a stored list as a 64-bit integer; None for any other text."""
+    token = text.strip(" ")
+    number = int(token) if re.fullmatch("[+-]?[0-9]+", token) else None
+    return number if number is not None and -(2**63) <= number < 2**63 else None
 
 
 def _to_parameters(row) -> TaskParameters:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import ads, ingest
 from shopflow.operators.conversions import ad_conversions
+from shopflow.sinks.storage import store_accepted
 from shopflow.sources import tables
 
 
@@ -20,10 +21,8 @@ def _clicks(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_ad_clicks(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
     """Typed clicks of the message log; malformed messages are written to a rejects table."""
-    log = tables.ad_click_log(configure(spark), root)
-    rejects_out = rejects_out or fresh_dir(spark, "ad-click-rejects")
-    ads.malformed_ad_clicks(log).write.mode("errorifexists").parquet(rejects_out)
-    return ads.parse_ad_clicks(log)
+    rows = ads.parsed_or_malformed(tables.ad_click_log(configure(spark), root))
+    return store_accepted(rows, "ad-clicks", rejects_out or fresh_dir(spark, "ad-click-rejects"))
 
 
 def ad_user_daily_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Reports for every stored task of a type in one plan.
 
 Rather than one plan per task, rows are tagged with every task whose date
-range covers them, by comparing its date with the broadcast ranges, one row
-per stored request.  Where the report allows, actions are first aggregated per day
+range covers them, by a join on the month of its date.  Where the report allows, actions are first aggregated per day
 (per session and day, or per day, city and product), so the copies made for
 overlapping tasks are of small partial rows, not of raw actions.  Each report
 then groups by ``task_id`` as well as its own keys: the log is scanned and
@@ -17,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.parsing import INTEGER_PATTERN
 from shopflow.functions.rounding import half_up_ratio
 from shopflow.operators import categories as cat, funnel
 from shopflow.operators.ingest import date_prefilter, ingest_actions
@@ -62,12 +62,24 @@ def typed_actions_for(raw_actions: DataFrame, params: DataFrame) -> DataFrame:
 def tag_with_tasks(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """``rows`` (with a ``date`` column) once per task whose range holds the date, with ``task_id``.
 
-    Each row is compared with every task's range: the broadcast table has one row per
-    stored request, however long its range and whatever days the data has.
+    A range is listed under every month it touches, so a row meets only the tasks of its
+    month, whatever their number.  Dates before the first bound of any task, or after the
+    last, count as the day next to it; so an open end reaches no further than that.
     """
-    inside = (F.coalesce(F.col("date") >= F.col("start_date"), F.lit(True))
-              & F.coalesce(F.col("date") <= F.col("end_date"), F.lit(True)) & F.col("date").isNotNull())
-    return rows.join(F.broadcast(ranges), inside).select("task_id", *rows.columns)
+    bounds = ranges.select(F.explode(F.array("start_date", "end_date")).alias("day"))
+    first, last = bounds.select(F.coalesce("day", F.lit("2000-01-01").cast("date")).alias("day")).agg(
+        F.date_sub(F.greatest(F.min("day"), F.lit("0001-01-02").cast("date")), 1),
+        F.date_add(F.least(F.max("day"), F.lit("9999-12-30").cast("date")), 1)).first()
+    if first is None:  # there are no tasks
+        return rows.limit(0).select(F.lit(None).cast("long").alias("task_id"), *rows.columns)
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    start, end = F.coalesce("start_date", F.lit(first)), F.coalesce("end_date", F.lit(last))
+    months = ranges.select("task_id", start.alias("_from"), end.alias("_to"),
+                           F.explode(F.sequence(month(start), F.greatest(month(start), month(end)))).alias("_month"))
+    day = F.least(F.greatest(F.col("date"), F.lit(first)), F.lit(last))
+    dated = rows.where("date IS NOT NULL").withColumns({"_day": day, "_month": month(day)})
+    return dated.join(months, (dated["_month"] == months["_month"]) & F.col("_day").between(F.col("_from"), F.col("_to"))).select(
+        "task_id", *rows.columns)
 
 
 def session_summary_by_task(actions: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -101,8 +113,8 @@ def _param_columns(params: DataFrame) -> DataFrame:
     def split(name: str):
         return F.split(F.col(name), ",")
 
-    ids = F.filter(F.transform(split("category_ids"), lambda t: F.trim(t).try_cast("bigint")),
-                   lambda x: x.isNotNull())
+    number = lambda t: F.when(F.trim(t).rlike(INTEGER_PATTERN), F.trim(t).try_cast("bigint"))
+    ids = F.filter(F.transform(split("category_ids"), number), lambda x: x.isNotNull())
     return params.select(
         "task_id",
         F.col("start_age").alias("p_start_age"),
@@ -177,7 +189,7 @@ def _flows(params: DataFrame) -> DataFrame:
     """Page tasks whose flow splits into two or more integer pages, as (task_id, flow array)."""
     pages = F.transform(F.split(F.col("target_page_flow"), ","), lambda t: F.trim(t))
     usable = params.where(F.col("target_page_flow").isNotNull()).select("task_id", pages.alias("pages")).where(
-        (F.size("pages") >= 2) & F.forall("pages", lambda t: t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast("bigint").isNotNull()))
+        (F.size("pages") >= 2) & F.forall("pages", lambda t: t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()))
     return usable.select("task_id", F.transform("pages", lambda t: t.try_cast("bigint")).alias("flow"))
 
 

@@ -10,7 +10,7 @@ checkpoint folder):
 - ``top10_category_session``: each top category's ten most active sessions
 - ``session_detail``: those sessions' actions
 
-The task's actions are typed once and stored; the kept sessions and their counts per
+One pass over the log types it, and stores the task's actions and the rejected rows; the kept sessions and their counts per
 (session, category), which feed several outputs, are checkpointed.  So a lost executor
 costs a re-read, not a recomputation from the raw log.
 """
@@ -18,14 +18,16 @@ costs a re-read, not a recomputation from the raw log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import categories as cat
 from shopflow.operators import ingest
+from shopflow.operators.filters import in_date_range
 from shopflow.operators.sessions import sample_sessions, session_aggr_stat
 from shopflow.operators.tasks import load_task
 from shopflow.plans import sessions as plan
-from shopflow.sinks.storage import store
+from shopflow.sinks.storage import store_accepted
 from shopflow.sinks.versioned import append, tag_task
 from shopflow.sources import tables
 
@@ -38,10 +40,9 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
     """
     configure(spark)
     params = load_task(tables.tasks(spark, root), task_id)
-    raw = tables.raw_actions(spark, root)
-    ingest.quarantine_actions(raw).write.mode("append").parquet(f"{out}/action_rejects")
-
-    actions = store(plan.actions_for_task(raw, params), "task-actions")
+    rows = ingest.typed_or_rejected(tables.raw_actions(spark, root))
+    wanted = F.col("accepted").isNull() | in_date_range(F.col("accepted.date"), params.start_date, params.end_date)
+    actions = store_accepted(rows.where(wanted), "task-actions", f"{out}/action_rejects", mode="append")
     kept = plan.kept_sessions(actions, tables.users(spark, root), params).checkpoint()
     details = plan.session_details(actions, kept)
     per_session = cat.category_stats(details, keys=("session_id",)).checkpoint()

@@ -16,6 +16,7 @@ from shopflow.operators.filters import filter_any_of, filter_equal, filter_range
 from shopflow.operators.tasks import load_task, task_parameters as expand_tasks
 from shopflow.plans import all_tasks
 from shopflow.plans import sessions as plan
+from shopflow.sinks.storage import store_accepted
 from shopflow.sources import tables
 
 
@@ -33,8 +34,8 @@ def _with_users(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_actions(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """Typed valid actions of the raw log; the rows that cannot be typed are written to ``rejects``."""
-    quarantine_actions(spark, root, rejects)
-    return _actions(spark, root)
+    rows = ingest.typed_or_rejected(tables.raw_actions(configure(spark), root))
+    return store_accepted(rows, "actions", rejects or fresh_dir(spark, "action-rejects"))
 
 
 def quarantine_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

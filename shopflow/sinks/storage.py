@@ -64,3 +64,13 @@ def store(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_accepted(rows: DataFrame, label: str, rejects: str, mode: str = "errorifexists") -> DataFrame:
+    """Store rows with the columns ``accepted`` and ``rejected``, write the rejected ones to their own table, return the others.
+
+    What lies behind ``rows`` runs once for both.
+    """
+    stored = store(rows, label)
+    stored.where("rejected IS NOT NULL").select("rejected.*").write.mode(mode).parquet(rejects)
+    return stored.where("accepted IS NOT NULL").select("accepted.*")

@@ -2,8 +2,9 @@
 
 import pytest
 
-from shopflow.operators import funnel
+from shopflow.operators import ads, funnel, ingest
 from shopflow.plans import ad_jobs, category_jobs, funnel_jobs, product_jobs, session_jobs
+from shopflow.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -40,13 +41,20 @@ def test_no_python_in_reports(spark, data_dir, report):
 
 
 def test_typing_runs_in_generated_code(spark, data_dir):
-    df = session_jobs.ingest_actions(spark, f"{data_dir}/sf0.001")
+    df = session_jobs.actions_in_date_range(spark, f"{data_dir}/sf0.001")
     df.collect()
     plan = _plan(df)
     typing = [line.strip() for line in plan.splitlines() if "Generate inline" in line]
     assert typing and all(line.lstrip("+- ").startswith("*(") for line in typing)
 
 
+def test_typing_with_rejects_runs_in_generated_code(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for rows in (ingest.typed_or_rejected(tables.raw_actions(spark, root)), ads.parsed_or_malformed(tables.ad_click_log(spark, root))):
+        steps = [line.lstrip(" +-") for line in _plan(rows).splitlines() if line.lstrip(" +-").startswith(("*", "Project"))]
+        assert len(steps) > 2 and all(line.startswith("*(1)") for line in steps)
+
+
 def test_transitions_window_splits_sessions_into_time_chunks(spark, data_dir):
     actions = session_jobs.ingest_actions(spark, f"{data_dir}/sf0.001")
     plan = _plan(funnel.pair_within_chunks(actions))
