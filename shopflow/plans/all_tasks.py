@@ -72,11 +72,12 @@ def tag_with_tasks(rows: DataFrame, ranges: DataFrame) -> DataFrame:
         F.date_add(F.least(F.max("day"), F.lit("9999-12-30").cast("date")), 1)).first()
     if first is None:  # there are no tasks
         return rows.limit(0).select(F.lit(None).cast("long").alias("task_id"), *rows.columns)
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (first, last))
     month = lambda day: F.year(day) * 12 + F.month(day)
-    start, end = F.coalesce("start_date", F.lit(first)), F.coalesce("end_date", F.lit(last))
+    start, end = F.coalesce("start_date", first), F.coalesce("end_date", last)
     months = ranges.select("task_id", start.alias("_from"), end.alias("_to"),
                            F.explode(F.sequence(month(start), F.greatest(month(start), month(end)))).alias("_month"))
-    day = F.least(F.greatest(F.col("date"), F.lit(first)), F.lit(last))
+    day = F.least(F.greatest(F.col("date"), first), last)
     dated = rows.where("date IS NOT NULL").withColumns({"_day": day, "_month": month(day)})
     return dated.join(months, (dated["_month"] == months["_month"]) & F.col("_day").between(F.col("_from"), F.col("_to"))).select(
         "task_id", *rows.columns)
