@@ -112,15 +112,38 @@ def _neighbours(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield place[at], phrase[at], phrase[at + 1]
 
 
-def count_longer(occurrences: DataFrame, length: int) -> DataFrame:
-    """(a, b, n): how often phrases of ``length`` words overlap to one that is a word longer."""
+def _own_neighbours(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per row, both phrases of every longer one and its code; what ends before place 0 was counted in the row before."""
+    for place, a, b in _neighbours(batch):
+        own = place + length >= 0
+        a, b = a[own], b[own]
+        yield a, b, pair_code(a, b)
+
+
+def likely_longer(occurrences: DataFrame, length: int, least: int) -> DataFrame:
+    """Codes that phrases a word longer than ``length`` have ``least`` times: those of all frequent ones, seldom of others.
+
+    Counting codes first moves half as much as counting pairs of phrases, most of which are rare.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, a, b in _neighbours(batch):
-                own = place + length >= 0  # what ends before place 0 was counted in the row before
-                a, b = a[own], b[own]
-                _, first, n = np.unique(pair_code(a, b), return_index=True, return_counts=True)
+            for _, _, code in _own_neighbours(batch, length):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(code, return_counts=True)], names=["code", "n"])
+
+    counted = occurrences.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least).select("code")
+
+
+def count_longer(occurrences: DataFrame, length: int, likely: CodeFilter) -> DataFrame:
+    """(a, b, n): how often phrases of ``length`` words overlap to one that is a word longer, if its code is likely."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, code in _own_neighbours(batch, length):
+                kept = np.flatnonzero(likely.has(code))
+                _, first, n = np.unique(code[kept], return_index=True, return_counts=True)
+                first = kept[first]
                 yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(n)], names=["a", "b", "n"])
 
     return occurrences.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
@@ -158,7 +181,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text:
     occurrences = store(word_occurrences(ready, frequent, longest, piece_bytes), "occurrences")
     levels = []
     for length in range(1, longest):
-        pairs = count_longer(occurrences, length).where(F.col("n") >= least)
+        likely = CodeFilter(store(likely_longer(occurrences, length, least), "likely"))
+        pairs = count_longer(occurrences, length, likely).where(F.col("n") >= least)
         first = level.select("lang", "phrase", F.col("n").alias("head"), "heads", F.col("code").alias("a"))
         second = level.select("last", F.col("n").alias("tail"), "tails", F.col("code").alias("b"))
         level = store(pairs.join(first, "a").join(second, "b").select(
