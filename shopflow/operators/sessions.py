@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.rounding import half_up_ratio
 from shopflow.operators.labels import STEP_BANDS, VISIT_BANDS, band_label, in_band
 USER_COLUMNS = ("age", "professional", "city", "sex")
+SAMPLE_PARTS = 64  # tasks that can share the sampling of one hour
 
 
 def session_summary(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -124,15 +125,12 @@ def sample_quotas(strata: DataFrame, n: int, keys: tuple[str, ...] = ()) -> Data
     to their sessions: raw quota ``n*c / (D*t)``.  Floors are topped up by one
     for the largest remainders, compared exactly, until they sum to ``n`` (ties by date, then hour)
     and each quota is capped at the stratum's size.  The strata table has at
-    most 24 rows per day, so its global windows stay small.
+    most 24 rows per day, so its global windows stay small.  Its columns are kept.
     """
     whole = Window.partitionBy(*keys)
     per_day = Window.partitionBy(*keys, "date")
     with_totals = strata.select(
-        *keys,
-        "date",
-        "hour",
-        "session_count",
+        "*",
         F.sum("session_count").over(per_day).alias("day_total"),
         F.size(F.collect_set("date").over(whole)).cast("long").alias("days"),
     )
@@ -144,16 +142,11 @@ def sample_quotas(strata: DataFrame, n: int, keys: tuple[str, ...] = ()) -> Data
     over = denom.cast("decimal(19,0)")
     scaled = F.pmod(numer, denom).cast("decimal(19,0)") * digits
     remainder = F.struct(F.call_function("div", scaled, over), F.call_function("div", (scaled % over).cast("decimal(19,0)") * digits, over))
-    ranked = with_totals.select(
-        *keys, "date", "hour", "session_count", floor_q.alias("floor_quota"), remainder.alias("remainder")
-    )
+    ranked = with_totals.select(*strata.columns, floor_q.alias("floor_quota"), remainder.alias("remainder"))
     short = F.lit(n) - F.sum("floor_quota").over(whole)
     order = whole.orderBy(F.col("remainder").desc(), "date", "hour")
     return ranked.select(
-        *keys,
-        "date",
-        "hour",
-        "session_count",
+        *strata.columns,
         F.least(
             F.col("floor_quota") + F.when(F.row_number().over(order) <= short, 1).otherwise(0),
             F.col("session_count"),
@@ -166,25 +159,32 @@ def sample_sessions(sessions: DataFrame, n: int = 100, seed: int = 0, keys: tupl
 
     Within a stratum, sessions are taken in the order of a seeded hash of their
     id, which does not depend on partitioning, so a seed always gives the same
-    sample.  ``keys`` samples every group of rows by itself.  The rank filter first keeps at most ``n`` per stratum with a
-    literal bound, which Spark applies as a partial top-k before the shuffle.
+    sample.  ``keys`` samples every group of rows by itself.
+
+    Sessions are read once.  Each hour is split into parts by that hash, so no hour is
+    sorted in one task; a part hands on its size and its first ``n`` sessions, from which
+    quotas and sample both follow.
     """
+    columns = ["session_id", "start_time", "search_keywords", "click_category_ids"]
     keyed = sessions.select(
         *keys,
-        "session_id",
-        "start_time",
-        "search_keywords",
-        "click_category_ids",
+        *columns,
         F.to_date("start_time").alias("date"),
         F.hour("start_time").alias("hour"),
         F.xxhash64(F.lit(seed), "session_id").alias("_draw"),
+    ).withColumn("_part", F.pmod("_draw", F.lit(SAMPLE_PARTS)))
+    part = Window.partitionBy(*keys, "date", "hour", "_part")
+    first = (
+        keyed.withColumn("_size", F.count(F.lit(1)).over(part))
+        .withColumn("_rank", F.row_number().over(part.orderBy("_draw", "session_id")))
+        .where(F.col("_rank") <= n)
+    )
+    strata = first.groupBy(*keys, "date", "hour").agg(
+        F.sum(F.when(F.col("_rank") == 1, F.col("_size"))).alias("session_count"),
+        F.slice(F.sort_array(F.collect_list(F.struct("_draw", *columns))), 1, n).alias("_first"),
     )
-    stratum = Window.partitionBy(*keys, "date", "hour").orderBy("_draw", "session_id")
-    ranked = keyed.withColumn("_rank", F.row_number().over(stratum)).where(F.col("_rank") <= n)
-    quotas = sample_quotas(sessions_per_hour(sessions, keys), n, keys).select(*keys, "date", "hour", "quota")
-    # At most 24 strata per day: a calendar-bounded table, safe to broadcast.
     return (
-        ranked.join(F.broadcast(quotas), [*keys, "date", "hour"])
-        .where(F.col("_rank") <= F.col("quota"))
-        .select(*keys, "session_id", "start_time", "search_keywords", "click_category_ids")
+        sample_quotas(strata, n, keys)
+        .select(*keys, F.inline(F.slice("_first", F.lit(1), F.col("quota").cast("int"))))
+        .drop("_draw")
     )
