@@ -25,12 +25,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates; rows without an id stay."""
-    groups = simhash_trie.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    # dropping repeated ids needs no further shuffle after the join on the id
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    """Keep one document of every group of near duplicates: the one with the smallest hash of id and text.
+
+    Ids may be missing or stand for several texts: every text is judged by itself.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash_trie.near_duplicates(keyed, doc_id="_row")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    # dropping repeated rows needs no further shuffle after the join on their hash
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
