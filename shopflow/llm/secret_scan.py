@@ -133,19 +133,15 @@ def find_secrets(docs: DataFrame, model: np.ndarray, text: str = "text", prior:
         before = np.zeros(len(texts), np.int64)  # characters of a long text in earlier pieces
         before -= 1  # the line end in front
         for piece in pieces(texts):
-            ends = np.append(piece.starts[1:], len(piece.data))
+            # characters before every byte of the piece
+            ahead = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80, dtype=np.int32)])
             for start, kind, end in find_spans(piece.data, model, hurdle):
                 part = int(np.searchsorted(piece.starts, start, side="right")) - 1
                 doc, low = piece.docs[part], piece.starts[part]
-                first = before[doc] + _characters(piece.data[low:start])
+                first = before[doc] + ahead[start] - ahead[low]
                 result[doc].append({"kind": KINDS[kind], "start": first, "end": first + end - start})
             if piece.unfinished:
-                before[piece.docs[-1]] += _characters(piece.data[piece.starts[-1] : ends[-1]])
+                before[piece.docs[-1]] += ahead[-1] - ahead[piece.starts[-1]]
         return [pa.array(result, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))]
 
     return add_text_columns(docs, _between_lines(F.col(text)), f"spans {SPANS}", compute, keep)
-
-
-def _characters(data: np.ndarray) -> int:
-    """Number of code points in UTF-8 bytes."""
-    return int(np.count_nonzero((data & 0xC0) != 0x80))
