@@ -31,6 +31,8 @@ PATTERNS = {
 IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 # Stands for earlier identifiers in a context; no other word there has a digit.
 EARLIER = "0"
+# In a reversed text, the last two words before a place, with all identifiers beside and between them.
+LAST_WORDS = r"^\s*+(?:(?:[^\s0-9@]*+[0-9@]\S*+\s*+)*+\S*+\s*+){2}"
 GROUP_GAPS = (f"{EARLIER} ", f"{EARLIER} - ")
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 ROUNDS = 3
@@ -39,11 +41,12 @@ CONFIDENCE = 0.8
 
 
 def _found(text: Column, kind: str, pattern: str, possible: Column) -> Column:
-    """All matches of a pattern: kind, ordinal, length of the text since the last match, the end of that text, and the match."""
+    """All matches of a pattern: kind, ordinal, length of the text since the last match, the last words of that text, and the match."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    before = lambda pair, i: F.reverse(F.regexp_extract(F.reverse(F.concat(F.when(i > 0, EARLIER).otherwise(""), pair["gap"])), LAST_WORDS, 0))
     rows = F.transform(pairs, lambda pair, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("i"), F.length(pair["gap"]).alias("gap"),
-        F.right(F.concat(F.when(i > 0, EARLIER).otherwise(""), pair["gap"]), F.lit(60)).alias("before"), pair["value"].alias("value")))
+        before(pair, i).alias("before"), pair["value"].alias("value")))
     return F.when(possible, F.filter(rows, lambda row: row["value"].isNotNull()))
 
 
