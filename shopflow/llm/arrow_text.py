@@ -130,11 +130,24 @@ def cut_at(classes: np.ndarray) -> Callable[[np.ndarray, int, int, int], int]:
     return cut
 
 
-def words(piece: Piece, lower: bool = False, classes: np.ndarray = BYTE_CLASS) -> Words:
-    """Find and hash the words of a piece: runs of bytes of one class other than ``SPACE``.  ``lower`` folds A-Z."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where the three bytes of each Thai, Lao, Japanese or Chinese character begin."""
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    second = data[np.minimum(lead + 1, len(data) - 1)]
+    return lead[(data[lead] >= 0xE3) | (data[lead] == 0xE0) & (second >= 0xB8) & (second <= 0xBB)]
+
+
+def words(piece: Piece, lower: bool = False, classes: np.ndarray = BYTE_CLASS, split_unspaced: bool = False) -> Words:
+    """Find and hash the words of a piece: runs of bytes of one class other than ``SPACE``.
+
+    ``lower`` folds A-Z.  ``split_unspaced`` makes a word of every character of a script without spaces.
+    """
     data = LOWER[piece.data] if lower else piece.data
     kind = classes[data]
     edges = np.flatnonzero(np.diff(kind, prepend=-1, append=-1))
+    alone = _unspaced(data) if split_unspaced else edges[:0]
+    if len(alone):
+        edges = np.unique(np.concatenate([edges, alone, alone + 3]))
     start, end = edges[:-1], edges[1:]
     kept = kind[start] != SPACE
     start, end = start[kept], end[kept]
