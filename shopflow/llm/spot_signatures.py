@@ -26,7 +26,7 @@ ANCHORS = (
 ).split()
 CHAIN = 3
 ROW_GROUP = 256
-MOST_GROUPS = 1 << 16
+RANGES_PER_PARTITION = 4
 
 
 def spot_signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
@@ -82,16 +82,28 @@ def similar_fingerprints(prints: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value`` (null: 0), by binary search."""
+    if not bounds:
+        return F.lit(0)
+    array = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(array, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def in_ranges(docs: DataFrame, doc_id: str) -> DataFrame:
-    """Cut the documents into ranges of a few hundred ids, each with the first document of the range after it as a guest.
+    """Cut the documents into ranges of about equally many ids, each with the first document of the range after it as a guest.
 
     Adds ``_group`` and ``_guest``.  After the last range comes the first one.  Rows
-    without an id belong to the first range.
+    without an id belong to the first range.  There are a few ranges for every shuffle
+    partition of the session, or one for a few hundred documents if that is less; their
+    bounds are quantiles, so they stay even however the ids are spread.
     """
-    low, high, count = docs.agg(F.min(doc_id), F.max(doc_id), F.count("*")).first()
-    groups = min(MOST_GROUPS, count // ROW_GROUP + 1)
-    width = (int(high or 0) - int(low or 0)) // groups + 1
-    group = F.coalesce(F.floor((F.col(doc_id) - F.lit(low)) / F.lit(width)).cast("int"), F.lit(0))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = min(RANGES_PER_PARTITION * partitions, docs.count() // ROW_GROUP + 1)
+    shares = [i / groups for i in range(1, groups)]
+    bounds = docs.agg(F.percentile_approx(doc_id, shares, 20 * groups)).first()[0] if shares else None
+    group = _range_of(F.col(doc_id), sorted(set(bounds or [])))
     own = docs.withColumn("_group", group).withColumn("_guest", F.lit(False))
     # one row for each group
     firsts = own.groupBy("_group").agg(F.min(doc_id).alias("_first"))
@@ -108,9 +120,10 @@ def in_ranges(docs: DataFrame, doc_id: str) -> DataFrame:
 def with_next_document(ranges: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the next document in ascending order of id; after the last comes the first.
 
+    Rows without an id come before all others, and rows with the same id in the order of ``columns``.
     ``ranges`` comes from ``in_ranges``, so one shuffle puts every document beside its next one.
     """
-    line = Window.partitionBy("_group").orderBy("_guest", doc_id)
+    line = Window.partitionBy("_group").orderBy("_guest", doc_id, *columns)
     beside = ranges.select("*", *[F.lead(name).over(line).alias(f"next_{name}") for name in columns])
     return beside.where(~F.col("_guest")).drop("_group", "_guest")
 
@@ -121,14 +134,16 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     The edited copy has its last quarter replaced by the beginning of the next document.
     Columns: the id, ``n_chars``, ``edited_sha256``, both fingerprints as text, and the
     likeness of the document's own fingerprint to the edited copy's (``near_edited``) and
-    to the next document's (``near_next``).  Null texts count as empty.
+    to the next document's (``near_next``).  Null texts count as empty.  The next document is the
+    one that follows by id; rows without an id come first, but the last document is followed by
+    the first with an id.  Rows that share an id are in the order of their texts.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     # fingerprints come after the choice of guests, so that only those few are made twice
     own = in_ranges(own, "doc_id").withColumn("signatures", spot_signatures(F.col("text")))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     beside = with_next_document(own, "doc_id", ["text", "signatures"]).withColumn("n_chars", F.length("text").cast("long"))
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), F.substring("next_text", F.lit(1), quarter))
+    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), F.coalesce(F.substring("next_text", F.lit(1), quarter), F.lit("")))
     return (
         beside.withColumn("edited", edited).withColumn("edited_signatures", spot_signatures(F.col("edited")))
         .select(
@@ -136,6 +151,6 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
             fingerprint_text(F.col("signatures")).alias("fingerprint"),
             fingerprint_text(F.col("edited_signatures")).alias("edited_fingerprint"),
             likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-            likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+            likeness(F.col("signatures"), F.coalesce("next_signatures", F.array().cast("array<int>"))).alias("near_next"),
         )
     )
