@@ -23,10 +23,12 @@ from shopflow.llm.labelled import Adam, fit_temperature, labelled_sample, sigmoi
 BITS = 18
 PREFIXES = (4, 6, 7)  # bytes
 FLAG = 0.7
-# Names that can stand for one another in a sentence; a swap takes the next one of the row.
+# Names that can stand for one another in an English, German, French or Spanish sentence; a swap takes
+# the next one of the row.  "man" needs its article, because it is a pronoun in German.
 IDENTITY_TERMS = (
     ("women", "men"),
-    ("woman", "man"),
+    ("a woman", "a man"),
+    ("the woman", "the man"),
     ("girls", "boys"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
@@ -35,13 +37,28 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "natives", "foreigners"),
     ("disabled", "deaf", "blind", "autistic"),
     ("elderly", "young"),
+    ("frauen", "männer"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße"),
+    ("schwule", "lesben"),
+    ("ausländer", "flüchtlinge", "einwanderer", "einheimische"),
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("chrétiens", "musulmans", "juifs", "bouddhistes", "athées"),
+    ("noirs", "blancs"),
+    ("étrangers", "réfugiés", "immigrés"),
+    ("mujeres", "hombres"),
+    ("chicas", "chicos"),
+    ("cristianos", "musulmanes", "judíos", "budistas", "ateos"),
+    ("negros", "blancos"),
+    ("extranjeros", "refugiados", "inmigrantes"),
 )
 
 
 def swap_identity_terms(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str:
     """Replace every identity term with the next one of its row."""
     follows = {term: row[(i + 1) % len(row)] for row in terms for i, term in enumerate(row)}
-    return re.sub(r"\b(" + "|".join(follows) + r")\b", lambda found: follows[found[0].lower()], text, flags=re.I | re.A)
+    return re.sub(r"\b(" + "|".join(follows) + r")\b", lambda found: follows.get(found[0].lower(), found[0]), text, flags=re.I)
 
 
 def _features(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
