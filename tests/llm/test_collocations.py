@@ -1,12 +1,15 @@
 """Collocations against a brute-force count.  All texts are made up for the tests."""
 
+import glob
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.dataset
 from pyspark.sql import functions as F
 
+from shopflow.config import shared_dir
 from shopflow.llm.collocations import collocations
 from shopflow.llm.hashed_sets import CodeFilter, pair_code
 
@@ -64,6 +67,16 @@ def test_without_phrases(spark):
     assert collocations(spark.createDataFrame([(1, None, None), (2, "one", "en")], DOCS), least=1).count() == 0
 
 
+def test_tasks_read_few_relations_of_a_file_at_once(spark):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{folder}/shopflow-occurrences-*"))
+    docs = spark.createDataFrame([(1, "the red fox sees the red fox " * 200, "en")], DOCS)
+    assert collocations(docs, least=4, piece_bytes=100).count()
+    found = set(glob.glob(f"{folder}/shopflow-occurrences-*")) - before
+    groups = [group.num_rows for path in found for part in pyarrow.dataset.dataset(path).get_fragments() for group in part.row_groups]
+    assert sum(groups) > 50 and max(groups) <= 4
+
+
 def test_codes_equal_those_of_spark(spark):
     a, b = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (2, 500))
     rows = spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long").select("a", F.xxhash64("a", "b").alias("code"))
