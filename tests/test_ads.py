@@ -1,6 +1,9 @@
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from shopflow.operators import ads
 from shopflow.operators.conversions import ad_conversions
 from shopflow.operators.ingest import ingest_actions
@@ -89,6 +92,28 @@ def test_sliding_windows_match_brute_force(spark):
     assert got == dict(expected)
 
 
+def test_windows_of_many_slots_match_brute_force(spark):
+    source = random.Random(5)
+    # before and after the epoch; "a" has clicks in almost every slot, "b" in few, and some slots come twice
+    slots = [(slot, "a", source.randrange(1, 4)) for slot in range(-200, 200) if slot % 9]
+    slots += [(source.randrange(-10**6, 10**6), source.choice(["b", None]), 1) for _ in range(30)] + slots[:40]
+    expected = Counter()
+    for slot, key, n in slots:
+        for start in range(slot - 5, slot + 1):
+            expected[start, key] += n
+    found = ads.windows_from_slots(spark.createDataFrame(slots, "slot long, key string, slot_count long"), "key", 60, 10)
+    seconds = found.select((F.unix_seconds("window_start") / 10).cast("long"), "key", "count",
+                           F.unix_seconds("window_end") - F.unix_seconds("window_start")).collect()
+    assert sorted(map(tuple, seconds), key=repr) == sorted(((*k, n, 60) for k, n in expected.items()), key=repr)
+
+
+def test_windows_are_not_shuffled(spark):
+    slots = spark.range(20).selectExpr("id * 1000 AS slot", "id % 7 AS key", "1L AS slot_count")
+    plan = ads.windows_from_slots(slots, "key", 3600, 10)._jdf.queryExecution().executedPlan().toString()
+    # the step that makes a row for each window comes after the last exchange, above it in the plan
+    assert plan.index("Generate explode(sequence(_start") < plan.index("Exchange")
+
+
 def test_trend_keeps_the_last_hour(spark):
     stamps = [T0, T0 + 59 * 60_000, T0 + 60 * 60_000, T0 + 61 * 60_000 + 5]
     log = _log(spark, [f"{t} p c 1 7" for t in stamps])
