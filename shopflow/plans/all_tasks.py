@@ -167,17 +167,18 @@ def session_stats_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataF
 def top_categories_by_task(raw_actions: DataFrame, users: DataFrame, tasks: DataFrame, n: int = 10) -> DataFrame:
     """Per session task, its top ``n`` categories over the actions of its kept sessions.
 
-    Category events are counted per (session, day, category) before being
-    copied to the tasks whose range holds the day.
+    Category events are counted per (session, day, category) and meet the tasks that keep
+    their session there, so these counts are shuffled once, not once for every task.
     """
     params = task_table(tasks, "session")
     actions = typed_actions_for(raw_actions, params)
     ranges = task_ranges(params)
     kept = kept_sessions_by_task(session_summary_by_task(actions, ranges), users, params)
+    keeping = kept.select("task_id", "session_id").join(F.broadcast(ranges), "task_id")
     per_day = cat.category_stats(actions, keys=("session_id", "date"))
-    in_kept = tag_with_tasks(per_day, ranges).join(kept.select("task_id", "session_id"), ["task_id", "session_id"],
-                                                 "left_semi")
-    stats = in_kept.groupBy("task_id", "category_id").agg(
+    in_range = (F.coalesce(F.col("date") >= F.col("start_date"), F.lit(True))
+                & F.coalesce(F.col("date") <= F.col("end_date"), F.lit(True)))
+    stats = per_day.join(keeping, "session_id").where(in_range).groupBy("task_id", "category_id").agg(
         F.sum("click_count").alias("click_count"),
         F.sum("order_count").alias("order_count"),
         F.sum("pay_count").alias("pay_count"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shopflow.operators import ads, ingest
 from shopflow.operators.sessions import sample_quotas
 from shopflow.operators.tasks import TaskParameters
-from shopflow.plans.all_tasks import tag_with_tasks
+from shopflow.plans.all_tasks import tag_with_tasks, top_categories_by_task
+from shopflow.schemas import TABLES
 from shopflow.sinks.storage import store_accepted
 from tests.rows import actions_df, log_df, raw_action
 
@@ -82,3 +83,10 @@ def test_one_pass_types_and_rejects(spark, scratch):
         for found, expected in ((accepted, typed(source)), (spark.read.parquet(f"{scratch}/{name}-rejects"), rejected(source))):
             assert found.columns == expected.columns and [t for _, t in found.dtypes] == [t for _, t in expected.dtypes]
             assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_category_counts_are_shuffled_once_for_all_tasks(spark):
+    tables = [spark.createDataFrame([], TABLES[name]) for name in ("user_visit_action", "user_info", "analysis_task")]
+    plan = top_categories_by_task(*tables)._jdf.queryExecution().analyzed().toString()
+    # only session summaries are copied to the months of the tasks
+    assert plan.count("_month#") and plan.count("explode(sequence(") == 1
