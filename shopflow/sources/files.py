@@ -14,11 +14,12 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_actions_json(actions: DataFrame, path: str) -> None:
-    """Write typed actions as JSON lines, one folder per ``date``."""
+    """Write typed actions as gzipped JSON lines, one folder per ``date``."""
     (
         actions.hint("rebalance", "date").write.mode("errorifexists")  # few files a day, a large day in several
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "false")
+        .option("compression", "gzip")  # field names make up most of a line
         .partitionBy("date")
         .json(path)
     )

@@ -69,6 +69,7 @@ def test_json_lines_round_trip(spark, scratch):
     files.write_actions_json(actions, f"{scratch}/json")
     back = files.read_actions_json(spark, f"{scratch}/json")
     assert _rows(back.select(*actions.columns)) == _rows(actions)
+    assert all(path.endswith(".json.gz") for path in back.inputFiles())
 
 
 def test_load_by_date_replaces_dates(spark, scratch):
