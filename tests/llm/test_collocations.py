@@ -10,7 +10,7 @@ import pyarrow.dataset
 from pyspark.sql import functions as F
 
 from shopflow.config import shared_dir
-from shopflow.llm.collocations import collocations
+from shopflow.llm.collocations import collocations, likely_longer, packed_codes
 from shopflow.llm.hashed_sets import CodeFilter, pair_code
 
 DOCS = "doc_id long, text string, lang string"
@@ -77,6 +77,18 @@ def test_tasks_read_few_relations_of_a_file_at_once(spark):
     assert sum(groups) > 50 and max(groups) <= 4
 
 
+def test_codes_are_counted_in_packed_rows(spark):
+    source = np.random.default_rng(2)
+    phrases = [source.integers(-(2**63), 2**63 - 1, 20000).tolist() + [7, 8] * 5 for _ in range(4)]
+    occurrences = spark.createDataFrame([(list(range(len(x))), x) for x in phrases], "place array<int>, phrase array<long>").coalesce(1)
+    packed = packed_codes(occurrences, 1)
+    assert packed.schema["code"].dataType.simpleString() == "array<int>"
+    assert packed.count() <= 4096 and packed.select(F.sum(F.size("code"))).first()[0] > 80000
+    expected = int(pair_code(np.array([7]), np.array([8]))[0])
+    assert [row.code >> 32 for row in likely_longer(occurrences, 1, 20).collect()] == [expected >> 32]
+    assert likely_longer(occurrences, 1, 21).count() == 0
+
+
 def test_codes_equal_those_of_spark(spark):
     a, b = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (2, 500))
     rows = spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long").select("a", F.xxhash64("a", "b").alias("code"))
