@@ -91,10 +91,13 @@ def parsed_or_malformed(log: DataFrame) -> DataFrame:
 
 
 def malformed_ad_clicks(log: DataFrame) -> DataFrame:
-    """Messages that do not parse, with their offset and the first reason."""
-    checked = _split_messages(log).select("log_offset", "topic_partition", "arrival_time", "value",
-                                          _parse_reason().alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    """Messages that do not parse, with their offset and the first reason.
+
+    As in ``parse_ad_clicks``, a generator drops the others, so that each text is split once.
+    """
+    reason = _parse_reason()
+    return _split_messages(log).select("log_offset", "topic_partition", "arrival_time", "value",
+                                       F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
 def ad_user_daily_counts(clicks: DataFrame) -> DataFrame:

@@ -168,3 +168,11 @@ def test_click_files_keep_places_exactly(spark, scratch):
     assert got == {('" North"', "", 1), ("A", "b ", -1)}
     ts = read_ad_click_files(spark, scratch, unit="milliseconds").first()["ts"]
     assert ts == dt.datetime(1970, 1, 21, 12, 18, 43, 463000)
+
+
+def test_malformed_messages_are_split_once(spark, capsys):
+    log = spark.createDataFrame([(1, 0, None, "made up message")], "log_offset long, topic_partition int, arrival_time timestamp, value string")
+    found = ads.malformed_ad_clicks(log)
+    found.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert [(row.log_offset, row.reason) for row in found.collect()] == [(1, "field_count")]
