@@ -44,7 +44,7 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
     wanted = F.col("accepted").isNull() | in_date_range(F.col("accepted.date"), params.start_date, params.end_date)
     actions = store_accepted(rows.where(wanted), "task-actions", f"{out}/action_rejects", mode="append")
     kept = plan.kept_sessions(actions, tables.users(spark, root), params).checkpoint()
-    details = plan.session_details(actions, kept)
+    details = plan.session_details(actions, plan.dealt_for_details(kept))
     per_session = cat.category_stats(details, keys=("session_id",)).checkpoint()
 
     tag_task(session_aggr_stat(kept), task_id).write.mode("append").parquet(f"{out}/session_aggr_stat")

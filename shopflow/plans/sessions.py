@@ -19,6 +19,10 @@ from shopflow.operators.sessions import session_summary, sessions_with_users
 from shopflow.operators.tasks import TaskParameters
 
 
+# Actions that one task joins to their sessions and counts.  Its memory holds one entry for each of them at worst.
+ACTIONS_A_TASK = 250_000
+
+
 def actions_for_task(raw_actions: DataFrame, params: TaskParameters) -> DataFrame:
     """Valid typed actions in the task's date range (a missing bound is open).
 
@@ -39,6 +43,20 @@ def session_details(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     return actions.join(sessions.select("session_id"), "session_id", "left_semi").select(*actions.columns)
 
 
+def dealt_for_details(sessions: DataFrame) -> DataFrame:
+    """Stored session summaries, dealt by session into so many parts that their actions fit a task each.
+
+    A join of the log with these parts takes over their number, and so does a grouping by
+    session after it, whatever the session's number of shuffle partitions.  Summaries whose
+    actions fit one task stay as they are.
+    """
+    actions = sessions.agg(F.sum("step_length")).first()[0] or 0
+    if actions <= ACTIONS_A_TASK:
+        return sessions
+    default = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sessions.repartition(max(default, -(-actions // ACTIONS_A_TASK)), "session_id")
+
+
 def task_top_categories(raw_actions: DataFrame, users: DataFrame, params: TaskParameters,
                         n: int = 10) -> DataFrame:
     """Top ``n`` categories over the actions of the task's kept sessions, tagged with task_id."""
