@@ -103,11 +103,13 @@ class VersionedTable:
     def _part(self):
         return F.coalesce(F.expr(self.by).cast("string"), F.lit("none")).alias("part")
 
-    def write(self, df: DataFrame, version: int, parts: Iterable[str] | None = None, at_most: int | None = None) -> None:
+    def write(self, df: DataFrame, version: int, parts: Iterable[str] | None = None, at_most: int | None = None,
+              gather: bool = True) -> None:
         """Write ``df`` as ``version`` and commit it.  Never touches earlier versions.
 
         With ``parts``, ``df`` replaces only those; the others stay as they are in the
-        newest version (not above ``at_most``).
+        newest version (not above ``at_most``).  ``gather`` brings the rows of a part together
+        first, for few files; rows that come from an aggregation can do without that shuffle.
         """
         name = f"{version:012d}-{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{name}"
@@ -119,8 +121,10 @@ class VersionedTable:
             base = None if parts is None else self.latest(at_most)
             folders = {} if base is None else self._folders(self._commits()[base])
             folders = {part: folder for part, folder in folders.items() if part not in set(parts)}
-            # a part's rows come together, and adaptive execution splits large ones
-            rows.withColumn("part", self._part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            rows = rows.withColumn("part", self._part())
+            if gather:  # adaptive execution splits large parts
+                rows = rows.hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(path)
             found = [entry for entry in storage.list_names(self.spark, path) if entry.startswith("part=")]
             folders |= {entry.removeprefix("part="): f"{name}/{entry}" for entry in found}
             listed, written = "\n".join("\t".join(item) for item in sorted(folders.items())), [f"{name}/{entry}" for entry in found]

@@ -5,7 +5,7 @@ filter the next batch.  So every micro-batch runs one ``foreachBatch`` step
 against stored tables, each a ``VersionedTable`` whose versions are batch ids:
 
 1. skip the batch if its id is already committed;
-2. set malformed messages aside and drop clicks of users banned so far;
+2. type the messages once, set malformed ones aside and drop clicks of users banned so far;
 3. add the accepted clicks to the daily user and ad totals, and ban every
    user whose total for some (day, ad) now passes the threshold;
 4. add them to the daily province, city and ad totals and recompute the leaders
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import ads
 from shopflow.sinks import storage
-from shopflow.sinks.versioned import VersionedTable, add_counts, replace_groups
+from shopflow.sinks.versioned import VersionedTable, replace_groups
 from shopflow.streaming.batches import for_each_batch
 
 USER_AD_COUNTS = T.StructType([
@@ -105,11 +105,19 @@ class AdClickStreamJob:
         return -1 if committed is None else committed
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw messages (the ``foreachBatch`` step).
+        """Apply one micro-batch of raw messages."""
+        typed = ads.parsed_or_malformed(messages).persist()
+        try:
+            self._apply(typed, batch_id)
+        finally:
+            typed.unpersist()
 
-        Once the accepted clicks are cached, the four independent outputs
-        (totals and blacklist, ad totals and leaders, trend, rejects) are
-        submitted from separate threads, so their Spark jobs run side by side.
+    def _apply(self, typed: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of typed messages (the ``foreachBatch`` step).
+
+        The stream stores them typed, so each output reads only its own columns.  The
+        four independent outputs (totals and blacklist, ad totals and leaders, trend,
+        rejects) are submitted from separate threads, so their Spark jobs run side by side.
         """
         committed = self.last_committed()
         if committed is not None and batch_id <= committed:
@@ -117,38 +125,44 @@ class AdClickStreamJob:
         # Versions above the last committed batch belong to an attempt that
         # died before committing; -1 reads nothing when none is committed.
         last = -1 if committed is None else committed
-        clicks = ads.parse_ad_clicks(messages)
-        batch_day = messages.select(F.max(ads.arrival_day())).first()[0]
+        arrival = F.coalesce("accepted.arrival_time", "rejected.arrival_time")
+        batch_day = typed.select(F.to_date(F.max(arrival))).first()[0]
         banned = self.blacklist.read(at_most=last)
-        accepted = ads.exclude_blacklisted(clicks, banned).persist()
-        accepted.count()
+        accepted = ads.exclude_blacklisted(typed.where("accepted IS NOT NULL").select("accepted.*"), banned)
 
         steps = [
             lambda: self._update_blacklist(accepted, banned, batch_day, last, batch_id),
-            lambda: self.rejects.write(ads.malformed_ad_clicks(messages), batch_id),
+            lambda: self.rejects.write(typed.where("rejected IS NOT NULL").select("rejected.*"), batch_id),
         ]
         if self.full:
             steps += [
                 lambda: self._update_ad_stat(accepted, last, batch_id),
                 lambda: self._update_trend(accepted, last, batch_id),
             ]
-        try:
-            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-                for future in [pool.submit(step) for step in steps]:
-                    future.result()
-        finally:
-            accepted.unpersist()
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
         storage.touch(self.spark, f"{self.commits}/{batch_id}")
 
+    def _add_clicks(self, table: VersionedTable, accepted: DataFrame, keys, last, batch_id: int) -> list[str]:
+        """Add the clicks to the daily totals of ``table`` and return the days they touch.
+
+        Clicks and stored totals are summed in one shuffle, whose tasks write the result.
+        """
+        days = table.touched(accepted)
+        clicks = accepted.select(*keys, F.lit(1).cast("long").alias("click_count"))
+        table.write(_add_counts(table.read(at_most=last, parts=days), clicks, keys), batch_id, days, last, gather=False)
+        return days
+
     def _update_blacklist(self, accepted: DataFrame, banned: DataFrame, batch_day, last, batch_id: int) -> None:
-        days = add_counts(self.user_counts, ads.ad_user_daily_counts(accepted), ads.USER_AD_KEYS, batch_id, last)
+        days = self._add_clicks(self.user_counts, accepted, ads.USER_AD_KEYS, last, batch_id)
         totals = self.user_counts.read(batch_id, parts=days)
         offenders = ads.abusive_users(totals, self.threshold).join(banned, "user_id", "left_anti")
         new_bans = offenders.select("user_id", F.lit(batch_day).cast("date").alias("banned_on"))
         self.blacklist.write(banned.unionByName(new_bans), batch_id)
 
     def _update_ad_stat(self, accepted: DataFrame, last, batch_id: int) -> None:
-        days = add_counts(self.ad_stat, ads.ad_stat(accepted), ads.AD_STAT_KEYS, batch_id, last)
+        days = self._add_clicks(self.ad_stat, accepted, ads.AD_STAT_KEYS, last, batch_id)
         group = ["date", "province"]
         changed = self.ad_stat.read(batch_id, parts=days).join(accepted.select(*group).distinct(), group, "left_semi")
         replace_groups(self.province_top, ads.province_top_ads(changed, self.top_n), group, batch_id, last)
@@ -159,7 +173,7 @@ class AdClickStreamJob:
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the streaming query over a raw message stream; returns the running query."""
-        return for_each_batch(messages, self.process_batch, checkpoint, trigger, mode="append")
+        return for_each_batch(ads.parsed_or_malformed(messages), self._apply, checkpoint, trigger, mode="append")
 
     # Stored results, as of the last committed batch.
     def read_ad_stat(self) -> DataFrame:

@@ -78,6 +78,15 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert _rows(job.read_user_counts()) == before
 
 
+def test_messages_of_a_batch_are_split_once(spark, scratch, monkeypatch):
+    splits, split = [], ads._split_messages
+    monkeypatch.setattr(ads, "_split_messages", lambda log: splits.append(log) or split(log))
+    job = AdClickStreamJob(spark, f"{scratch}/state")
+    job.process_batch(_made_up_clicks(spark)[0], 0)
+    assert len(splits) == 1
+    assert job.read_ad_stat().count() > 0
+
+
 def test_running_ad_stat_equals_batch(spark, scratch):
     log = _clicks_for_blacklist(spark)
     landing = f"{scratch}/landing"
