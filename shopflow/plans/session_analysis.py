session_analysis_job: parse each log row once when keeping the task's dates

Symptom: Typing and storing the task's actions took most of the job's time: 137 of its task seconds on 4.0 million actions.
Evidence: The plan held the parsing expressions twice or more. Spark had moved the date filter below the projection that parses a row, so every day, time and id list was parsed again for the filter.
Fix: The date range is now tested on the parsed values, by a generator that emits only the rows to keep, as typing itself does. Rejected rows are still stored whatever their date.
Effect: at 1 GB of input CPU 2476 -> 1038 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 166 -> 38 s, peak JVM execution memory of a task 148 -> 148 MB; at 6 GB of input CPU 12023 -> 3732 s, shuffle 10.40 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 25.54 -> 25.54 GB, longest task 217 -> 45 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2404 -> 969 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 154 -> 36 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopflow.config import configure, fresh_dir
 from shopflow.operators import categories as cat
 from shopflow.operators import ingest
-from shopflow.operators.filters import in_date_range
+from shopflow.operators.filters import in_date_range, where_computed
 from shopflow.operators.sessions import sample_sessions, session_aggr_stat
 from shopflow.operators.tasks import load_task
 from shopflow.plans import sessions as plan
@@ -42,7 +42,7 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int, out: str,
     params = load_task(tables.tasks(spark, root), task_id)
     rows = ingest.typed_or_rejected(tables.raw_actions(spark, root))
     wanted = F.col("accepted").isNull() | in_date_range(F.col("accepted.date"), params.start_date, params.end_date)
-    actions = store_accepted(rows.where(wanted), "task-actions", f"{out}/action_rejects", mode="append")
+    actions = store_accepted(where_computed(rows, wanted), "task-actions", f"{out}/action_rejects", mode="append")
     kept = plan.kept_sessions(actions, tables.users(spark, root), params).checkpoint()
     details = plan.session_details(actions, plan.dealt_for_details(kept))
     per_session = cat.category_stats(details, keys=("session_id",)).checkpoint()

@@ -1,13 +1,18 @@
 """The sessions job's side tables against the same outputs built operator by operator."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import categories as cat
+from shopflow.operators import ingest
 from shopflow.operators import sessions as ses
+from shopflow.operators.filters import where_computed
 from shopflow.operators.tasks import load_task
+from shopflow.plans import session_analysis
 from shopflow.plans import sessions as plan
 from shopflow.plans.session_analysis import run_session_analysis
 from shopflow.sources import tables
+from tests.rows import actions_df, raw_action
 
 
 def _rows(df):
@@ -43,3 +48,31 @@ def test_side_tables_match_the_operators(spark, data_dir, scratch):
     assert _rows(other) == _rows(alone) != first
     assert stored("top10_category_session").count() == top_sessions.count() + spark.read.parquet(
         f"{scratch}-alone/top10_category_session").count()
+
+
+def test_date_range_does_not_parse_the_log_again(spark, data_dir, scratch, monkeypatch):
+    class Stored(Exception):
+        pass
+
+    def stop(rows, *_, **__):
+        raise Stored(rows)
+
+    monkeypatch.setattr(session_analysis, "store_accepted", stop)
+    root = f"{data_dir}/sf0.001"
+    with pytest.raises(Stored) as stored:
+        run_session_analysis(spark, root, 1, scratch)
+    typed = ingest.typed_or_rejected(tables.raw_actions(spark, root))
+    patterns = [df._jdf.queryExecution().executedPlan().toString().count("RLIKE") for df in (stored.value.args[0], typed)]
+    assert patterns[0] == patterns[1] > 0
+
+
+def test_rows_chosen_by_computed_columns(spark):
+    # made-up rows, some of them malformed
+    raw = actions_df(spark, [raw_action(), raw_action(), raw_action(date="2026-04-01"), raw_action(date="x"), raw_action(date=None),
+                             raw_action(date="2026-04-01", action_time=""), raw_action(user_id=None, order_category_ids="1,,2")])
+    rows = ingest.typed_or_rejected(raw)
+    for wanted in (F.col("accepted.date") < "2026-03-15", F.col("accepted").isNull() | (F.col("accepted.date") < "2026-03-15")):
+        found = where_computed(rows, wanted)
+        assert found.schema == rows.schema
+        assert _rows(found) == _rows(rows.where(wanted)) != []
+    assert where_computed(rows, F.lit(None).cast("boolean")).count() == 0
